@@ -1,0 +1,46 @@
+"""Small building blocks that several operators share."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stayrank.functions.rfm import Bounds
+
+
+def summarise(rows: DataFrame, keys: Sequence[Column | str], /, **aggregates: str) -> DataFrame:
+    """Group by ``keys`` and name the result of each SQL aggregate."""
+    return rows.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """Put tables below each other by column name; columns that one lacks are null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
+def long_form(values: Mapping[str, Column], name: str, value: str) -> Column:
+    """A generator that gives one row per entry, with its key in ``name`` and its column in ``value``."""
+    cells = [cell for key, column in values.items() for cell in (F.lit(key), column)]
+    return F.stack(F.lit(len(values)), *cells).alias(name, value)
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that filters on it don't each get their own copy."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def column_bounds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Bounds]:
+    """Find the least and greatest value of each column in one pass."""
+    ends = rows.selectExpr(*[f"array(min({name}), max({name})) AS {name}" for name in columns]).first()
+    return {name: Bounds(*ends[name]) for name in columns}
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Make a table of a few result rows. Going through Arrow spares starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
