@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 SEED = 2195
 
 _MANTISSA_BITS = 53
-_EXTRA_MIXING_PASSES = 6
 
 
 def random_key(purpose: str, seed: int, *identity: Column | str) -> Column:
@@ -18,19 +17,3 @@ def random_key(purpose: str, seed: int, *identity: Column | str) -> Column:
 def uniform(key: Column) -> Column:
     """Turn a random key into a number in [0, 1)."""
     return F.shiftrightunsigned(key, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
-
-
-def permuted(slot: Column, size: Column, key: Column, largest_size: int) -> Column:
-    """Where a random permutation of 0 .. size - 1, chosen by ``key``, sends ``slot``.
-
-    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012). Each pass pairs up all
-    slots and swaps a random half of the pairs, so one slot can be followed without listing the
-    others, and different slots never meet.
-    """
-
-    def swap_or_not(current: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - current, size)
-        return F.when(F.xxhash64(key, step, F.greatest(current, partner)) < 0, partner).otherwise(current)
-
-    passes = F.sequence(F.lit(1), F.lit(largest_size.bit_length() + _EXTRA_MIXING_PASSES))
-    return F.aggregate(passes, F.pmod(slot + F.pmod(key, size), size), swap_or_not)

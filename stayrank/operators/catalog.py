@@ -29,9 +29,15 @@ _VALUE_CHECKS = {
 }
 
 
+def listing_bins(catalog: DataFrame) -> DataFrame:
+    """Replace each listing's attributes by its five facet values, in a column per facet type."""
+    values = [value.alias(facet_type) for facet_type, value in facet_values().items()]
+    return catalog.select(*catalog.drop(*ATTRIBUTES).columns, *values)
+
+
 def listing_facets(catalog: DataFrame) -> DataFrame:
     """Replace each listing's attributes by five rows of facet type and value, in a single pass."""
-    return catalog.select(*catalog.drop(*ATTRIBUTES).columns, long_form(facet_values(), *FACET))
+    return listing_bins(catalog).unpivot(catalog.drop(*ATTRIBUTES).columns, None, *FACET)
 
 
 def value_problems(catalog: DataFrame) -> DataFrame:

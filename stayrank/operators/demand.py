@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.facets import FACET
+from stayrank.operators.catalog import listing_bins
 from stayrank.operators.reshape import stack, summarise
 from stayrank.operators.skew import lookup_join
 
@@ -40,7 +41,7 @@ def demand_by_listing(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
 def demand_by_facet(bookings: DataFrame, facets: DataFrame) -> DataFrame:
     """Listings, bookings, users and the price paid for every facet of the catalogue."""
     per_listing = summarise(bookings, ["listing_id"], stays="count(*)", priced="count(price)", paid="sum(price)")
-    visits = lookup_join(bookings.select("listing_id", "user_id").distinct(), facets, ["listing_id"])
+    visits = lookup_join(bookings.select("user_id", "booking_num", "listing_id"), facets, ["listing_id"])
     return summarise(
         stack([facets.join(per_listing, "listing_id", "left"), visits.select(*FACET, "user_id").distinct()]),
         FACET,
@@ -52,16 +53,28 @@ def demand_by_facet(bookings: DataFrame, facets: DataFrame) -> DataFrame:
     )
 
 
-def monthly_reach(events: DataFrame, facets: DataFrame) -> DataFrame:
-    """Per month and facet: the number of events, and an estimate of their different users."""
+def monthly_reach(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per month and facet: the number of events, and an estimate of their different users.
+
+    Each event enters one sketch, that of its listing's combination of facets. Only the sketches, which
+    are far fewer, are then copied to the five facets and merged.
+    """
     dated = events.dropna(subset=["user_id", "booked_at"]).selectExpr(
         "event_id", "user_id", "listing_id", "trunc(date(booked_at), 'month') AS booking_month"
     )
+    binned = listing_bins(catalog)
+    types = binned.drop("listing_id").columns
+    combinations = summarise(
+        lookup_join(dated, binned, ["listing_id"]),
+        ["booking_month", *types],
+        events="count(*)",
+        users=f"hll_sketch_agg(user_id, {SKETCH_BITS})",
+    )
     return summarise(
-        lookup_join(dated, facets, ["listing_id"]),
+        combinations.unpivot(["booking_month", "events", "users"], types, *FACET),
         ["booking_month", *FACET],
-        booking_count="count(*)",
-        approx_users=f"hll_sketch_estimate(hll_sketch_agg(user_id, {SKETCH_BITS}))",
+        booking_count="sum(events)",
+        approx_users="hll_sketch_estimate(hll_union_agg(users))",
     )
 
 

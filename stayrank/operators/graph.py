@@ -77,4 +77,5 @@ def candidates_along_links(bookings: DataFrame, links: DataFrame, max_hops: int)
     starts = last_bookings(bookings).selectExpr("user_id", "listing_id AS start")
     walks = materialize(reachable(starts, links, max_hops), "walks")
     candidates = lookup_join(starts, walks, ["start"])
-    return candidates.join(bookings, ["user_id", "listing_id"], "left_anti").select("user_id", "listing_id", "hops")
+    booked = bookings.select("user_id", "listing_id").distinct()
+    return candidates.join(booked, booked.columns, "left_anti").select(*booked.columns, "hops")

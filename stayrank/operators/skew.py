@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, FractionalType
 
 # A key with this share of the rows is salted, so there are at most 500 such keys.
 HOT_SHARE = 0.002
 MAX_SALTS = 1024
 ROWS_PER_EXPANSION = 4096
 
+# A file of up to this size may be one Parquet row group, which only a single task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -23,10 +27,19 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
+def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Spread a small input ahead of costly work on each row. A large one has enough splits as it is."""
+    return spread(rows, *by) if _size_in_bytes(rows) <= ROW_GROUP_BYTES else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Check the table's size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Catalyst's figure: it starts from the files' sizes and assumes the worst of filters and joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +47,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
     A table that passes the size check is broadcast. Otherwise one pass finds the hot keys of
     ``rows``; their rows are dealt over several salts and the table's rows for them are copied to
-    each. The salt is a hash of the row, so a retried task sends every row to the same place.
+    each. The salt is a hash of the row's exact values, not of floating-point ones, which may come
+    out differently when recomputed. So a retried task sends every row to the same place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join: copies of unmatched table rows would show.")
@@ -47,7 +61,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     if hot_keys:
         is_hot = F.expr(f"_key IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)})")
         salts = F.when(is_hot, min(shuffle_partitions(rows), MAX_SALTS)).otherwise(1)
-    dealt = rows.withColumn("_key", key).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    exact = [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+    ]
+    dealt = rows.withColumn("_key", key).withColumn("_salt", F.pmod(F.hash("_key", *exact), salts))
     copied = table.withColumn("_key", key).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_key").join(copied.drop("_key").hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -87,7 +87,7 @@ def facet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def facet_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate with HyperLogLog sketches how many different users book each facet per month."""
-    return demand.monthly_reach(BOOKING_EVENTS.read(spark, data_dir), read_facets(spark, data_dir))
+    return demand.monthly_reach(BOOKING_EVENTS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
 @job

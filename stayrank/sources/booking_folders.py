@@ -23,14 +23,14 @@ class BookingFolders:
 
     def replace_all(self, bookings: DataFrame) -> None:
         """Store ``bookings`` in place of everything stored before."""
-        self.workspace.write(bookings.where("booking_num > 1"), self.name, folders_by="booking_num")
+        self.workspace.replace(bookings.where("booking_num > 1"), self.name, folders_by="booking_num")
         self.replace(1, bookings)
 
     def replace(self, booking_num: int, bookings: DataFrame) -> None:
         """Store the bookings with this number in place of their folder, and touch no other."""
         unstored = ["booking_num", "last_price"] if booking_num == 1 else ["booking_num"]
         rows = bookings.where(F.col("booking_num") == booking_num).drop(*unstored)
-        self.workspace.write(rows, f"{self.name}/booking_num={booking_num}")
+        self.workspace.replace(rows, f"{self.name}/booking_num={booking_num}")
 
     def read(self, booking_num: int | None = None) -> DataFrame:
         """Read all folders as one table, or a single folder without listing the others."""

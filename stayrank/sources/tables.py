@@ -89,3 +89,16 @@ MODEL_TERMS = InputTable(
     "feature_index bigint, feature_class string, feature_type string, feature_category string, "
     "weight double, factors array<double>",
 )
+
+ALL_TABLES = (
+    LISTINGS,
+    LISTING_LINES,
+    GUESTS,
+    BOOKINGS,
+    BOOKING_EVENTS,
+    OFFERS,
+    FEATURE_LOG,
+    LIBSVM_ROWS,
+    SCORE_LOG,
+    MODEL_TERMS,
+)

@@ -21,8 +21,8 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, rows: DataFrame, name: str, folders_by: str | None = None) -> DataFrame:
-        """Replace a Parquet table and return it as stored.
+    def replace(self, rows: DataFrame, name: str, folders_by: str | None = None) -> None:
+        """Store ``rows`` as a Parquet table in place of the earlier one.
 
         With ``folders_by`` every value of that column gets a folder. Rebalancing gives a small
         folder a single file and shares a large one among many tasks.
@@ -31,7 +31,11 @@ class Workspace:
             rows = rows.hint("rebalance", folders_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=folders_by)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+
+    def write(self, rows: DataFrame, name: str, folders_by: str | None = None) -> DataFrame:
+        """Replace a table and return it as stored."""
+        self.replace(rows, name, folders_by)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
