@@ -7,10 +7,13 @@ import logging
 import pkgutil
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from stayrank import plans, streaming
 from stayrank.plans.steps import StepFailed
 from stayrank.registry import JOBS, Job
 from stayrank.session import build_session
+from stayrank.sources.scratch import scratch_scope
 from stayrank.sources.workspace import Workspace
 
 log = logging.getLogger("stayrank")
@@ -53,27 +56,28 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_job(spark: SparkSession, job: str, data: str, output: str | None, **options) -> DataFrame:
+    if "output_dir" not in inspect.signature(JOBS[job]).parameters:
+        report = JOBS[job](spark, data, **options)
+        return Workspace(spark, output).write(report, f"reports/{job}") if output else report
+    workspace = Workspace(spark, output)
+    log.info("Results go to %s", workspace.root)
+    return JOBS[job](spark, data, workspace.root, **options)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, show the start of its result and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     try:
-        if "output_dir" in inspect.signature(JOBS[name]).parameters:
-            workspace = Workspace(spark, output_dir)
-            log.info("Results go to %s", workspace.root)
-            result = JOBS[name](spark, data_dir, workspace.root, **options)
-        else:
-            result = JOBS[name](spark, data_dir, **options)
-            if output_dir:
-                result = Workspace(spark, output_dir).write(result, f"reports/{name}")
+        with scratch_scope(spark):
+            _run_job(spark, **options).show()
     except StepFailed as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return FAILED
     except ValueError as refusal:
         log.error("%s", refusal)
         return REFUSED
-    result.show()
     return 0

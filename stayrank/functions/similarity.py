@@ -80,6 +80,6 @@ class Similarity:
 
 
 def comparable(score: Column) -> Column:
-    """The score in whole steps, for ordering. Arithmetic is several times faster than ``F.round``."""
+    """The score in whole steps, for ordering. Plain arithmetic avoids a decimal conversion per row."""
     steps = score * SCORE_STEPS
     return F.when(F.abs(steps) < 2.0**52, F.floor(steps + 0.5).cast("double")).otherwise(steps)

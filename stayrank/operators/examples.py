@@ -80,7 +80,7 @@ def training_examples(
     lender = F.pmod(random_key("context", seed, "user_id", "draw_no"), F.col("positives"))
     contexts = booked.select("user_id", "lender", *MEASURES)
     unbooked = drawn.withColumn("lender", lender).join(contexts, ["user_id", "lender"])
-    both = [booked.withColumn("example_no", F.col("frequency") + 1), unbooked.withColumnRenamed("draw_no", "example_no")]
+    both = [booked.selectExpr("*", "frequency + 1 AS example_no"), unbooked.selectExpr("*", "draw_no AS example_no")]
     return stack(both).select("user_id", "label", "example_no", "listing_id", *MEASURES)
 
 

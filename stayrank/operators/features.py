@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayrank.functions.facets import FACET
 from stayrank.functions.rfm import MEASURES, rfm_bin
 from stayrank.operators.examples import EXAMPLE_KEY
 from stayrank.operators.ordering import with_dense_ids
@@ -23,11 +24,16 @@ def _as_features(rows: DataFrame, feature_class: str, value: str) -> DataFrame:
     )
 
 
+def rfm_bins(examples: DataFrame) -> DataFrame:
+    """Each example's key and its bins, as ``<measure>_bin``, relative to the maxima of these examples."""
+    bounds = column_bounds(examples, MEASURES)
+    return examples.select(*EXAMPLE_KEY, *[rfm_bin(name, bounds[name].high).alias(f"{name}_bin") for name in MEASURES])
+
+
 def rfm_features(examples: DataFrame) -> DataFrame:
-    """Three one-hot features per example: its bins, relative to the maxima of these examples."""
-    bins = {name: rfm_bin(name, bounds.high) for name, bounds in column_bounds(examples, MEASURES).items()}
-    binned = examples.select(*EXAMPLE_KEY, long_form(bins, "metadata_type", "metadata_value"))
-    return _as_features(binned, "user_rfm", "1D")
+    """Three one-hot features per example: its bins."""
+    bins = long_form({name: F.col(f"{name}_bin") for name in MEASURES}, *FACET)
+    return _as_features(rfm_bins(examples).select(*EXAMPLE_KEY, bins), "user_rfm", "1D")
 
 
 def affinity_features(affinities: DataFrame) -> DataFrame:

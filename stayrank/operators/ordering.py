@@ -1,11 +1,13 @@
 """Ranks, running totals and row numbers over groups that may be too large for one task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayrank.operators.skew import shuffle_partitions
 from stayrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -21,6 +23,15 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str
     return rows.withColumn(rank, position).where(f"{rank} <= {k}")
 
 
+def in_fixed_order(rows: DataFrame, key: Sequence[str], tasks: float) -> DataFrame:
+    """Place rows by a unique key alone, so that a seeded fit doesn't depend on how the input is split.
+
+    A fit starts a task per partition in every iteration, so ``tasks`` should follow the amount of work.
+    """
+    partitions = min(max(math.ceil(tasks), 1), shuffle_partitions(rows))
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 @dataclass(frozen=True)
 class Fold:
     """An aggregate of ``value`` whose results for two adjoining runs of rows can be merged."""

@@ -29,7 +29,9 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
 def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Spread a small input ahead of costly work on each row. A large one has enough splits as it is."""
-    return spread(rows, *by) if _size_in_bytes(rows) <= ROW_GROUP_BYTES else rows
+    if _size_in_bytes(rows) > ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

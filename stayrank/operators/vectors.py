@@ -5,6 +5,7 @@ A sparse row has ``feature_indexes``, rising and counted from 1, and as many ``f
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,17 +50,35 @@ def with_ml_vector(rows: DataFrame, size: int) -> DataFrame:
     No SQL function builds such a vector, but Parquet stores one as a plain struct. Writing that
     struct and reading it as a vector keeps the rows out of Python, and fixes them for repeated passes.
     """
-    entries = "filter(arrays_zip(feature_indexes, feature_values), e -> e.feature_values <> 0 AND e.feature_indexes <= {})"
+    entries = F.filter(
+        F.arrays_zip(*SPARSE_COLUMNS), lambda entry: (entry["feature_values"] != 0) & (entry["feature_indexes"] <= size)
+    )
     stored_form = (
         f"struct(0Y AS type, {size} AS size, transform(entries, e -> e.feature_indexes - 1) AS indices, "
         "entries.feature_values AS values)"
     )
     others = rows.drop(*SPARSE_COLUMNS).schema
-    structs = rows.withColumn("entries", F.expr(entries.format(size)))
-    structs = structs.selectExpr(*others.names, f"{stored_form} AS features")
+    structs = rows.withColumn("entries", entries).selectExpr(*others.names, f"{stored_form} AS features")
     return materialize(structs, "vectors", StructType([*others, StructField("features", VectorUDT())]))
 
 
+def compare_with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Tie sparse rows to ML vectors by ``row_id``, and count in one row those missing or different."""
+    dense = vectors.select("row_id", vector_to_array("features").alias("dense"))
+    agree = (
+        "transform(feature_indexes, index -> try_element_at(dense, index)) = feature_values "
+        "AND array_remove(dense, 0D) = array_remove(feature_values, 0D)"
+    )
+    return summarise(
+        rows.join(dense, "row_id", "full"),
+        [],
+        examples="count(feature_indexes)",
+        lines="count(dense)",
+        vector_size="max(array_size(dense))",
+        mismatches=f"count_if(({agree}) IS NOT TRUE)",
+    )
+
+
 def parse_libsvm(rows: DataFrame) -> DataFrame:
     """Read ``libsvm_features`` into a sparse row without zeros, with ``is_valid`` and ``last_index``.
 

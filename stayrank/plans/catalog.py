@@ -25,6 +25,12 @@ def listing_metadata_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return Workspace(spark, output_dir).write(read_facets(spark, data_dir), FACETS_TABLE)
 
 
+@job
+def listing_facet_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each listing's price bin, rating bin, capped capacity and labels side by side in one row."""
+    return catalog.listing_bins(LISTINGS.read(spark, data_dir))
+
+
 @job
 def listing_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse delivered CSV lines, storing the good rows and quarantining the rest with their text."""

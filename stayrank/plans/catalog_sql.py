@@ -21,6 +21,12 @@ SELECT listing_id, 'rating_bin', CASE
 FROM (SELECT listing_id, review_scores_rating AS rating FROM listings)
 """
 
+FACETS_SIDE_BY_SIDE = f"""
+PIVOT ({LISTING_FACETS})
+ON metadata_type IN ('host_is_superhost', 'neighbourhood', 'accommodates', 'price_bin', 'rating_bin')
+USING any_value(metadata_value) GROUP BY listing_id
+"""
+
 PARSED_LINES = r"""
 WITH records AS (
     SELECT line_id, line_text, '("(?:[^"]|"")*"|[^",]*),' AS field_pattern

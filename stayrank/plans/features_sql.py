@@ -29,6 +29,12 @@ UNION ALL {_binned("frequency", "low", 0.20, "high", 0.80)}
 UNION ALL {_binned("monetary", "low", 0.15, "high", 0.50)}
 """
 
+RFM_BINS = f"""
+PIVOT (FROM ({STITCHED_FEATURES}) WHERE feature_class = 'user_rfm')
+ON feature_type IN ('recency', 'frequency', 'monetary')
+USING any_value(feature_category) AS bin GROUP BY {EXAMPLE}
+"""
+
 FEATURE_DICTIONARY = f"""
 SELECT *, row_number() OVER (
     ORDER BY feature_class, feature_type NULLS FIRST, feature_category NULLS FIRST)::INT AS feature_id

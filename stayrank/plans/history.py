@@ -21,17 +21,18 @@ LAST_OWN_FOLDER = 30
 def booking_history_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the numbered history and the users table from the raw feed, setting bad events aside.
 
+    Both are stored under the names of the input tables that they can stand in for.
     The job fails if the stored history doesn't have as many bookings per user as the feed.
     """
     workspace = Workspace(spark, output_dir)
     incomplete = history.with_missing_field(BOOKING_EVENTS.read_raw(spark, data_dir)).dropna(subset="missing_field")
-    workspace.write(incomplete.distinct(), "history/invalid_events")
+    workspace.replace(incomplete.distinct(), "history/invalid_events")
 
     events = BOOKING_EVENTS.read(spark, data_dir)
-    users = workspace.write(history.users_of(history.complete_events(events)), "history/users")
+    users = workspace.write(history.users_of(history.complete_events(events)), "history/guests.parquet")
     folder = F.least("booking_num", F.lit(LAST_OWN_FOLDER + 1))
     numbered = history.number_bookings(events).withColumn("booking_folder", folder)
-    stored = workspace.write(numbered, "history/bookings", folders_by="booking_folder")
+    stored = workspace.write(numbered, "history/bookings.parquet", folders_by="booking_folder")
 
     miscounted = history.frequency_mismatches(users, stored).count()
     if miscounted:
@@ -55,7 +56,7 @@ def booking_history_append(spark: SparkSession, data_dir: str, output_dir: str |
 
     bookings = stored.read()
     active = history.users_of(bookings).dropna(subset="last_booked_on")
-    workspace.write(stack([active, guests.join(active, "user_id", "left_anti")]), "appended_history/users")
+    workspace.replace(stack([active, guests.join(active, "user_id", "left_anti")]), "appended_history/users")
     return bookings.select(*HISTORY_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,5 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Call ``work`` on every item concurrently, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
     return [future.result() for future in futures]

@@ -1,22 +1,23 @@
-"""Looking at paths on whichever Hadoop-compatible file system holds them."""
+"""Paths on whichever Hadoop-compatible file system holds them."""
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The JVM's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Name the entries of a folder; a missing folder has none."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]

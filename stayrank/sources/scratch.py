@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stayrank.sources.filesystem import locate
+
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,4 +40,22 @@ def materialize(rows: DataFrame, name: str, read_as: StructType | None = None) -
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
+    _tables_in_scope.get([]).append(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that ``materialize`` makes inside the block when the block ends.
+
+    DataFrames may still be reading from such tables, so store or consume results inside the block.
+    """
+    own_tables: list[str] = []
+    token = _tables_in_scope.set(own_tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in own_tables:
+            system, location = locate(spark, table)
+            system.delete(location, True)

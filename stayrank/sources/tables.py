@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stayrank.sources.csv import read_csv
 from stayrank.sources.filesystem import exists
@@ -30,7 +31,8 @@ class InputTable:
         parquet, csv = f"{data_dir}/{self.name}.parquet", f"{data_dir}/{self.name}.csv"
         if not exists(spark, parquet) and exists(spark, csv):
             return read_csv(spark, csv, self.schema)
-        return spark.read.schema(self.schema).parquet(parquet)
+        # Spark puts partition columns last, and adds any that the schema doesn't declare.
+        return spark.read.schema(self.schema).parquet(parquet).to(StructType.fromDDL(self.schema))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """Read the table's Parquet files as a stream, copies included."""

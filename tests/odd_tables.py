@@ -121,9 +121,9 @@ def _guests(rng):
 
 
 def _bookings(rng):
+    long_history = [*range(1, 140), *range(260, 290), 2_000_000_000]
     for user_id in USERS[:20] + USERS[23:]:
-        numbers = [*range(1, 140), *range(260, 290), 2_000_000_000] if user_id == AGENCY else range(1, rng.randint(2, 8))
-        for number in numbers:
+        for number in long_history if user_id == AGENCY else range(1, rng.randint(2, 8)):
             if rng.random() < 0.92:
                 price = _sometimes(rng, 100.0, None, 0.0, 240.5)
                 average = _sometimes(rng, 100.0, None, 100.0005, float(rng.randint(50, 300)))

@@ -29,7 +29,8 @@ def test_values_on_the_edges_of_bins(spark):
 
 
 def test_ingest_quarantines_lines_with_their_text_and_file(spark, odd_dir, tmp_path):
-    malformed = {row.line_id: row.malformed for row in catalog.listing_csv_ingest(spark, odd_dir, str(tmp_path)).collect()}
+    parsed = catalog.listing_csv_ingest(spark, odd_dir, str(tmp_path))
+    malformed = dict(parsed.select("line_id", "malformed").collect())
     quarantined = spark.read.parquet(str(tmp_path / "deliveries/quarantine"))
     expected = [line for line in odd_rows(LISTING_LINES) if malformed.get(line[0])]
     assert_same_rows(quarantined.select("line_id", "file_name", "exported_at", "line_text").collect(), expected)

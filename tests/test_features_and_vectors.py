@@ -5,7 +5,7 @@ import pytest
 from stayrank.operators.reshape import small_table
 from stayrank.operators.vectors import with_ml_vector
 from stayrank.plans import features, features_sql, vectors, vectors_sql
-from stayrank.sources.libsvm import read_labelled_vectors
+from stayrank.sources.libsvm import read_labelled_vectors, write_lines
 from stayrank.sources.tables import FEATURE_LOG, MODEL_TERMS
 from stayrank.sources.workspace import Workspace
 from tests.odd_tables import odd_rows
@@ -27,7 +27,8 @@ def test_extending_the_dictionary_never_changes_an_index(spark, tmp_path):
         write_table(folder, FEATURE_LOG, [(1, 1, 1, 1, "training", "listing", "place", category, 1.0)])
         versions.append(sorted(features.dictionary_extend(spark, folder, str(tmp_path / "output")).collect()))
     assert versions[0] == versions[1] == versions[2][:-1]
-    assert [(row.feature_index, row.feature_category) for row in versions[2] if row.is_new] == [(13, "zebra"), (14, "aardvark")]
+    added = [(row.feature_index, row.feature_category) for row in versions[2] if row.is_new]
+    assert added == [(13, "zebra"), (14, "aardvark")]
 
 
 def test_exported_lines_replace_earlier_ones_and_read_back(spark, cluster_like, sample_dir, odd_dir, tmp_path):
@@ -45,6 +46,17 @@ def test_exported_lines_replace_earlier_ones_and_read_back(spark, cluster_like,
             assert sorted(found) == sorted(expected)
 
 
+def test_the_audit_notices_altered_missing_and_stray_lines(spark, tmp_path):
+    logged = [(user, 1, 1, 1, "training", "listing", "place", "Hill", 1.0) for user in range(3)]
+    folder, output = write_table(tmp_path / "input", FEATURE_LOG, logged), str(tmp_path / "output")
+    vectors.libsvm_export_job(spark, folder, output)
+    # Made up for the test: line 2 is corrupted, line 3 is gone and line 9 belongs to no example.
+    lines = [("1 1:1.0 2:0.0",), ("2 1:0.5 2:0.0",), ("9 1:1.0 2:0.0",)]
+    write_lines(small_table(spark, lines, "libsvm_line string"), f"{output}/training/libsvm")
+    audit = vectors.libsvm_export_audit(spark, folder, output, export=False)
+    assert_same_rows(audit.collect(), [("training", 3, 3, 2, 3), ("scoring", 0, 0, None, 0)])
+
+
 @pytest.mark.parametrize("size", [12, None], ids=["size given", "size inferred"])
 def test_labelled_vectors_read_back(spark, odd_dir, tmp_path, size):
     rows = vectors.feature_vectors(spark, odd_dir, str(tmp_path)).collect()

@@ -25,13 +25,15 @@ THREE_STAYS = [
 def test_a_rerun_replaces_the_history_the_users_and_the_invalid_events(spark, odd_dir, tmp_path):
     workspace = Workspace(spark, str(tmp_path / "output"))
     history.booking_history_job(spark, odd_dir, workspace.root)
-    assert len(list(tmp_path.glob("output/history/bookings/booking_folder=*"))) == 31
+    assert len(list(tmp_path.glob("output/history/bookings.parquet/booking_folder=*"))) == 31
 
     folder = write_table(tmp_path / "input", BOOKING_EVENTS, THREE_STAYS * 2)
     stored = history.booking_history_job(spark, folder, workspace.root)
     expected = [(1, 1, 9, 10, 100.0, 0, 100.0), (1, 2, 7, 11, 40.0, 1, 100.0), (1, 3, 8, 12, 900.0, 0, 80.0)]
     assert_same_rows(stored.collect(), expected)
-    assert workspace.read("history/users").collect() == [(1, 3, date(2024, 1, 2))]
+    as_input = BOOKINGS.read(spark, workspace.path("history"))
+    assert_same_rows(as_input.collect(), [row[:2] + row[3:] for row in expected])
+    assert GUESTS.read(spark, workspace.path("history")).collect() == [(1, 3, date(2024, 1, 2))]
     assert workspace.read("history/invalid_events").select("event_id", "missing_field").collect() == [(6, "listing_id")]
 
 

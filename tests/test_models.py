@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, file_states, grouped, sql_rows, writ
 
 def valid_rows(data_dir, data_set):
     columns = "row_id, user_id, listing_id, label, feature_indexes, feature_values"
-    return sql_rows(data_dir, f"SELECT {columns} FROM ({vectors_sql.PARSED_LIBSVM}) WHERE is_valid AND data_set = '{data_set}'")
+    valid = f"FROM ({vectors_sql.PARSED_LIBSVM}) WHERE is_valid AND data_set = '{data_set}'"
+    return sql_rows(data_dir, f"SELECT {columns} {valid}")
 
 
 def area_by_definition(rows):
@@ -77,7 +78,16 @@ def test_recommending_uses_the_saved_model_without_training(spark, odd_dir, trai
     assert set(lists) == set(grouped(candidates, 1))
     for user, own in grouped(candidates, 1).items():
         best = sorted(own, key=lambda row: (-round(chance[row[0]], 12), row[2], row[0]))[:10]
-        assert_same_rows(lists[user], [(user, rank, row[0], row[2], chance[row[0]]) for rank, row in enumerate(best, 1)])
+        expected = [(user, rank, row[0], row[2], chance[row[0]]) for rank, row in enumerate(best, 1)]
+        assert_same_rows(lists[user], expected)
+
+
+def test_published_terms_score_like_the_trained_model(spark, tiny_dir, tmp_path):
+    training.fm_publish_terms(spark, tiny_dir, str(tmp_path))
+    published = write_table(tmp_path / "models", LIBSVM_ROWS, sql_rows(tiny_dir, "FROM libsvm_rows"))
+    by_terms = stored_model.fm_score_stored(spark, published).where("data_set = 'training'")
+    by_model = training.fm_train_job(spark, tiny_dir)
+    assert_same_rows(*[scored.select("row_id", "y_prob").collect() for scored in (by_terms, by_model)])
 
 
 def test_training_without_valid_rows_is_refused(spark, tmp_path):
@@ -134,7 +144,7 @@ def test_approximate_area_of_awkward_scores(cluster_like):
     shapes = [
         ("1 - id * 1e-15", "id < 5 OR id % 9000 = 0"),
         ("pow(0.99, id)", "id % 3 = 0 AND id > 50"),
-        ("CASE WHEN id < 9000 THEN 1 WHEN id > 21000 THEN 0 ELSE 1 / id END", "id % 7 < 3 OR id BETWEEN 9000 AND 15000"),
+        ("IF(id < 9000, 1, IF(id > 21000, 0, 1 / id))", "id % 7 < 3 OR id BETWEEN 9000 AND 15000"),
         ("IF(id BETWEEN 6000 AND 26000, 0.9, 1 - id / 60000)", "id NOT BETWEEN 6000 AND 26000"),
     ]
     cases = ", ".join(f"{number}, double({score}), int({label})" for number, (score, label) in enumerate(shapes))

@@ -7,15 +7,17 @@ import pytest
 
 from stayrank.operators.reshape import small_table
 from stayrank.plans.catalog import listing_metadata_job
+from stayrank.session import side_by_side
 from stayrank.sources.csv import read_csv, write_csv
-from stayrank.sources.scratch import materialize, scratch_path
+from stayrank.sources.filesystem import exists
+from stayrank.sources.scratch import materialize, scratch_path, scratch_scope
 from stayrank.sources.tables import LISTINGS
 from stayrank.sources.workspace import Workspace
 from tests.support import assert_same_rows
 
 # Made up for the test: texts that CSV dialects tend to mangle.
 AWKWARD_TEXTS = [None, "", "null", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
-AWKWARD_TEXTS += ["#note", "\t", "\x00", "﻿a", "é", "\U0001f3e0", "x" * 100_000]
+AWKWARD_TEXTS += ["#note", "\t", "\x00", "\ufeffa", "e\u0301", "\U0001f3e0", "x" * 100_000]
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
@@ -58,6 +60,15 @@ def test_materialized_rows_come_from_files(spark):
     assert sorted(row.id for row in stored.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_a_scope_drops_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(1), "outside").inputFiles()
+    with scratch_scope(spark):
+        inside = side_by_side(spark, lambda size: materialize(spark.range(size), "inside").inputFiles()[0], [1, 2])
+        output = Workspace(spark).write(spark.range(1), "result").inputFiles()
+    assert not any(exists(spark, name) for name in inside)
+    assert all(exists(spark, name) for name in outside + output)
+
+
 def pairs(spark, *rows):
     return small_table(spark, rows, "key int, value int")
 
