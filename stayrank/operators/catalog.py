@@ -97,7 +97,7 @@ def with_merge_outcome(merged: DataFrame, original: DataFrame) -> DataFrame:
     return merged.join(before, "listing_id", "left").withColumn("outcome", outcome).drop("before")
 
 
-def delivery_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def delivery_report(lines: DataFrame, parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per delivered file: its lines by kind, its listings, and whether a newer file came first."""
     files = summarise(
         lines, ["file_name"], total_lines="count(*)", cut_at="max(exported_at)", arrival="min(line_id)"
@@ -105,7 +105,7 @@ def delivery_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     files = with_preceding(files, [], ["arrival"], newest_before=Fold.max("cut_at"))
 
     good_listing = F.expr("IF(malformed, NULL, listing_id) AS listing_id")
-    per_listing = summarise(parse_lines(lines), ["file_name", good_listing], lines="count(*)")
+    per_listing = summarise(parsed, ["file_name", good_listing], lines="count(*)")
     contents = summarise(
         lookup_join(per_listing, catalog.selectExpr("listing_id", "true AS known"), ["listing_id"], "left"),
         ["file_name"],

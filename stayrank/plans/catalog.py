@@ -6,6 +6,7 @@ from stayrank.functions.randomness import SEED
 from stayrank.functions.similarity import ATTRIBUTES
 from stayrank.operators import catalog, demand
 from stayrank.operators.reshape import stack
+from stayrank.operators.skew import spread_if_small
 from stayrank.registry import job
 from stayrank.sources.csv import read_csv, write_csv
 from stayrank.sources.tables import BOOKING_EVENTS, BOOKINGS, LISTING_LINES, LISTINGS
@@ -19,6 +20,11 @@ def read_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.listing_facets(LISTINGS.read(spark, data_dir))
 
 
+def read_parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines with the catalogue's columns and a ``malformed`` flag."""
+    return catalog.parse_lines(spread_if_small(LISTING_LINES.read(spark, data_dir), "line_id"))
+
+
 @job
 def listing_metadata_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store five categorical facets per listing, the vocabulary of all later features."""
@@ -35,7 +41,7 @@ def listing_facet_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse delivered CSV lines, storing the good rows and quarantining the rest with their text."""
     workspace = Workspace(spark, output_dir)
-    parsed = catalog.parse_lines(LISTING_LINES.read(spark, data_dir))
+    parsed = read_parsed_lines(spark, data_dir)
     accepted = workspace.write(parsed.where("NOT malformed").drop("line_text"), "deliveries/accepted")
     quarantined = workspace.write(parsed.where("malformed"), "deliveries/quarantine")
     return stack([accepted, quarantined]).select("line_id", "listing_id", *ATTRIBUTES, "malformed")
@@ -44,7 +50,8 @@ def listing_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 @job
 def listing_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file before it is applied: bad lines, new listings and late arrival."""
-    return catalog.delivery_report(LISTING_LINES.read(spark, data_dir), LISTINGS.read(spark, data_dir))
+    lines, listings = LISTING_LINES.read(spark, data_dir), LISTINGS.read(spark, data_dir)
+    return catalog.delivery_report(lines, read_parsed_lines(spark, data_dir), listings)
 
 
 @job
@@ -58,7 +65,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     schema = f"{LISTINGS.schema}, {catalog.VERSION_SCHEMA}"
     stored = Workspace(spark, output_dir).upsert_table("catalog", schema, ["listing_id"])
     stored.start_from(listings)
-    parsed = catalog.parse_lines(LISTING_LINES.read(spark, data_dir))
+    parsed = read_parsed_lines(spark, data_dir)
     stored.write(catalog.newer_listings(parsed, stored.read()))
     return catalog.with_merge_outcome(stored.read(), listings).select(*listings.columns, "outcome", "line_id")
 

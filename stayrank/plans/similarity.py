@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.functions.similarity import SCORE_COLUMNS, Weights
 from stayrank.operators import graph, similarity
-from stayrank.operators.catalog import newer_listings, parse_lines
+from stayrank.operators.catalog import newer_listings
 from stayrank.operators.history import transitions
 from stayrank.operators.neighbours import (
     IS_COMPLETE,
@@ -18,9 +18,10 @@ from stayrank.operators.neighbours import (
     similarity_of,
 )
 from stayrank.operators.skew import lookup_join
+from stayrank.plans.catalog import read_parsed_lines
 from stayrank.registry import job
 from stayrank.sources.scratch import materialize
-from stayrank.sources.tables import BOOKINGS, LISTING_LINES, LISTINGS
+from stayrank.sources.tables import BOOKINGS, LISTINGS
 from stayrank.sources.workspace import Workspace
 
 _RANKED_PAIR = [*PAIR, "listing_sim", "similarity_rank"]
@@ -101,7 +102,7 @@ def similar_listings_approx(spark: SparkSession, data_dir: str, *, k: int = NEIG
 def new_listing_neighbours(spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS) -> DataFrame:
     """Give each newly delivered listing its most similar stored ones, leaving stored lists alone."""
     listings = LISTINGS.read(spark, data_dir)
-    delivered = newer_listings(parse_lines(LISTING_LINES.read(spark, data_dir)))
+    delivered = newer_listings(read_parsed_lines(spark, data_dir))
     newcomers = materialize(delivered.join(listings, "listing_id", "left_anti"), "newcomers")
     return most_similar(listings, k, subjects=newcomers).select(*_RANKED_PAIR)
 

@@ -61,7 +61,7 @@ BOOKINGS = InputTable(
 BOOKING_EVENTS = InputTable(
     "booking_events",
     "event_id bigint, user_id bigint, listing_id bigint, price double, booked_at timestamp_ntz, "
-    "received_at timestamp_ntz",
+    "received_at timestamp_ntz, note string",
     repeats_on=("event_id",),
 )
 OFFERS = InputTable(

@@ -28,8 +28,8 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def _new_events(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    return BOOKING_EVENTS.stream(spark, data_dir, files_per_batch).dropDuplicates(["event_id"])
+def _new_bookings(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    return complete_events(BOOKING_EVENTS.stream(spark, data_dir, files_per_batch)).dropDuplicates(["event_id"])
 
 
 @job
@@ -52,9 +52,10 @@ def stream_booking_ingest(
         quarantine.write(events.where("missing_field IS NOT NULL"), batch)
 
     is_late = F.expr(f"coalesce(received_at > booked_at + INTERVAL {LATE_AFTER_HOURS} HOURS, false)")
-    checked = with_missing_field(_new_events(spark, data_dir, files_per_batch)).withColumn("is_late", is_late)
+    new_events = BOOKING_EVENTS.stream(spark, data_dir, files_per_batch).dropDuplicates(["event_id"])
+    checked = with_missing_field(new_events).withColumn("is_late", is_late)
     run_batches(checked, workspace, "booking_ingest", store, follow)
-    return stack([accepted.read(), quarantine.read()]).drop("received_at")
+    return stack([accepted.read(), quarantine.read()]).drop("received_at", "note")
 
 
 def _merge_summaries(summaries: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_user_rfm(
     users = workspace.upsert_table("user_rfm/users", _SUMMARY_SCHEMA, ["user_id"])
 
     def store(events: DataFrame, batch: int) -> None:
-        arrivals = complete_events(events).selectExpr(
+        arrivals = events.selectExpr(
             "user_id",
             "1L AS events",
             "price AS spend",
@@ -86,7 +87,7 @@ def stream_user_rfm(
         )
         users.write(_merge_summaries(stack([arrivals, users.read_matching(arrivals, batch)])), batch)
 
-    run_batches(_new_events(spark, data_dir, files_per_batch), workspace, "user_rfm", store, follow)
+    run_batches(_new_bookings(spark, data_dir, files_per_batch), workspace, "user_rfm", store, follow)
     returning = users.read().where("events > 1")
     return returning.selectExpr(
         "user_id",
@@ -114,10 +115,9 @@ def stream_facet_bookings(
     days = workspace.upsert_table("facet_bookings/days", schema, ["booking_day"])
 
     def store(events: DataFrame, batch: int) -> None:
-        complete = complete_events(events)
-        earlier = days.read_matching(complete.selectExpr("date(booked_at) AS booking_day"), batch)
+        earlier = days.read_matching(events.selectExpr("date(booked_at) AS booking_day"), batch)
         sums = {name: f"sum({name})" for name in ("booking_count", "price_total")}
-        days.write(summarise(stack([daily_totals(complete, facets), earlier]), ["booking_day", *FACET], **sums), batch)
+        days.write(summarise(stack([daily_totals(events, facets), earlier]), ["booking_day", *FACET], **sums), batch)
 
-    run_batches(_new_events(spark, data_dir, files_per_batch), workspace, "facet_bookings", store, follow)
+    run_batches(_new_bookings(spark, data_dir, files_per_batch), workspace, "facet_bookings", store, follow)
     return days.read().selectExpr("booking_day", *FACET, "booking_count", "price_total / booking_count AS avg_price")

@@ -136,7 +136,8 @@ def _booking_events(rng):
         booked_at = datetime(2024, 3, 30) + timedelta(hours=13 * rng.randint(0, 120))
         delay = timedelta(hours=rng.choice([-5, 0, 24, 24, 900]), seconds=rng.randint(0, 1))
         fields = [_some_user(rng), _some_listing(rng), float(rng.randint(0, 300)), booked_at]
-        yield event_id, *[None if rng.random() < 0.04 else field for field in fields], booked_at + delay
+        fields = [None if rng.random() < 0.04 else field for field in fields]
+        yield event_id, *fields, booked_at + delay, "line\n" * 900 if event_id % 50 == 0 else None
 
 
 def _example_keys(rng, count):

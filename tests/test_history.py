@@ -15,10 +15,10 @@ from tests.support import assert_matches_sql, assert_same_rows, file_states, sql
 
 RECEIVED = datetime(2024, 6, 1)
 THREE_STAYS = [
-    (9, 1, 10, 100.0, datetime(2024, 1, 1, 23, 59), RECEIVED),
-    (7, 1, 11, 40.0, datetime(2024, 1, 2, 0, 1), RECEIVED),
-    (8, 1, 12, 900.0, datetime(2024, 1, 2, 0, 1), RECEIVED),
-    (6, 1, None, None, datetime(2024, 1, 1), RECEIVED),
+    (9, 1, 10, 100.0, datetime(2024, 1, 1, 23, 59), RECEIVED, None),
+    (7, 1, 11, 40.0, datetime(2024, 1, 2, 0, 1), RECEIVED, None),
+    (8, 1, 12, 900.0, datetime(2024, 1, 2, 0, 1), RECEIVED, None),
+    (6, 1, None, None, datetime(2024, 1, 1), RECEIVED, None),
 ]
 
 
@@ -71,8 +71,18 @@ def test_booking_folders_are_read_and_replaced_one_by_one(spark, tmp_path):
     assert_same_rows(folders.read(1).collect(), [(user, 1, 10, 50.0, 1, None, None) for user in (1, 2)])
     assert all("booking_num=3" in name for name in folders.read(3).inputFiles())
 
-    before = file_states(folders.path)
+    before = file_states(workspace.root)
     folders.replace(2, folders.read(3).where("user_id = 1").withColumn("booking_num", F.lit(2)))
-    changed = {path.parent.name for path, _ in before.items() ^ file_states(folders.path).items()}
+    changed = {path.parent.name for path, _ in before.items() ^ file_states(workspace.root).items()}
     assert changed == {"booking_num=2"}
     assert folders.read(2).collect() == [(1, 2, 10, 150.0, 1, None, 100.0)]
+
+
+def test_a_very_long_history_shares_folders(spark, tmp_path):
+    rows = [(1, number, 10, 50.0, 1, None) for number in (1, *range(1001, 6001), 3_000_000)]
+    workspace = Workspace(spark, str(tmp_path / "output"))
+    folder = write_table(tmp_path / "input", BOOKINGS, rows)
+    stored = history.booking_rounds_store(spark, folder, workspace.root, restate=(2, 1500, 9_000_000))
+    assert_matches_sql(stored, folder, history_sql.BOOKINGS_WITH_LAST_PRICE)
+    assert len(stored.inputFiles()) < 10
+    assert BookingFolders(workspace, "bookings_by_number").read(1500).collect() == [(1, 1500, 10, 50.0, 1, None, 50.0)]
