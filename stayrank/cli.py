@@ -30,6 +30,13 @@ def available_jobs() -> dict[str, Job]:
     return JOBS
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got '{text}'")
+    return key, value
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     default = parameter.default
     if isinstance(default, bool):
@@ -50,6 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, metavar="DIR", help="folder with the input tables")
         command.add_argument("--output", metavar="DIR", help="folder for the results")
         command.add_argument("--master", help="Spark master, if the Spark configuration names none")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(function).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -70,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(options.pop("master"))
+    spark = build_session(options.pop("master"), dict(options.pop("conf")))
     try:
         with scratch_scope(spark):
             _run_job(spark, **options).show()

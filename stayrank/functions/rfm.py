@@ -1,6 +1,4 @@
-"""Scaling and binning of recency, frequency and monetary value (RFM)."""
-
-from typing import NamedTuple
+"""Weights and bins of recency, frequency and monetary value (RFM)."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,25 +17,6 @@ MEASURES = list(RFM_WEIGHTS)
 WEIGHTED_MEASURES = [f"{measure}_weighted" for measure in MEASURES]
 
 
-class Bounds(NamedTuple):
-    """The ends of a scale; both are None for a column without values."""
-
-    low: float | None
-    high: float | None
-
-    @property
-    def span(self) -> float:
-        return 0.0 if self.low is None else float(self.high) - float(self.low)
-
-
-def scaled(value: Column, bounds: Bounds) -> Column:
-    """Map the bounds to 0 and 1, capping values above them. A scale without extent gives 0."""
-    if not bounds.span:
-        return F.when(value.isNotNull(), 0.0)
-    capped = F.when(value > bounds.high, bounds.high).otherwise(value)
-    return (capped - float(bounds.low)) / bounds.span
-
-
 def rfm_bin(measure: str, maximum: float | None) -> Column:
     """Name the last of the measure's bins whose start the value reaches."""
     value = F.col(measure)

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayrank.functions.rfm import Bounds
+from stayrank.functions.scaling import Bounds
 
 # The catalogue column behind each term. Labels either match or don't; numbers are near or far.
 LABEL_TERMS = {"superhost": "host_is_superhost", "neighbourhood": "neighbourhood_group_cleansed"}

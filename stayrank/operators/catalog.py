@@ -8,8 +8,8 @@ from stayrank.functions.facets import BEST_RATING, FACET, facet_values
 from stayrank.functions.randomness import SEED, random_key, uniform
 from stayrank.functions.similarity import ATTRIBUTES
 from stayrank.functions.text import csv_fields, strict_cast
+from stayrank.operators.frames import long_form, summarise, with_computed_once
 from stayrank.operators.ordering import Fold, top_k, with_dense_ids, with_preceding
-from stayrank.operators.reshape import long_form, summarise, with_computed_once
 from stayrank.operators.skew import lookup_join
 from stayrank.sources.tables import LISTINGS
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.facets import FACET
 from stayrank.operators.catalog import listing_bins
-from stayrank.operators.reshape import stack, summarise
+from stayrank.operators.frames import summarise, union_all
 from stayrank.operators.skew import lookup_join
 
 # Sketches with 2 ** 13 registers have a standard error of about 1.2%.
@@ -43,7 +43,7 @@ def demand_by_facet(bookings: DataFrame, facets: DataFrame) -> DataFrame:
     per_listing = summarise(bookings, ["listing_id"], stays="count(*)", priced="count(price)", paid="sum(price)")
     visits = lookup_join(bookings.select("user_id", "booking_num", "listing_id"), facets, ["listing_id"])
     return summarise(
-        stack([facets.join(per_listing, "listing_id", "left"), visits.select(*FACET, "user_id").distinct()]),
+        union_all([facets.join(per_listing, "listing_id", "left"), visits.select(*FACET, "user_id").distinct()]),
         FACET,
         listing_count="count(listing_id)",
         booked_listings="count(stays)",

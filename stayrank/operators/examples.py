@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.randomness import SEED, random_key
 from stayrank.functions.rfm import MEASURES
+from stayrank.operators.frames import summarise, union_all
 from stayrank.operators.history import last_bookings
 from stayrank.operators.ordering import Fold, with_preceding
-from stayrank.operators.reshape import stack, summarise
 from stayrank.operators.sampling import draw_listings
 from stayrank.operators.skew import lookup_join
 
@@ -81,7 +81,7 @@ def training_examples(
     contexts = booked.select("user_id", "lender", *MEASURES)
     unbooked = drawn.withColumn("lender", lender).join(contexts, ["user_id", "lender"])
     both = [booked.selectExpr("*", "frequency + 1 AS example_no"), unbooked.selectExpr("*", "draw_no AS example_no")]
-    return stack(both).select("user_id", "label", "example_no", "listing_id", *MEASURES)
+    return union_all(both).select("user_id", "label", "example_no", "listing_id", *MEASURES)
 
 
 def scoring_candidates(

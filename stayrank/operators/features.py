@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stayrank.functions.facets import FACET
 from stayrank.functions.rfm import MEASURES, rfm_bin
 from stayrank.operators.examples import EXAMPLE_KEY
+from stayrank.operators.frames import column_bounds, long_form, summarise, union_all
 from stayrank.operators.ordering import with_dense_ids
-from stayrank.operators.reshape import column_bounds, long_form, stack, summarise
 from stayrank.operators.skew import lookup_join
 
 FEATURE_NAME = ["feature_class", "feature_type", "feature_category"]
@@ -48,7 +48,7 @@ def listing_features(examples: DataFrame, facets: DataFrame) -> DataFrame:
 
 def stitch_features(examples: DataFrame, affinities: DataFrame, facets: DataFrame) -> DataFrame:
     """All three families of features for one data set."""
-    return stack([rfm_features(examples), affinity_features(affinities), listing_features(examples, facets)])
+    return union_all([rfm_features(examples), affinity_features(affinities), listing_features(examples, facets)])
 
 
 def build_dictionary(features: DataFrame) -> DataFrame:

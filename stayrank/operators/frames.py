@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayrank.functions.rfm import Bounds
+from stayrank.functions.scaling import Bounds
 
 
 def summarise(rows: DataFrame, keys: Sequence[Column | str], /, **aggregates: str) -> DataFrame:
@@ -17,7 +17,7 @@ def summarise(rows: DataFrame, keys: Sequence[Column | str], /, **aggregates: st
     return rows.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Put tables below each other by column name; columns that one lacks are null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.operators.frames import summarise, union_all
 from stayrank.operators.history import last_bookings
 from stayrank.operators.neighbours import most_similar
-from stayrank.operators.reshape import stack, summarise
 from stayrank.operators.skew import lookup_join
 from stayrank.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def reachable(starts: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
     for hops in range(1, max_hops + 1):
         frontier = lookup_join(frontier, links, ["source"]).selectExpr("start", "target AS source").distinct()
         reached.append(frontier.selectExpr("start", "source AS listing_id", f"{hops} AS hops"))
-    return summarise(stack(reached), ["start", "listing_id"], hops="min(hops)")
+    return summarise(union_all(reached), ["start", "listing_id"], hops="min(hops)")
 
 
 def candidates_along_links(bookings: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.operators.frames import long_form, summarise, union_all
 from stayrank.operators.ordering import Fold, with_preceding
-from stayrank.operators.reshape import long_form, stack, summarise
 from stayrank.operators.skew import lookup_join
 
 REQUIRED_FIELDS = ["user_id", "listing_id", "price", "booked_at"]
@@ -150,5 +150,5 @@ def retention_by_booking_num(bookings: DataFrame, guests: DataFrame) -> DataFram
     registered = summarise(guests.selectExpr("frequency AS booking_num").dropna(), ["booking_num"], guests="count(*)")
     # Counting down from the highest number, the guests with a frequency come just ahead of its bookings.
     order = [F.desc("booking_num"), F.asc_nulls_last("guests")]
-    counted = with_preceding(stack([booked, registered]), [], order, due_users=Fold.sum("guests"))
+    counted = with_preceding(union_all([booked, registered]), [], order, due_users=Fold.sum("guests"))
     return counted.where("guests IS NULL").select("booking_num", "due_users", *booked.columns[1:])

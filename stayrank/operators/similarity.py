@@ -7,18 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.randomness import SEED, random_key
-from stayrank.functions.similarity import (
-    ATTRIBUTES,
-    NUMBER_TERMS,
-    SCORE_STEPS,
-    Similarity,
-    Weights,
-    comparable,
-)
+from stayrank.functions.similarity import ATTRIBUTES, NUMBER_TERMS, SCORE_STEPS, Similarity, Weights, comparable
+from stayrank.operators.frames import summarise
 from stayrank.operators.history import last_bookings
 from stayrank.operators.neighbours import IS_COMPLETE, PAIR, most_similar, similarity_of
 from stayrank.operators.ordering import with_dense_ids
-from stayrank.operators.reshape import summarise
 from stayrank.operators.skew import expand, lookup_join
 
 # With this many pairs the standard error of any share is at most 0.0005.

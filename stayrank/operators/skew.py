@@ -75,7 +75,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 def expand(rows: DataFrame, times: str, number: str, key: Sequence[str]) -> DataFrame:
     """Repeat each row ``times`` times, counting from 0 in ``number``; long runs span many tasks."""
-    starts = F.expr(f"explode(sequence(0L, {times} - 1, {ROWS_PER_EXPANSION}))")
+    starts = F.expr(f"explode(sequence(0L, greatest({times} - 1, 0), {ROWS_PER_EXPANSION}))")
     numbers = F.expr(f"explode(sequence(_start, least(_start + {ROWS_PER_EXPANSION}, {times}) - 1))")
     pieces = spread(rows.where(f"{times} > 0").withColumn("_start", starts), *key, "_start")
     return pieces.withColumn(number, numbers).drop("_start")

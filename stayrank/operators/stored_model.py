@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.operators.features import highest_index
-from stayrank.operators.reshape import small_table, summarise
+from stayrank.operators.frames import small_table, summarise
 from stayrank.operators.skew import lookup_join
 from stayrank.operators.vectors import SPARSE_COLUMNS, up_to_index
 from stayrank.sources.scratch import materialize

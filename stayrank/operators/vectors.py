@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stayrank.functions.text import are_sound_tokens, libsvm_tokens
-from stayrank.operators.reshape import summarise, with_computed_once
+from stayrank.operators.frames import summarise, with_computed_once
 from stayrank.sources.scratch import materialize
 
 SPARSE_COLUMNS = ["feature_indexes", "feature_values"]

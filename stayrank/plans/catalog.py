@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stayrank.functions.randomness import SEED
 from stayrank.functions.similarity import ATTRIBUTES
 from stayrank.operators import catalog, demand
-from stayrank.operators.reshape import stack
+from stayrank.operators.frames import union_all
 from stayrank.operators.skew import spread_if_small
 from stayrank.registry import job
 from stayrank.sources.csv import read_csv, write_csv
-from stayrank.sources.tables import BOOKING_EVENTS, BOOKINGS, LISTING_LINES, LISTINGS
+from stayrank.sources.tables import BOOKINGS, BOOKING_EVENTS, LISTINGS, LISTING_LINES
 from stayrank.sources.workspace import Workspace
 
 FACETS_TABLE = "listing_metadata"
@@ -44,7 +44,7 @@ def listing_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     parsed = read_parsed_lines(spark, data_dir)
     accepted = workspace.write(parsed.where("NOT malformed").drop("line_text"), "deliveries/accepted")
     quarantined = workspace.write(parsed.where("malformed"), "deliveries/quarantine")
-    return stack([accepted, quarantined]).select("line_id", "listing_id", *ATTRIBUTES, "malformed")
+    return union_all([accepted, quarantined]).select("line_id", "listing_id", *ATTRIBUTES, "malformed")
 
 
 @job

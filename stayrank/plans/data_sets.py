@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrank.operators.reshape import stack
+from stayrank.operators.frames import union_all
 from stayrank.session import side_by_side
 
 TRAINING = "training"
@@ -22,7 +22,7 @@ def split(rows: DataFrame) -> DataSets:
 
 def combine(data_sets: DataSets) -> DataFrame:
     """Put the data sets into one table, with ``data_set`` as its first column."""
-    return stack(rows.select(F.lit(name).alias("data_set"), "*") for name, rows in data_sets.items())
+    return union_all(rows.select(F.lit(name).alias("data_set"), "*") for name, rows in data_sets.items())
 
 
 def for_both(spark: SparkSession, work: Callable[[str], DataFrame]) -> DataSets:

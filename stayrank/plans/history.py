@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.operators import history
+from stayrank.operators.frames import union_all
 from stayrank.operators.history import HISTORY_COLUMNS
-from stayrank.operators.reshape import stack
 from stayrank.registry import job
 from stayrank.sources.booking_folders import BookingFolders
-from stayrank.sources.tables import BOOKING_EVENTS, BOOKINGS, GUESTS, LISTINGS
+from stayrank.sources.tables import BOOKINGS, BOOKING_EVENTS, GUESTS, LISTINGS
 from stayrank.sources.workspace import Workspace
 
 # Bookings up to this number have a folder per number; all later ones share the next.
@@ -56,7 +56,7 @@ def booking_history_append(spark: SparkSession, data_dir: str, output_dir: str |
 
     bookings = stored.read()
     active = history.users_of(bookings).dropna(subset="last_booked_on")
-    workspace.replace(stack([active, guests.join(active, "user_id", "left_anti")]), "appended_history/users")
+    workspace.replace(union_all([active, guests.join(active, "user_id", "left_anti")]), "appended_history/users")
     return bookings.select(*HISTORY_COLUMNS)
 
 

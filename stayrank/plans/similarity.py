@@ -9,14 +9,7 @@ from stayrank.functions.similarity import SCORE_COLUMNS, Weights
 from stayrank.operators import graph, similarity
 from stayrank.operators.catalog import newer_listings
 from stayrank.operators.history import transitions
-from stayrank.operators.neighbours import (
-    IS_COMPLETE,
-    NEIGHBOURS,
-    PAIR,
-    most_similar,
-    pairs_above,
-    similarity_of,
-)
+from stayrank.operators.neighbours import IS_COMPLETE, NEIGHBOURS, PAIR, most_similar, pairs_above, similarity_of
 from stayrank.operators.skew import lookup_join
 from stayrank.plans.catalog import read_parsed_lines
 from stayrank.registry import job

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stayrank.operators import stored_model
 from stayrank.operators.examples import EXAMPLE_KEY
 from stayrank.operators.features import with_feature_index
+from stayrank.operators.frames import summarise
 from stayrank.operators.recommendations import LIST_COLUMNS, LIST_LENGTH, top_listings
-from stayrank.operators.reshape import summarise
 from stayrank.operators.vectors import long_features
 from stayrank.plans.data_sets import SCORING, TRAINING, split
 from stayrank.plans.vectors import read_valid_rows

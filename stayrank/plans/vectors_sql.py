@@ -22,9 +22,9 @@ GROUP BY data_set
 """
 
 DENSE_VECTORS = f"""
-SELECT {EXAMPLE}, list(coalesce(feature_value, 0) ORDER BY feature_index) AS features,
+SELECT {EXAMPLE}, list(coalesce(feature_value, 0) ORDER BY feature_index)[2:] AS features,
     (count(*) FILTER (feature_value <> 0))::INT AS nonzero_count
-FROM (SELECT DISTINCT {EXAMPLE}, feature_index FROM feature_log, model_terms WHERE feature_index > 0)
+FROM (SELECT DISTINCT {EXAMPLE}, feature_index FROM feature_log, model_terms)
 LEFT JOIN ({ENCODED_FEATURES}) USING ({EXAMPLE}, feature_index)
 GROUP BY ALL
 """

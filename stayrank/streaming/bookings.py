@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stayrank.functions.facets import FACET
 from stayrank.operators.catalog import listing_facets
 from stayrank.operators.demand import daily_totals
+from stayrank.operators.frames import summarise, union_all
 from stayrank.operators.history import complete_events, with_missing_field
 from stayrank.operators.ordering import top_k
-from stayrank.operators.reshape import stack, summarise
 from stayrank.registry import job
 from stayrank.sources.tables import BOOKING_EVENTS, LISTINGS
 from stayrank.sources.workspace import Workspace
@@ -55,7 +55,7 @@ def stream_booking_ingest(
     new_events = BOOKING_EVENTS.stream(spark, data_dir, files_per_batch).dropDuplicates(["event_id"])
     checked = with_missing_field(new_events).withColumn("is_late", is_late)
     run_batches(checked, workspace, "booking_ingest", store, follow)
-    return stack([accepted.read(), quarantine.read()]).drop("received_at", "note")
+    return union_all([accepted.read(), quarantine.read()]).drop("received_at", "note")
 
 
 def _merge_summaries(summaries: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_user_rfm(
             "struct(booked_at, event_id, price) AS earliest",
             "array(struct(booked_at, event_id, listing_id)) AS latest",
         )
-        users.write(_merge_summaries(stack([arrivals, users.read_matching(arrivals, batch)])), batch)
+        users.write(_merge_summaries(union_all([arrivals, users.read_matching(arrivals, batch)])), batch)
 
     run_batches(_new_bookings(spark, data_dir, files_per_batch), workspace, "user_rfm", store, follow)
     returning = users.read().where("events > 1")
@@ -117,7 +117,8 @@ def stream_facet_bookings(
     def store(events: DataFrame, batch: int) -> None:
         earlier = days.read_matching(events.selectExpr("date(booked_at) AS booking_day"), batch)
         sums = {name: f"sum({name})" for name in ("booking_count", "price_total")}
-        days.write(summarise(stack([daily_totals(events, facets), earlier]), ["booking_day", *FACET], **sums), batch)
+        totals = union_all([daily_totals(events, facets), earlier])
+        days.write(summarise(totals, ["booking_day", *FACET], **sums), batch)
 
     run_batches(_new_bookings(spark, data_dir, files_per_batch), workspace, "facet_bookings", store, follow)
     return days.read().selectExpr("booking_day", *FACET, "booking_count", "price_total / booking_count AS avg_price")

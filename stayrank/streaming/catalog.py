@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayrank.functions.facets import FACET
 from stayrank.operators.catalog import VERSION, VERSION_SCHEMA, listing_facets, newer_listings, parse_lines
 from stayrank.registry import job
-from stayrank.sources.tables import LISTING_LINES, LISTINGS
+from stayrank.sources.tables import LISTINGS, LISTING_LINES
 from stayrank.sources.workspace import Workspace
 from stayrank.streaming.batches import FILES_PER_BATCH, run_batches
 

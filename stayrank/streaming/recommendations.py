@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrank.operators.frames import union_all
 from stayrank.operators.recommendations import LIST_LENGTH, LIST_SCHEMA, current_lists, top_listings
-from stayrank.operators.reshape import stack
 from stayrank.operators.stored_model import score_features
 from stayrank.operators.vectors import long_features, parse_libsvm
 from stayrank.registry import job
@@ -33,7 +33,7 @@ def stream_fm_scoring(
         quarantine.write(parsed.where("NOT is_valid"), batch)
         valid = parsed.where("is_valid")
         scores = score_features(long_features(valid), terms, ["row_id", "user_id", "listing_id"])
-        contenders = stack([scores, lists.read_matching(valid, batch).drop("rec_rank")])
+        contenders = union_all([scores, lists.read_matching(valid, batch).drop("rec_rank")])
         lists.write(top_listings(contenders, k=k, ignore_noise=True, then_by=["row_id"]), batch)
 
     candidates = LIBSVM_ROWS.stream(spark, data_dir, files_per_batch).where("data_set = 'scoring'")
@@ -56,7 +56,7 @@ def stream_top_recommendations(
     lists = workspace.upsert_table("live_recommendations/lists", f"{LIST_SCHEMA}, run_no int", ["user_id"])
 
     def store(scores: DataFrame, batch: int) -> None:
-        contenders = stack([scores, lists.read_matching(scores, batch).drop("rec_rank")])
+        contenders = union_all([scores, lists.read_matching(scores, batch).drop("rec_rank")])
         lists.write(current_lists(contenders.distinct(), k), batch)
 
     scored = SCORE_LOG.stream(spark, data_dir, files_per_batch).where("y_prob IS NOT NULL").drop("label")

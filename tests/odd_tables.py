@@ -6,6 +6,8 @@ All content is made up for the tests, and the broken lines are broken on purpose
 import random
 from datetime import date, datetime, timedelta
 
+from pyspark.sql.types import StructType
+
 from stayrank.sources import tables
 from tests.support import write_table
 
@@ -209,6 +211,28 @@ def odd_rows(table):
     return rows
 
 
+def bare_rows(table):
+    """A few of the table's rows, with a null wherever one is allowed and no gaps between bookings."""
+    always_filled = {
+        tables.LISTINGS: ["listing_id"],
+        tables.LISTING_LINES: ["line_id", "file_name", "exported_at"],
+        tables.GUESTS: ["user_id"],
+        tables.BOOKINGS: ["user_id", "booking_num"],
+        tables.BOOKING_EVENTS: ["event_id", "received_at"],
+        tables.OFFERS: [*tables.OFFERS.repeats_on, "segment"],
+        tables.FEATURE_LOG: [*tables.OFFERS.repeats_on, "feature_class"],
+        tables.LIBSVM_ROWS: [*tables.OFFERS.repeats_on, "row_id"],
+        tables.SCORE_LOG: tables.SCORE_LOG.repeats_on,
+    }
+    if table is tables.MODEL_TERMS:
+        return [min(odd_rows(table))]
+    names, blanks = StructType.fromDDL(table.schema).names, {"days_since_last": 0}
+    return [
+        [value if name in always_filled[table] else blanks.get(name) for name, value in zip(names, row)]
+        for row in odd_rows(table)[:30]
+    ]
+
+
 def write_odd_tables(folder, files):
     for table in tables.ALL_TABLES:
         write_table(folder, table, odd_rows(table), files)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stayrank.operators.reshape import small_table
+from stayrank.operators.frames import small_table
 from stayrank.operators.vectors import with_ml_vector
 from stayrank.plans import features, features_sql, vectors, vectors_sql
 from stayrank.sources.libsvm import read_labelled_vectors, write_lines

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayrank.operators import history as operators
 from stayrank.plans import history, history_sql
 from stayrank.sources.booking_folders import BookingFolders
-from stayrank.sources.tables import BOOKING_EVENTS, BOOKINGS, GUESTS
+from stayrank.sources.tables import BOOKINGS, BOOKING_EVENTS, GUESTS
 from stayrank.sources.workspace import Workspace
 from tests.odd_tables import odd_rows
 from tests.support import assert_matches_sql, assert_same_rows, file_states, sql_rows, write_table

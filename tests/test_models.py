@@ -82,6 +82,18 @@ def test_recommending_uses_the_saved_model_without_training(spark, odd_dir, trai
         assert_same_rows(lists[user], expected)
 
 
+def test_a_bare_spark_ml_machine_can_recommend(spark, odd_dir, trained_on_odd_rows, tmp_path):
+    with pytest.raises(ValueError, match="no saved model"):
+        training.fm_recommend_job(spark, odd_dir, str(tmp_path), train=False)
+
+    _, machine = training.load_model(Workspace(spark, trained_on_odd_rows[0]), ModelSettings()).stages
+    machine.save(str(tmp_path / "models" / ModelSettings().folder_name))
+    folder = write_table(tmp_path / "input", LIBSVM_ROWS, [(1, 2, 3, 0, 1, "scoring", "2:0.5 76:0.0")])
+    expected = 1 / (1 + math.exp(-machine.intercept - 0.5 * machine.linear[1]))
+    recommended = training.fm_recommend_job(spark, folder, str(tmp_path), train=False)
+    assert_same_rows(recommended.collect(), [(2, 1, 1, 3, expected)])
+
+
 def test_published_terms_score_like_the_trained_model(spark, tiny_dir, tmp_path):
     training.fm_publish_terms(spark, tiny_dir, str(tmp_path))
     published = write_table(tmp_path / "models", LIBSVM_ROWS, sql_rows(tiny_dir, "FROM libsvm_rows"))

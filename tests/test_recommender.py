@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from stayrank import cli
+from stayrank.operators.cohorts import fit_cohorts
 from stayrank.plans import examples_sql, recommender
 from stayrank.plans.steps import Step, StepFailed, completed_by, run_steps
+from stayrank.sources.tables import BOOKINGS
 from stayrank.sources.workspace import Workspace
-from tests.support import file_states, grouped, sql_rows
+from tests.support import assert_same_rows, file_states, grouped, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,18 @@ def test_recovery_drill_on_odd_tables(spark, odd_dir):
     assert [row.step_name for row in attempts[3] if row.outcome != "skipped"] == ["metadata"]
 
 
+def test_options_reach_the_steps(spark, tiny_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    for step in ("examples", "cohorts"):
+        options = {"only": step, "exclude_booked": True, "cap_percent": 90, "shared_cohorts": True}
+        recommender.run(spark, tiny_dir, workspace.root, **options)
+    model = fit_cohorts(workspace.read("training/examples"), cap_percent=90)
+    for name in ("training", "scoring"):
+        stored = workspace.read(f"{name}/cohorts")
+        assert stored.where("label = 0").join(BOOKINGS.read(spark, tiny_dir), ["user_id", "listing_id"]).isEmpty()
+        assert_same_rows(stored.collect(), model.assign(stored).select(*stored.columns).collect())
+
+
 def test_a_failed_rerun_withdraws_the_earlier_output(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     divisors = [0, 1]

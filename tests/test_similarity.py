@@ -6,12 +6,12 @@ import pytest
 
 from stayrank.functions.similarity import Weights
 from stayrank.operators import neighbours
+from stayrank.operators.frames import small_table
 from stayrank.operators.graph import connected_components
 from stayrank.operators.neighbours import most_similar, pairs_above
-from stayrank.operators.reshape import small_table
 from stayrank.plans import similarity, similarity_sql
 from stayrank.sources.tables import LISTINGS
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_table
 
 
 def scattered_listings(count, places):
@@ -119,6 +119,11 @@ def test_distribution_of_a_small_catalogue_is_exact(spark, odd_dir):
     assert_matches_sql(shares, odd_dir, similarity_sql.EXACT_SCORE_DISTRIBUTION)
 
 
+def test_distribution_without_a_scored_pair_has_no_shares(spark, tmp_path):
+    folder = write_table(tmp_path, LISTINGS, [(1, 1, "Hill", 2, 80.0, 4.5), (2, 1, "Hill", 2, None, 4.5)])
+    assert_same_rows(similarity.similarity_distribution(spark, folder).collect(), [(n, 0, None) for n in range(20)])
+
+
 def test_distribution_of_a_large_catalogue_is_close(spark, large_dir):
     estimated = sorted(similarity.similarity_distribution(spark, large_dir).collect())
     exact = sorted(sql_rows(large_dir, similarity_sql.EXACT_SCORE_DISTRIBUTION))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from stayrank.operators.reshape import small_table
+from stayrank.operators.frames import small_table
 from stayrank.plans.catalog import listing_metadata_job
 from stayrank.session import side_by_side
 from stayrank.sources.csv import read_csv, write_csv
