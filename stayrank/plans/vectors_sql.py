@@ -13,14 +13,6 @@ SELECT {EXAMPLE}, row_number() OVER (PARTITION BY data_set ORDER BY {EXAMPLE}) A
 FROM (SELECT DISTINCT {EXAMPLE} FROM feature_log) LEFT JOIN kept USING ({EXAMPLE})
 """
 
-FLAWLESS_EXPORT = f"""
-SELECT data_set, count(row_id) AS examples, count(row_id) AS lines,
-    IF(examples > 0, (SELECT count(*) + 1 FROM ({FEATURE_DICTIONARY})), NULL)::INT AS vector_size,
-    0::BIGINT AS mismatches
-FROM unnest(['training', 'scoring']) data_sets(data_set) LEFT JOIN ({NUMBERED_SPARSE_ROWS}) USING (data_set)
-GROUP BY data_set
-"""
-
 DENSE_VECTORS = f"""
 SELECT {EXAMPLE}, list(coalesce(feature_value, 0) ORDER BY feature_index)[2:] AS features,
     (count(*) FILTER (feature_value <> 0))::INT AS nonzero_count

@@ -16,12 +16,12 @@ _PREFIX = "batch="
 
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows. The ``schema`` may be left out once it has a complete batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if schema else self._stored_schema()
 
     def batches(self, before: int | None = None) -> list[int]:
         """List the numbers of the complete batches in rising order."""
@@ -48,6 +48,12 @@ class AppendTable:
         if not self.batches():
             self.write(rows, 0)
 
+    def _stored_schema(self) -> StructType:
+        batches = self.batches()
+        if not batches:
+            raise ValueError(f"There is no complete batch in {self.path}.")
+        return self.spark.read.parquet(self._folder(batches[-1])).schema
+
     def _content(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows
 
@@ -70,7 +76,7 @@ class UpsertTable(AppendTable):
 
     snapshot_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
         super().__init__(spark, path, schema)
         self.key = list(key)
 

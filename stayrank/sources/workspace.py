@@ -41,4 +41,4 @@ class Workspace:
         return AppendTable(self.spark, self.path(name), schema)
 
     def upsert_table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.spark, self.path(name), schema, key)
+        return UpsertTable(self.spark, self.path(name), key, schema)

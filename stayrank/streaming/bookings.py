@@ -20,12 +20,21 @@ from stayrank.streaming.batches import FILES_PER_BATCH, run_batches
 
 LATE_AFTER_HOURS = 24
 
+_RFM_COLUMNS = ["user_id", "recency", "frequency", "monetary", "last_listing_id", "last_booked_at"]
+
 # All that a user's RFM needs from their events. Its size is fixed, and two of them can be merged.
-_SUMMARY_SCHEMA = (
-    "user_id bigint, events bigint, spend double, "
+_SUMMARY_COLUMNS = ["user_id", "frequency", "spend", "earliest", "latest"]
+
+_USERS_SCHEMA = (
+    "user_id bigint, recency int, frequency int, monetary double, last_listing_id bigint, "
+    "last_booked_at timestamp_ntz, spend double, "
     "earliest struct<booked_at: timestamp_ntz, event_id: bigint, price: double>, "
     "latest array<struct<booked_at: timestamp_ntz, event_id: bigint, listing_id: bigint>>"
 )
+_DAYS_SCHEMA = (
+    "booking_day date, metadata_type string, metadata_value string, booking_count bigint, avg_price double, "
+    "price_total double"
+)
 
 
 def _new_bookings(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
@@ -58,10 +67,28 @@ def stream_booking_ingest(
     return union_all([accepted.read(), quarantine.read()]).drop("received_at", "note")
 
 
-def _merge_summaries(summaries: DataFrame) -> DataFrame:
-    totals = summarise(summaries, ["user_id"], events="sum(events)", spend="sum(spend)", earliest="min(earliest)")
+def _summaries_of(events: DataFrame) -> DataFrame:
+    return events.selectExpr(
+        "user_id",
+        "1 AS frequency",
+        "price AS spend",
+        "struct(booked_at, event_id, price) AS earliest",
+        "array(struct(booked_at, event_id, listing_id)) AS latest",
+    )
+
+
+def _merged_with_rfm(summaries: DataFrame) -> DataFrame:
+    sums = {"frequency": "int(sum(frequency))", "spend": "sum(spend)", "earliest": "min(earliest)"}
     recent = top_k(summaries.select("user_id", F.explode("latest").alias("event")), ["user_id"], [F.desc("event")], 2)
-    return totals.join(summarise(recent, ["user_id"], latest="sort_array(collect_list(event), false)"), "user_id")
+    latest = summarise(recent, ["user_id"], latest="sort_array(collect_list(event), false)")
+    merged = summarise(summaries, ["user_id"], **sums).join(latest, "user_id")
+    return merged.selectExpr(
+        "*",
+        "datediff(date(latest[0].booked_at), date(get(latest, 1).booked_at)) AS recency",
+        "(earliest.price + spend) / (frequency + 1D) AS monetary",
+        "latest[0].listing_id AS last_listing_id",
+        "latest[0].booked_at AS last_booked_at",
+    )
 
 
 @job
@@ -75,28 +102,14 @@ def stream_user_rfm(
 ) -> DataFrame:
     """Keep every returning user's RFM current as bookings arrive, in whatever order."""
     workspace = Workspace(spark, output_dir)
-    users = workspace.upsert_table("user_rfm/users", _SUMMARY_SCHEMA, ["user_id"])
+    users = workspace.upsert_table("user_rfm/users", _USERS_SCHEMA, ["user_id"])
 
     def store(events: DataFrame, batch: int) -> None:
-        arrivals = events.selectExpr(
-            "user_id",
-            "1L AS events",
-            "price AS spend",
-            "struct(booked_at, event_id, price) AS earliest",
-            "array(struct(booked_at, event_id, listing_id)) AS latest",
-        )
-        users.write(_merge_summaries(union_all([arrivals, users.read_matching(arrivals, batch)])), batch)
+        earlier = users.read_matching(events, batch).select(*_SUMMARY_COLUMNS)
+        users.write(_merged_with_rfm(union_all([_summaries_of(events), earlier])), batch)
 
     run_batches(_new_bookings(spark, data_dir, files_per_batch), workspace, "user_rfm", store, follow)
-    returning = users.read().where("events > 1")
-    return returning.selectExpr(
-        "user_id",
-        "datediff(date(latest[0].booked_at), date(get(latest, 1).booked_at)) AS recency",
-        "int(events) AS frequency",
-        "(earliest.price + spend) / (events + 1) AS monetary",
-        "latest[0].listing_id AS last_listing_id",
-        "latest[0].booked_at AS last_booked_at",
-    )
+    return users.read().where("frequency > 1").select(*_RFM_COLUMNS)
 
 
 @job
@@ -111,14 +124,18 @@ def stream_facet_bookings(
     """Keep the number and mean price of bookings per facet and day on which they were made."""
     workspace = Workspace(spark, output_dir)
     facets = listing_facets(LISTINGS.read(spark, data_dir))
-    schema = "booking_day date, metadata_type string, metadata_value string, booking_count bigint, price_total double"
-    days = workspace.upsert_table("facet_bookings/days", schema, ["booking_day"])
+    days = workspace.upsert_table("facet_bookings/days", _DAYS_SCHEMA, ["booking_day"])
 
     def store(events: DataFrame, batch: int) -> None:
         earlier = days.read_matching(events.selectExpr("date(booked_at) AS booking_day"), batch)
-        sums = {name: f"sum({name})" for name in ("booking_count", "price_total")}
-        totals = union_all([daily_totals(events, facets), earlier])
-        days.write(summarise(totals, ["booking_day", *FACET], **sums), batch)
+        updated = summarise(
+            union_all([daily_totals(events, facets), earlier]),
+            ["booking_day", *FACET],
+            booking_count="sum(booking_count)",
+            avg_price="sum(price_total) / sum(booking_count)",
+            price_total="sum(price_total)",
+        )
+        days.write(updated, batch)
 
     run_batches(_new_bookings(spark, data_dir, files_per_batch), workspace, "facet_bookings", store, follow)
-    return days.read().selectExpr("booking_day", *FACET, "booking_count", "price_total / booking_count AS avg_price")
+    return days.read().drop("price_total")

@@ -2,6 +2,7 @@
 
 from stayrank.plans.catalog_sql import LISTING_FACETS, MERGED_CATALOG
 from stayrank.plans.history_sql import COMPLETE_EVENTS
+from stayrank.plans.scores_sql import TOP_LISTS
 from stayrank.plans.stored_model_sql import ROW_PROBABILITIES
 
 CHECKED_EVENTS = """
@@ -41,3 +42,8 @@ SELECT user_id,
     row_id, listing_id, y_prob
 FROM ({ROW_PROBABILITIES}) WHERE data_set = 'scoring' QUALIFY rec_rank <= 10
 """
+
+NEWEST_RUN_LISTS = f"""
+SELECT user_id, rec_rank, listing_id, y_prob, run_no FROM ({TOP_LISTS})
+QUALIFY run_no = max(run_no) OVER (PARTITION BY user_id)
+"""

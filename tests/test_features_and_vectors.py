@@ -50,10 +50,11 @@ def test_the_audit_notices_altered_missing_and_stray_lines(spark, tmp_path):
     logged = [(user, 1, 1, 1, "training", "listing", "place", "Hill", 1.0) for user in range(3)]
     folder, output = write_table(tmp_path / "input", FEATURE_LOG, logged), str(tmp_path / "output")
     vectors.libsvm_export_job(spark, folder, output)
+    assert [row.mismatches for row in vectors.libsvm_export_audit(spark, output).collect()] == [0, 0]
     # Made up for the test: line 2 is corrupted, line 3 is gone and line 9 belongs to no example.
     lines = [("1 1:1.0 2:0.0",), ("2 1:0.5 2:0.0",), ("9 1:1.0 2:0.0",)]
     write_lines(small_table(spark, lines, "libsvm_line string"), f"{output}/training/libsvm")
-    audit = vectors.libsvm_export_audit(spark, folder, output, export=False)
+    audit = vectors.libsvm_export_audit(spark, output)
     assert_same_rows(audit.collect(), [("training", 3, 3, 2, 3), ("scoring", 0, 0, None, 0)])
 
 

@@ -12,6 +12,7 @@ from stayrank.sources.csv import read_csv, write_csv
 from stayrank.sources.filesystem import exists
 from stayrank.sources.scratch import materialize, scratch_path, scratch_scope
 from stayrank.sources.tables import LISTINGS
+from stayrank.sources.versioned import UpsertTable
 from stayrank.sources.workspace import Workspace
 from tests.support import assert_same_rows
 
@@ -103,3 +104,4 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path):
         assert_same_rows(table.read().collect(), [(key, value) for key in expected for value in expected[key]])
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=3", "batch=4"}
     assert_same_rows(table.read_matching(pairs(spark, (2, 0), (2, 1)), before=4).collect(), [(2, 4)])
+    assert_same_rows(UpsertTable(spark, table.path, ["key"]).read().collect(), table.read().collect())

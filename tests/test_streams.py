@@ -2,7 +2,6 @@
 
 import pytest
 
-from stayrank.plans import scores_sql
 from stayrank.sources import tables
 from stayrank.sources.versioned import AppendTable
 from stayrank.streaming import bookings, catalog, recommendations, results_sql
@@ -15,7 +14,7 @@ STREAMS = {
     bookings.stream_facet_bookings: (tables.BOOKING_EVENTS, results_sql.DAILY_FACET_BOOKINGS),
     catalog.stream_catalog_facets: (tables.LISTING_LINES, results_sql.MERGED_FACETS),
     recommendations.stream_fm_scoring: (tables.LIBSVM_ROWS, results_sql.BEST_SCORED_ROWS),
-    recommendations.stream_top_recommendations: (tables.SCORE_LOG, scores_sql.CURRENT_LISTS),
+    recommendations.stream_top_recommendations: (tables.SCORE_LOG, results_sql.NEWEST_RUN_LISTS),
 }
 
 every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
