@@ -19,6 +19,7 @@ LARGEST_CAPACITY = 10
 
 
 def price_bin(price: Column) -> Column:
+    """The bin of a nightly price; the text "null" for a missing one."""
     label = F.when(price.isNull(), "null").when(price < 0, OTHER_PRICES)
     for name, highest in PRICE_BINS.items():
         label = label.when(price <= highest, name)
@@ -26,6 +27,7 @@ def price_bin(price: Column) -> Column:
 
 
 def rating_bin(rating: Column) -> Column:
+    """The bin of a review rating; the text "null" for a missing one."""
     label = F.when(rating.isNull(), "null")
     for name, next_start in RATING_BINS.items():
         label = label.when(rating < next_start, name)
@@ -33,6 +35,7 @@ def rating_bin(rating: Column) -> Column:
 
 
 def capacity_bin(accommodates: Column, largest: int = LARGEST_CAPACITY) -> Column:
+    """The number of guests as text, with all numbers above ``largest`` as one value."""
     return F.when(accommodates > largest, f"+{largest}").otherwise(accommodates.cast("string"))
 
 

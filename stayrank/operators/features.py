@@ -64,6 +64,7 @@ def new_dictionary_entries(features: DataFrame, dictionary: DataFrame) -> DataFr
 
 
 def highest_index(dictionary: DataFrame) -> int:
+    """The greatest ``feature_index``, 0 if there is none."""
     return dictionary.agg(F.max("feature_index")).first()[0] or 0
 
 

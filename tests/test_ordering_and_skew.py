@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stayrank.operators import skew
 from stayrank.operators.ordering import Fold, top_k, with_dense_ids, with_preceding
 from stayrank.operators.skew import expand, lookup_join
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def skewed_rows(spark, count=3000):
@@ -24,10 +24,6 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "global"])
 def test_folds_equal_a_plain_window(cluster_like, keys):
     rows = skewed_rows(cluster_like)
