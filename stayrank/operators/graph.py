@@ -74,7 +74,7 @@ def reachable(starts: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
 
 def candidates_along_links(bookings: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
     """The unbooked listings near each user's last one. Users with the same start share one walk."""
-    starts = last_bookings(bookings).selectExpr("user_id", "listing_id AS start")
+    starts = materialize(last_bookings(bookings).selectExpr("user_id", "listing_id AS start"), "starts")
     walks = materialize(reachable(starts, links, max_hops), "walks")
     candidates = lookup_join(starts, walks, ["start"])
     booked = bookings.select("user_id", "listing_id").distinct()

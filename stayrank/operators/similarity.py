@@ -13,6 +13,7 @@ from stayrank.operators.history import last_bookings
 from stayrank.operators.neighbours import IS_COMPLETE, PAIR, most_similar, similarity_of
 from stayrank.operators.ordering import with_dense_ids
 from stayrank.operators.skew import expand, lookup_join
+from stayrank.sources.scratch import materialize
 
 # With this many pairs the standard error of any share is at most 0.0005.
 SAMPLED_PAIRS = 1_000_000
@@ -61,7 +62,7 @@ def score_distribution(
         .withColumn("other_seat", F.expr(f"(seat + step + 1) % {max(seats, 1)}"))
         .where(f"2 * (step + 1) < {seats} OR seat < other_seat")
     )
-    pairs = lookup_join(invitations, seated.selectExpr("seat AS other_seat", "x AS y"), ["other_seat"])
+    pairs = lookup_join(invitations, seated.selectExpr("seat AS other_seat", "x AS y"), ["other_seat"], even_keys=True)
     score = comparable(similarity.scores["listing_sim"])
     band = F.least(F.floor(score * bands / SCORE_STEPS), F.lit(bands - 1)).cast("int").alias("band")
     counts = summarise(pairs, [band], pairs="count(*)")
@@ -79,7 +80,7 @@ def score_distribution(
 def neighbours_of(listing_ids: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """Search the whole catalogue, but only for the listings named in a ``listing_id`` column."""
     subjects = catalog.join(listing_ids.select("listing_id").distinct(), "listing_id", "left_semi")
-    return most_similar(catalog, k, subjects=subjects)
+    return most_similar(catalog, k, subjects=materialize(subjects, "subjects"))
 
 
 def similar_to_last_booking(bookings: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
@@ -98,9 +99,10 @@ def similar_to_last_booking(bookings: DataFrame, catalog: DataFrame, k: int) ->
 def neighbour_hit_rates(transitions: DataFrame, catalog: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """For each cutoff k, how often a move between two listings went to one of the k most similar."""
     moves = summarise(transitions.where("listing_id_x <> listing_id_y"), PAIR, moves="count(*)")
+    moves = materialize(moves, "moves")
+    ranks = neighbours_of(moves.selectExpr("listing_id_x AS listing_id"), catalog, max(cutoffs))
     for side in PAIR:
         moves = lookup_join(moves, catalog.selectExpr(f"listing_id AS {side}"), [side], "left_semi")
-    ranks = neighbours_of(moves.selectExpr("listing_id_x AS listing_id"), catalog, max(cutoffs))
     hits = [f"struct({k} AS top_k, coalesce(sum(IF(similarity_rank <= {k}, moves, 0)), 0) AS hits)" for k in cutoffs]
     totals = summarise(
         moves.join(ranks.hint("merge"), PAIR, "left"),

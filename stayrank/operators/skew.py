@@ -44,18 +44,23 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, even_keys: bool = False
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise one pass finds the hot keys of
     ``rows``; their rows are dealt over several salts and the table's rows for them are copied to
     each. The salt is a hash of the row's exact values, not of floating-point ones, which may come
     out differently when recomputed. So a retried task sends every row to the same place.
+    ``even_keys`` spares that pass where the keys are spread evenly by construction.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join: copies of unmatched table rows would show.")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    if even_keys:
+        return rows.join(table.hint("merge"), list(on), how)
 
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]

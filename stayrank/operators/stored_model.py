@@ -63,7 +63,7 @@ def interactions(rows: DataFrame, terms: DataFrame) -> DataFrame:
     )
     for side in "ab":
         factors = terms.selectExpr(f"feature_index AS index_{side}", f"factors AS factors_{side}")
-        pairs = lookup_join(pairs, factors, [f"index_{side}"])
+        pairs = lookup_join(pairs, factors, [f"index_{side}"], even_keys=True)
     strength = F.expr("aggregate(zip_with(factors_a, factors_b, (a, b) -> a * b), 0D, (sum, part) -> sum + part)")
     return pairs.withColumn("strength", strength).selectExpr(
         "index_a", "index_b", "row_count", "positive_rate", "strength", "strength * mean_product AS mean_effect"

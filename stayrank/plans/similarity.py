@@ -75,8 +75,9 @@ def similar_listings_in_neighbourhood(spark: SparkSession, data_dir: str, *, k:
     """Rank each listing's most similar listings within its own neighbourhood."""
     listings = LISTINGS.read(spark, data_dir)
     places = listings.selectExpr("listing_id AS listing_id_x", "neighbourhood_group_cleansed AS neighbourhood")
-    neighbours = lookup_join(most_similar(listings, k, within=["neighbourhood"]), places, ["listing_id_x"])
-    return neighbours.select(*PAIR, "neighbourhood", "listing_sim", "similarity_rank")
+    neighbours = most_similar(listings, k, within=["neighbourhood"])
+    named = lookup_join(neighbours, places, ["listing_id_x"], even_keys=True)
+    return named.select(*PAIR, "neighbourhood", "listing_sim", "similarity_rank")
 
 
 @job

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from stayrank.sources.csv import read_csv
 from stayrank.sources.filesystem import exists
+from stayrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,10 @@ class InputTable:
         rows = self.read_raw(spark, data_dir)
         return rows.dropDuplicates(list(self.repeats_on)) if self.repeats_on else rows
 
+    def read_staged(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like ``read``, but through a scratch copy, so that a job with many passes drops repeats only once."""
+        return materialize(self.read(spark, data_dir), self.name)
+
     def read_raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table as stored, for work that counts copies or isn't affected by them."""
         parquet, csv = f"{data_dir}/{self.name}.parquet", f"{data_dir}/{self.name}.csv"
