@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {
     "header": True,
@@ -19,7 +20,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files under a declared schema, telling empty text from null."""
+    """Read CSV files under a declared schema, telling empty text from null.
+
+    A file can only be split among tasks if no record spans lines, so a first pass looks for open quotes.
+    """
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     # Spark reads any field equal to nullValue as null, which by default includes quoted empty text.
     absent_text = uuid.uuid4().hex
-    return spark.read.csv(path, schema=schema, nullValue=absent_text, multiLine=True, **_DIALECT)
+    return spark.read.csv(path, schema=schema, nullValue=absent_text, multiLine=not open_quotes.isEmpty(), **_DIALECT)

@@ -17,13 +17,15 @@ from stayrank.sources.workspace import Workspace
 from tests.support import assert_same_rows
 
 # Made up for the test: texts that CSV dialects tend to mangle.
-AWKWARD_TEXTS = [None, "", "null", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
+AWKWARD_TEXTS = [None, "", "null", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"']
 AWKWARD_TEXTS += ["#note", "\t", "\x00", "\ufeffa", "e\u0301", "\U0001f3e0", "x" * 100_000]
+LINE_BREAKS = ["a\nb", "a\r\nb", "\r", "\n"]
 
 
-def test_csv_keeps_every_text(spark, tmp_path):
+@pytest.mark.parametrize("texts", [AWKWARD_TEXTS, AWKWARD_TEXTS + LINE_BREAKS], ids=["single lines", "line breaks"])
+def test_csv_keeps_every_text(spark, tmp_path, texts):
     schema = "first string, number int, last string"
-    rows = [(text, number, text) for number, text in enumerate(AWKWARD_TEXTS)]
+    rows = [(text, number, text) for number, text in enumerate(texts)]
     write_csv(small_table(spark, rows, schema), str(tmp_path / "texts"))
     assert_same_rows(read_csv(spark, str(tmp_path / "texts"), schema).collect(), rows)
 
@@ -39,6 +41,15 @@ def test_catalogue_can_be_a_csv_file(spark, tmp_path, line_end):
     assert {row.metadata_value for row in facets} == {"0", "Quay, Old", "+10", "0-50", "4.9-5.0"}
 
 
+def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    (tmp_path / "listings.csv").write_text("".join(f'{number},1,"Quay, Old",2,80,4\n' for number in range(2001)))
+    listings = LISTINGS.read(session, str(tmp_path))
+    assert listings.where("price = 80").count() == 2000
+    assert listings.rdd.getNumPartitions() > 1
+
+
 def session_stub(master, settings):
     context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
