@@ -81,6 +81,8 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, **folds:
     """
     group = list(keys) or ["_all"]
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # The window needs a shuffle by slice. Hashing could send several slices of a hot group to one task.
+    sliced = sliced.repartitionById(shuffle_partitions(rows), "_slice")
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     local = {name: fold.of(fold.value).over(earlier_rows) for name, fold in folds.items()}

@@ -51,7 +51,8 @@ def test_folds_equal_a_plain_window(cluster_like, keys):
 
 def test_folds_split_a_hot_group(cluster_like):
     folded = with_preceding(skewed_rows(cluster_like), ["key"], ["id"], count=Fold.count())
-    assert largest_share(folded.where("key = 0")) < 0.6
+    assert largest_share(folded.where("key = 0")) < 0.35
+    assert largest_share(folded) < 0.18
 
 
 def test_dense_ids_follow_the_order_without_gaps(cluster_like):
