@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,8 @@ def available_jobs() -> dict[str, Job]:
     """Import all job modules, which registers their jobs."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return JOBS
 
 
@@ -48,10 +49,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=f"default: {default}", **kind)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stayrank", description="Lodging recommendations on Spark.")
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stayrank", description="Run one Spark job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in sorted(available_jobs().items()):
+    for name, function in sorted(jobs.items()):
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, metavar="DIR", help="folder with the input tables")
@@ -66,24 +67,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(spark: SparkSession, job: str, data: str, output: str | None, **options) -> DataFrame:
-    if "output_dir" not in inspect.signature(JOBS[job]).parameters:
-        report = JOBS[job](spark, data, **options)
-        return Workspace(spark, output).write(report, f"reports/{job}") if output else report
+def _run_job(spark: SparkSession, job: Job, data: str, output: str | None, **options) -> DataFrame:
+    if "output_dir" not in inspect.signature(job).parameters:
+        report = job(spark, data, **options)
+        return Workspace(spark, output).write(report, f"reports/{job.__name__}") if output else report
     workspace = Workspace(spark, output)
     log.info("Results go to %s", workspace.root)
-    return JOBS[job](spark, data, workspace.root, **options)
+    return job(spark, data, workspace.root, **options)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, show the start of its result and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default the recommender's, show the start of its result and return the exit status."""
+    jobs = jobs or available_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     try:
         with scratch_scope(spark):
-            _run_job(spark, **options).show()
+            _run_job(spark, jobs[options.pop("job")], **options).show()
     except StepFailed as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return FAILED
