@@ -88,7 +88,7 @@ def catalog_sample_rekey(
     """Store a random sample of the catalogue with dense new ids, as a CSV catalogue to experiment on."""
     path = Workspace(spark, output_dir).path(f"catalog_sample/{LISTINGS.name}.csv")
     write_csv(catalog.sample_with_new_ids(LISTINGS.read(spark, data_dir), fraction, seed), path)
-    return read_csv(spark, path, f"{LISTINGS.schema}, source_listing_id bigint")
+    return read_csv(spark, path, f"{LISTINGS.schema}, source_listing_id bigint", multi_line=True)
 
 
 @job

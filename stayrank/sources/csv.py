@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _DIALECT = {
     "header": True,
@@ -19,12 +18,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").csv(path, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, *, multi_line: bool = False) -> DataFrame:
     """Read CSV files under a declared schema, telling empty text from null.
 
-    A file can only be split among tasks if no record spans lines, so a first pass looks for open quotes.
+    Every line is a record, so an unclosed quote spoils only its own line and a file is split among tasks.
+    ``multi_line`` lets quoted text span lines. It is for files from ``write_csv``, whose quotes are always closed.
     """
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     # Spark reads any field equal to nullValue as null, which by default includes quoted empty text.
     absent_text = uuid.uuid4().hex
-    return spark.read.csv(path, schema=schema, nullValue=absent_text, multiLine=not open_quotes.isEmpty(), **_DIALECT)
+    return spark.read.csv(path, schema=schema, nullValue=absent_text, multiLine=multi_line, **_DIALECT)

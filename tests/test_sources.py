@@ -27,7 +27,8 @@ def test_csv_keeps_every_text(spark, tmp_path, texts):
     schema = "first string, number int, last string"
     rows = [(text, number, text) for number, text in enumerate(texts)]
     write_csv(small_table(spark, rows, schema), str(tmp_path / "texts"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "texts"), schema).collect(), rows)
+    stored = read_csv(spark, str(tmp_path / "texts"), schema, multi_line=texts is not AWKWARD_TEXTS)
+    assert_same_rows(stored.collect(), rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -50,6 +51,19 @@ def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
     assert listings.rdd.getNumPartitions() > 1
 
 
+def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    lines = [f"{number},1,Hill,2,80,4" for number in range(1000)]
+    # Made up for the test: a corrupted line.
+    lines[10] = '10,1,"Hill,2,80,4'
+    (tmp_path / "listings.csv").write_text("\n".join(["header", *lines]))
+    listings = LISTINGS.read(session, str(tmp_path))
+    intact = [(number, 1, "Hill", 2, 80.0, 4.0) for number in range(1000) if number != 10]
+    assert_same_rows(listings.collect(), [*intact, (10, 1, "Hill,2,80,4", None, None, None)])
+    assert listings.rdd.getNumPartitions() > 1
+
+
 def session_stub(master, settings):
     context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
