@@ -1,18 +1,11 @@
 """The booking history stored in one Parquet folder per booking number."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayrank.sources.scratch import materialize
 from stayrank.sources.tables import BOOKINGS
 from stayrank.sources.workspace import Workspace
 
-# One account with a very long history would otherwise make a folder for each of its rows. So higher
-# numbers are kept apart, in runs that share a folder, and there are never more than some 3,000 folders.
-LAST_OWN_FOLDER = 1000
-NUMBERS_PER_SHARED_FOLDER = 1_000_000
-
 
 class BookingFolders:
     """Bookings with a ``last_price`` column, which the folder of first bookings doesn't store.
@@ -23,42 +16,24 @@ class BookingFolders:
 
     def __init__(self, workspace: Workspace, name: str):
         self.workspace = workspace
-        self.own, self.shared = name, f"{name}_overflow"
+        self.name = name
         self.schema = StructType.fromDDL(f"{BOOKINGS.schema}, last_price double")
 
     def replace_all(self, bookings: DataFrame) -> None:
         """Store ``bookings`` in place of everything stored before."""
-        usual = bookings.where(f"booking_num BETWEEN 2 AND {LAST_OWN_FOLDER}")
-        self.workspace.replace(usual, self.own, folders_by="booking_num")
+        self.workspace.replace(bookings.where("booking_num IS DISTINCT FROM 1"), self.name, folders_by="booking_num")
         self.replace(1, bookings)
-        high = bookings.where(f"booking_num > {LAST_OWN_FOLDER}")
-        run = F.expr(f"booking_num DIV {NUMBERS_PER_SHARED_FOLDER}")
-        self.workspace.replace(high.withColumn("run", run), self.shared, folders_by="run")
 
     def replace(self, booking_num: int, bookings: DataFrame) -> None:
         """Store the bookings with this number in place of the stored ones, touching only their folder."""
-        rows = bookings.where(f"booking_num = {booking_num}")
-        if booking_num > LAST_OWN_FOLDER:
-            in_run = self._scan(self.shared).where(
-                f"booking_num DIV {NUMBERS_PER_SHARED_FOLDER} = {booking_num // NUMBERS_PER_SHARED_FOLDER}"
-            )
-            rows = materialize(in_run.where(f"booking_num <> {booking_num}").unionByName(rows), "shared-folder")
-        else:
-            rows = rows.drop("booking_num", *(["last_price"] if booking_num == 1 else []))
-        self.workspace.replace(rows, "/".join(self._place_of(booking_num)))
+        rows = bookings.where(f"booking_num = {booking_num}").drop("booking_num")
+        self.workspace.replace(rows.drop("last_price") if booking_num == 1 else rows, self._folder(booking_num))
 
     def read(self, booking_num: int | None = None) -> DataFrame:
         """Read all folders as one table, or one stored number without listing the other folders."""
-        if booking_num is None:
-            return self._scan(self.own).unionByName(self._scan(self.shared))
-        return self._scan(*self._place_of(booking_num)).where(f"booking_num = {booking_num}")
-
-    def _place_of(self, booking_num: int) -> tuple[str, str]:
-        if booking_num > LAST_OWN_FOLDER:
-            return self.shared, f"run={booking_num // NUMBERS_PER_SHARED_FOLDER}"
-        return self.own, f"booking_num={booking_num}"
+        reader = self.workspace.spark.read.schema(self.schema).option("basePath", self.workspace.path(self.name))
+        folder = self.name if booking_num is None else self._folder(booking_num)
+        return reader.parquet(self.workspace.path(folder)).to(self.schema)
 
-    def _scan(self, table: str, folder: str = "") -> DataFrame:
-        root = self.workspace.path(table)
-        reader = self.workspace.spark.read.schema(self.schema).option("basePath", root)
-        return reader.parquet(f"{root}/{folder}").to(self.schema)
+    def _folder(self, booking_num: int) -> str:
+        return f"{self.name}/booking_num={booking_num}"

@@ -78,11 +78,15 @@ def test_booking_folders_are_read_and_replaced_one_by_one(spark, tmp_path):
     assert folders.read(2).collect() == [(1, 2, 10, 150.0, 1, None, 100.0)]
 
 
-def test_a_very_long_history_shares_folders(spark, tmp_path):
-    rows = [(1, number, 10, 50.0, 1, None) for number in (1, *range(1001, 6001), 3_000_000)]
+def test_every_number_has_its_own_folder_however_high_or_low(spark, tmp_path):
+    numbers = (-1, 0, 1, 1000, 1001, 1002, 3_000_000)
     workspace = Workspace(spark, str(tmp_path / "output"))
-    folder = write_table(tmp_path / "input", BOOKINGS, rows)
-    stored = history.booking_rounds_store(spark, folder, workspace.root, restate=(2, 1500, 9_000_000))
+    folder = write_table(tmp_path / "input", BOOKINGS, [(1, number, 10, 50.0, 1, None) for number in numbers])
+    stored = history.booking_rounds_store(spark, folder, workspace.root, restate=(2, 1001, 9_000_000))
     assert_matches_sql(stored, folder, history_sql.BOOKINGS_WITH_LAST_PRICE)
-    assert len(stored.inputFiles()) < 10
-    assert BookingFolders(workspace, "bookings_by_number").read(1500).collect() == [(1, 1500, 10, 50.0, 1, None, 50.0)]
+
+    folders, before = BookingFolders(workspace, "bookings_by_number"), file_states(workspace.root)
+    folders.replace(1001, folders.read(1000).withColumns({"booking_num": F.lit(1001), "price": F.lit(70.0)}))
+    assert {path.parent.name for path, _ in before.items() ^ file_states(workspace.root).items()} == {"booking_num=1001"}
+    assert folders.read(1001).collect() == [(1, 1001, 10, 70.0, 1, None, None)]
+    assert all("booking_num=1002" in name for name in folders.read(1002).inputFiles())
