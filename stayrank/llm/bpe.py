@@ -124,7 +124,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, packed: bool = False
             block = block.append_column("token_ids", _packed(ids) if packed else ids)
             yield block.append_column("decoded", vocabulary.decode(ids)) if decoded else block
 
-    return texts.mapInArrow(encode_batches, StructType([*texts.drop("text").schema, *added]))
+    # The other columns travel under their numbers, as not every name survives the trip through Arrow.
+    numbered = texts.toDF(*[name if name == "text" else str(place) for place, name in enumerate(texts.columns)])
+    encoded = numbered.mapInArrow(encode_batches, StructType([*numbered.drop("text").schema, *added]))
+    return encoded.toDF(*texts.drop("text").columns, *added.names)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -74,7 +74,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     compared = documents.join(suspects.toDF(key, spans), identity() == F.col(key)).select(
         F.col(key).alias("key"), F.inline(let(_lines(), spell_out))
     )
-    firsts = compared.groupBy(F.xxhash64("content"), "content").agg(F.min(F.struct("key", "span")).alias("first"))
+    firsts = compared.groupBy(_hash(F.col("content")), "content").agg(F.min(F.struct("key", "span")).alias("first"))
     staying = firsts.select("first.*").groupBy("key").agg(F.collect_list("span").alias("staying"))
     going = suspects.join(staying, "key", "left").select(
         F.col("key").alias(key), F.array_except(_line_numbers("spans"), _line_numbers("staying")).alias(removed)
@@ -96,7 +96,7 @@ def _chunks_with_repeated_hashes(documents: DataFrame, chunking: Chunking) -> Da
         worded = F.filter(
             chunking.chunks(lines), lambda span: F.size(F.filter(_slice(lines, span), has_word)) >= chunking.min_lines
         )
-        return F.transform(worded, lambda span: span.withField("hash", F.xxhash64(_content(lines, span))))
+        return F.transform(worded, lambda span: span.withField("hash", _hash(_content(lines, span))))
 
     chunks = documents.select(identity().alias("key"), F.inline(let(_lines(), hashed)))
     chunks = materialize(chunks.select("key.*", "start", "stop", "hash"), "chunks")
@@ -122,6 +122,10 @@ def _content(lines: Column, span: Column) -> Column:
     return F.array_join(_slice(lines, span), "\n").cast("binary")
 
 
+def _hash(content: Column) -> Column:
+    return F.xxhash64(content)
+
+
 def _line_numbers(spans: str) -> Column:
     numbers = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["stop"] - 1)))
     return F.coalesce(numbers, F.array())
