@@ -120,7 +120,7 @@ def _profiles(documents: DataFrame, common: DataFrame, rules: QualityRules, carr
         lambda words: F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             _repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            _word_histogram(words, common_words).alias("words"),
+            _word_histogram(text, F.size(words), common_words).alias("words"),
         ),
     )
     measured = lookup_join(rows, common, ["lang"], "left").select(
@@ -174,15 +174,15 @@ def _character_histogram(text: Column, classes: Sequence[str]) -> Column:
     )
 
 
-def _word_histogram(words: Column, common_words: Column) -> Column:
+def _word_histogram(text: Column, word_count: Column, common_words: Column) -> Column:
     """How often each common word occurs, and lastly how many other words there are."""
 
-    def count(hits: Column) -> Column:
-        each = F.transform(common_words, lambda _, place: F.size(hits) - F.size(F.array_remove(hits, place + 1)))
-        return F.concat(each, F.array(F.size(words) - F.size(hits)))
+    def count_each(hits: Column) -> Column:
+        return F.transform(common_words, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
 
-    places = F.transform(words, lambda word: F.array_position(common_words, F.lower(word)))
-    return let(F.array_remove(places, 0), count)
+    any_of_them = F.format_string(r"\s(\Q%s\E)(?!\S)", F.array_join(common_words, r"\E|\Q"))
+    hits = F.regexp_extract_all(F.concat(F.lit(" "), F.lower(text)), any_of_them, 1)
+    return let(let(hits, count_each), lambda each: F.concat(each, F.array(word_count - _total(each))))
 
 
 def _duplicate_lines(text: Column) -> Column:
