@@ -1,19 +1,27 @@
 """Joins and fan-outs that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, FractionalType
 
-# A key with this share of the rows is salted, so there are at most 500 such keys.
+from stayrank.sources.scratch import materialize
+
+# No key below this share of the rows is salted, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
-MAX_SALTS = 1024
+SALTS_PER_PARTITION = 4
+# A broadcast table may grow to this many times the threshold once it is unpacked.
+MAX_EXPANSION = 8
 ROWS_PER_EXPANSION = 4096
 
 # A file of up to this size may be one Parquet row group, which only a single task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
+_SCAN_NODES = {"LogicalRelation", "Project", "Filter", "Generate", "Union"}
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -35,8 +43,14 @@ def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Check the table's size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Check the table's size against ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Sizes come from compressed files and can understate a table badly, so unless it is tiny its rows are counted too.
+    """
+    size, threshold = _size_in_bytes(table), table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if size > threshold or size * MAX_EXPANSION**2 <= threshold:
+        return size <= threshold
+    return table.count() * table._jdf.schema().defaultSize() <= threshold * MAX_EXPANSION
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -44,38 +58,72 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_scan(plan) -> bool:
+    """Tell whether a logical plan only reads files, which is cheap to repeat and always gives the same order."""
+    children = plan.children()
+    return plan.nodeName() in _SCAN_NODES and all(_is_scan(children.apply(place)) for place in range(children.size()))
+
+
+@dataclass(frozen=True, eq=False)
+class HotKeys:
+    """The keys with a large share of a stored table's rows. They are looked for once, and only when needed."""
+
+    rows: DataFrame
+    on: Sequence[str]
+
+    @property
+    def key(self) -> Column:
+        return F.xxhash64(*[F.col(name).try_cast(self.rows.schema[name].dataType) for name in self.on])
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """By key hash, the number of pieces to deal its rows into. A sketch names candidates, which are then counted."""
+        keys, pieces = self.rows.select(self.key.alias("key")), SALTS_PER_PARTITION * shuffle_partitions(self.rows)
+        candidates = keys.freqItems(["key"], max(HOT_SHARE, 1 / pieces)).first()[0]
+        if not candidates:
+            return {}
+        listed = ", ".join(f"{candidate}L" for candidate in candidates)
+        counts = dict(keys.groupBy(F.expr(f"IF(key IN ({listed}), key, NULL) AS candidate")).count().collect())
+        piece = sum(counts.values()) / pieces
+        return {key: math.ceil(count / piece) for key, count in counts.items() if key is not None and count > piece}
+
+
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, even_keys: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+    even_keys: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    A table that passes the size check is broadcast. Otherwise one pass finds the hot keys of
-    ``rows``; their rows are dealt over several salts and the table's rows for them are copied to
-    each. The salt is a hash of the row's exact values, not of floating-point ones, which may come
-    out differently when recomputed. So a retried task sends every row to the same place.
-    ``even_keys`` spares that pass where the keys are spread evenly by construction.
+    A table that passes the size check is broadcast. Otherwise the rows of each hot key are dealt over as many
+    salts as its share calls for, and the table's rows for it are copied to each. ``hot`` gives these keys from a
+    stored table that ``rows`` derive from, and ``even_keys`` says that there are none by construction. Failing
+    both, computed ``rows`` are stored first, so that no work is done only to find hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join: copies of unmatched table rows would show.")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    if even_keys:
+    if hot or even_keys:
+        # Sums and collected arrays may come out differently when a task is retried, so they can't choose the salt.
+        exact = [name for name, kind in rows.dtypes if kind not in ("double", "float") and "<" not in kind]
+        deal = F.hash(F.lit(0), *exact)
+    else:
+        rows = rows if _is_scan(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows, "lookup")
+        # A row's place in its file is as repeatable as its values, and it parts exact copies too.
+        hot, deal = HotKeys(rows, on), F.hash(F.monotonically_increasing_id())
+    if even_keys or not hot.salts:
         return rows.join(table.hint("merge"), list(on), how)
 
-    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.lit(1)
-    if hot_keys:
-        is_hot = F.expr(f"_key IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)})")
-        salts = F.when(is_hot, min(shuffle_partitions(rows), MAX_SALTS)).otherwise(1)
-    exact = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
-    ]
-    dealt = rows.withColumn("_key", key).withColumn("_salt", F.pmod(F.hash("_key", *exact), salts))
-    copied = table.withColumn("_key", key).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_key").join(copied.drop("_key").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    by_key = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.salts.items())})")
+    salts = F.coalesce(F.try_element_at(by_key, hot.key), F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(deal, salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def expand(rows: DataFrame, times: str, number: str, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from stayrank.operators import skew
 from stayrank.operators.ordering import Fold, top_k, with_dense_ids, with_preceding
-from stayrank.operators.skew import expand, lookup_join
+from stayrank.operators.skew import HotKeys, expand, fits_broadcast, lookup_join
+from stayrank.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of
 
 
@@ -81,6 +82,25 @@ def test_salted_lookup_spreads_a_hot_key(cluster_like):
     assert largest_share(lookup_join(rows, table, ["key"])) < 0.3
 
 
+def test_only_keys_that_are_confirmed_by_count_are_salted(cluster_like):
+    assert sorted(HotKeys(skewed_rows(cluster_like), ["key"]).salts.values()) == [4, 17]
+    assert HotKeys(cluster_like.range(3000), ["id"]).salts == {}
+
+
+def test_salted_lookup_computes_its_rows_once_and_parts_exact_copies(cluster_like):
+    computed = cluster_like.sparkContext.accumulator(0)
+    counting_zero = F.udf(lambda _: computed.add(1) or 0, "bigint")
+    joined = lookup_join(cluster_like.range(3000).select(counting_zero("id").alias("id")), cluster_like.range(9), ["id"])
+    assert largest_share(joined) < 0.3
+    assert computed.value == 3000
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert not fits_broadcast(materialize(session.range(10**6).selectExpr("id % 2 AS key"), "repetitive"))
+
+
 def test_lookup_broadcasts_only_what_passes_the_size_check(spark):
     rows = skewed_rows(spark)
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, spark.range(10).toDF("key"), ["key"]))
