@@ -84,12 +84,35 @@ def test_search_is_exact_on_degenerate_catalogues(spark, listings):
     assert_exact_neighbours(spark, listings, 3, (0.2, 0.25, 0.1, 0.35, 0.1))
 
 
+def ranked_candidates(spark, monkeypatch, listings, k):
+    ranked, top_k = [], neighbours.top_k
+    with monkeypatch.context() as patch:
+        patch.setattr(neighbours, "top_k", lambda rows, *rest: ranked.append(rows) or top_k(rows, *rest))
+        most_similar(small_table(spark, listings, LISTINGS.schema), k)
+    return ranked[-1].count()
+
+
 def test_search_ranks_only_a_few_candidates_per_listing(spark, monkeypatch):
     listings = scattered_listings(4000, 3) + [(-number, 1, "0", 2, 80.0, 4.5) for number in range(1, 2000)]
-    ranked, top_k = [], neighbours.top_k
-    monkeypatch.setattr(neighbours, "top_k", lambda rows, *rest: ranked.append(rows) or top_k(rows, *rest))
-    most_similar(small_table(spark, listings, LISTINGS.schema), 10)
-    assert ranked[-1].count() < 4 * 10 * len(listings)
+    assert ranked_candidates(spark, monkeypatch, listings, 10) < 4 * 10 * len(listings)
+
+
+def squeezed_listings(count, extreme_price):
+    """Listings whose prices all differ, but by next to nothing on the scale that one extreme price sets."""
+    rng = random.Random(count)
+    prices = [extreme_price, *(rng.uniform(50, 500) for _ in range(count - 1))]
+    ids = rng.sample(range(10**6), count)
+    return [(one, rng.choice([1, 1, None]), "Hill", 2, price, rng.choice([4.0, 4.5])) for one, price in zip(ids, prices)]
+
+
+@pytest.mark.parametrize(("extreme_price", "weights"), [(1e12, (0.2, 0.25, 0.1, 0.35, 0.1)), (1e11, (3, 1, 1, 1, 1))])
+def test_search_is_exact_when_scores_tie(spark, deep_tree, extreme_price, weights):
+    assert_exact_neighbours(spark, squeezed_listings(500, extreme_price), 5, weights)
+
+
+def test_ties_keep_the_candidates_linear(spark, monkeypatch):
+    few, many = (ranked_candidates(spark, monkeypatch, squeezed_listings(count, 1e12), 10) for count in (2000, 4000))
+    assert many < min(2.3 * few, 4 * 10 * 4000)
 
 
 def test_pairs_above_a_low_threshold_cross_labels(spark, deep_tree):
