@@ -61,9 +61,11 @@ def recommendations_upsert(
     """
     schema = f"{LIST_SCHEMA}, run_no int, previous_rank int"
     stored = Workspace(spark, output_dir).upsert_table("current_recommendations", schema, ["user_id"])
-    lists = materialize(top_recommendations(spark, data_dir, k=k), "lists")
-    for (run_no,) in sorted(lists.select(*_RUN).distinct().collect()):
-        stored.write(recommendations.replacing_lists(lists.where(F.col("run_no") == run_no), stored.read()))
+    lists = top_recommendations(spark, data_dir, k=k).hint("rebalance", *_RUN)
+    lists = materialize(lists, "lists", folders_by="run_no")
+    for (run_no,) in lists.select(*_RUN).distinct().orderBy(*_RUN).toLocalIterator():
+        own = lists.where(F.col("run_no") == run_no)
+        stored.write(recommendations.replacing_lists(own, stored.read_matching(own)))
     return stored.read()
 
 

@@ -31,15 +31,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{application}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str, read_as: StructType | None = None) -> DataFrame:
-    """Write ``rows`` to a scratch table and return its scan.
+def materialize(
+    rows: DataFrame, name: str, read_as: StructType | None = None, *, folders_by: str | None = None
+) -> DataFrame:
+    """Write ``rows`` to a scratch table, with a folder per value of ``folders_by``, and return its scan.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives later joins
     the table's real size to plan with.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders_by)
     _tables_in_scope.get([]).append(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 

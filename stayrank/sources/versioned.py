@@ -6,13 +6,14 @@ replaces that folder and nothing else, so a job that is restarted neither loses
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayrank.sources.filesystem import child_names, exists
 
 _PREFIX = "batch="
+_BUCKET_PREFIX = "bucket="
 
 
 class AppendTable:
@@ -25,9 +26,7 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """List the numbers of the complete batches in rising order."""
-        names = child_names(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        numbers = [number for number in numbers if before is None or number < before]
+        numbers = [number for number in self._numbered(self.path, _PREFIX) if before is None or number < before]
         # Batches are written one after the other, so only the last can be unfinished.
         if numbers and not exists(self.spark, f"{self._folder(numbers[-1])}/_SUCCESS"):
             numbers.pop()
@@ -35,13 +34,13 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was ahead of batch ``before``."""
-        return self._scan(self.batches(before)).drop("batch")
+        return self._scan([self._folder(batch) for batch in self.batches(before)]).drop("batch")
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store ``rows`` as the given batch, by default the next one."""
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
-        self._content(rows.to(self.schema), batch).write.mode("overwrite").parquet(self._folder(batch))
+        self._store(rows.to(self.schema), batch)
 
     def start_from(self, rows: DataFrame) -> None:
         """Store ``rows`` as batch 0, unless the table has been started already."""
@@ -52,50 +51,90 @@ class AppendTable:
         batches = self.batches()
         if not batches:
             raise ValueError(f"There is no complete batch in {self.path}.")
-        return self.spark.read.parquet(self._folder(batches[-1])).schema
+        return self.spark.read.parquet(self._schema_folder(batches[-1])).schema
 
-    def _content(self, rows: DataFrame, batch: int) -> DataFrame:
-        return rows
+    def _schema_folder(self, batch: int) -> str:
+        return self._folder(batch)
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(batch))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
+    def _numbered(self, folder: str, prefix: str) -> list[int]:
+        names = child_names(self.spark, folder)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        if batches:
+        if folders:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*folders)
 
 
 class UpsertTable(AppendTable):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
-    A batch normally stores only those rows. Every ``snapshot_every``-th batch stores the whole
-    table, which limits how many folders a reader has to merge.
+    A batch normally stores only those rows, in a folder per *bucket* of keys, so that looking up a few keys reads
+    only their buckets. Every ``snapshot_every``-th batch stores in full the buckets that have changed since the last
+    such batch, which limits how many folders a reader has to merge.
     """
 
     snapshot_every = 16
+    buckets = 32
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
     def read(self, before: int | None = None) -> DataFrame:
-        batches = self.batches(before)
-        snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
-        needed = [batch for batch in batches if batch >= snapshot]
-        rows = self._scan(needed)
-        return self._newest(rows) if len(needed) > 1 else rows.drop("batch")
+        return self._read_buckets(set(range(self.buckets)), before)
 
     def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """Read only the keys that occur in ``rows``; the others are dropped ahead of the merge."""
-        return self.read(before).join(rows.select(*self.key).distinct(), self.key, "left_semi")
-
-    def _content(self, rows: DataFrame, batch: int) -> DataFrame:
-        if batch == 0 or batch % self.snapshot_every:
-            return rows
-        earlier = self.read(before=batch).withColumn("batch", F.lit(batch - 1))
-        return self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch))))
+        """Read only the keys that occur in ``rows``, from the buckets that can hold them."""
+        keys = rows.select(*self.key).distinct()
+        buckets = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+        return self._read_buckets(buckets, before).join(keys, self.key, "left_semi")
+
+    def _read_buckets(self, buckets: set[int], before: int | None) -> DataFrame:
+        """Merge the recent batches with each bucket's newest snapshot."""
+        snapshots, recent = self._snapshots_and_recent(before)
+        changes = [(batch, bucket) for batch in recent for bucket in self._buckets_in(batch) & buckets]
+        newest = {}
+        for batch in reversed(snapshots):
+            if newest.keys() < buckets:
+                newest = dict.fromkeys(self._buckets_in(batch) & buckets, batch) | newest
+        parts = [*changes, *((batch, bucket) for bucket, batch in newest.items())]
+        rows = self._scan([f"{self._folder(batch)}/{_BUCKET_PREFIX}{bucket}" for batch, bucket in parts]).drop("bucket")
+        return self._newest(rows) if len(parts) > len({bucket for _, bucket in parts}) else rows.drop("batch")
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        if not self.batches(batch):
+            rows.limit(0).write.mode("overwrite").parquet(self._schema_folder(batch))
+        elif batch % self.snapshot_every == 0:
+            changed = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+            changed.update(*map(self._buckets_in, self._snapshots_and_recent(batch)[1]))
+            earlier = self._read_buckets(changed, batch).withColumn("batch", F.lit(batch - 1))
+            rows = self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch))))
+        writer = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch), partitionBy="bucket")
+
+    def _schema_folder(self, batch: int) -> str:
+        """A batch without rows has no file, so an empty table beside the batches keeps the columns."""
+        return f"{self.path}/columns"
+
+    def _snapshots_and_recent(self, before: int | None) -> tuple[list[int], list[int]]:
+        batches = self.batches(before)
+        snapshots = [batch for batch in batches if batch % self.snapshot_every == 0]
+        return snapshots, [batch for batch in batches if not snapshots or batch > snapshots[-1]]
+
+    def _buckets_in(self, batch: int) -> set[int]:
+        return set(self._numbered(self._folder(batch), _BUCKET_PREFIX))
+
+    def _bucket(self) -> Column:
+        key = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
+        return F.pmod(F.xxhash64(*key), F.lit(self.buckets))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))

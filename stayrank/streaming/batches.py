@@ -8,6 +8,10 @@ from stayrank.sources.workspace import Workspace
 
 FILES_PER_BATCH = 1000
 
+# The booking streams remember every event id, which outgrows Spark's default state store on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_batches(
     stream: DataFrame, workspace: Workspace, name: str, store: Callable[[DataFrame, int], None], follow: bool
@@ -16,7 +20,7 @@ def run_batches(
 
     Batches are numbered from 1, which leaves 0 for a table's initial content. After a stop Spark
     repeats the unfinished batch under the same number, and ``store`` must then write the same
-    batch again, from the tables as they were before it.
+    batch again, from the tables as they were before it. State is kept in RocksDB, unless the session names a store.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -27,4 +31,12 @@ def run_batches(
             rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", workspace.path(f"{name}/checkpoint"))
-    (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()
+    settings = workspace.spark.conf
+    chosen_store = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen_store or _ROCKS_DB)
+    try:
+        query = (writer if follow else writer.trigger(availableNow=True)).start()
+    finally:
+        if not chosen_store:
+            settings.unset(_STATE_STORE)
+    query.awaitTermination()

@@ -55,3 +55,9 @@ def test_many_batches_with_a_crash_and_late_files(spark, odd_dir, tmp_path, monk
 def test_broken_lines_are_quarantined(spark, odd_dir, tmp_path, job, quarantine, count):
     job(spark, odd_dir, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / quarantine / "quarantine")).count() == count
+
+
+def test_event_ids_are_kept_in_rocksdb_in_any_session(spark, odd_dir, tmp_path):
+    bookings.stream_booking_ingest(spark, odd_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "booking_ingest/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
