@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +39,38 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    default = parameter.default
+def _keyword_defaults(job: Job) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+
+
+def _option_defaults(job: Job) -> dict[str, object]:
+    """One option per keyword-only argument. A settings object gives one per field that the job doesn't name itself."""
+    options = {}
+    for name, default in _keyword_defaults(job).items():
+        options = asdict(default) | options if is_dataclass(default) else options | {name: default}
+    return options
+
+
+def _keyword_arguments(job: Job, options: Mapping[str, object]) -> dict[str, object]:
+    arguments = _keyword_defaults(job)
+    for name, default in arguments.items():
+        if is_dataclass(default):
+            fields = asdict(default).keys() - arguments.keys()
+            arguments[name] = replace(default, **{field: options[field] for field in fields})
+        else:
+            arguments[name] = options[name]
+    return arguments
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     if isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
         kind = {"type": type(default[0]), "nargs": "+"}
     else:
         kind = {"type": str if default is None else type(default)}
-    parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=f"default: {default}", **kind)
+    parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **kind)
 
 
 def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
@@ -61,13 +85,13 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument(
             "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+        for option, default in _option_defaults(function).items():
+            _add_option(command, option, default)
     return parser
 
 
 def _run_job(spark: SparkSession, job: Job, data: str, output: str | None, **options) -> DataFrame:
+    options = _keyword_arguments(job, options)
     if "output_dir" not in inspect.signature(job).parameters:
         report = job(spark, data, **options)
         return Workspace(spark, output).write(report, f"reports/{job.__name__}") if output else report

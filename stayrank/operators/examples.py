@@ -98,6 +98,30 @@ def scoring_candidates(
     return draws.selectExpr("user_id", "draw_no AS candidate_no", "listing_id", "0 AS label", *MEASURES, "pool_size")
 
 
+def hidden_bookings(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The last bookings that can test a recommender: at a known listing, by a user who returned even without it."""
+    last = summarise(
+        bookings.where("booking_num > 1"),
+        ["user_id"],
+        listing_id="max_by(listing_id, booking_num)",
+        returned_before="min(booking_num) < max(booking_num)",
+        booking_num="max(booking_num)",
+    )
+    known = lookup_join(last.where("returned_before"), catalog.select("listing_id"), ["listing_id"], "left_semi")
+    return known.selectExpr("user_id", "booking_num", "listing_id AS target_listing_id")
+
+
+def backtest_candidates(
+    bookings: DataFrame, catalog: DataFrame, hidden: DataFrame, *, per_user: int = CANDIDATES_PER_USER, seed: int = SEED
+) -> DataFrame:
+    """Scoring candidates in which a user's ``hidden`` listing is number 0, and isn't among those drawn."""
+    contexts = rfm_snapshot(bookings).select("user_id", *MEASURES)
+    targets = hidden.selectExpr("user_id", "target_listing_id AS listing_id", "0 AS draw_no")
+    draws = draw_listings(contexts.withColumn("wanted", F.lit(per_user)), catalog, "candidates", targets, seed)
+    candidates = union_all([contexts.join(targets, "user_id"), draws])
+    return candidates.selectExpr("user_id", "draw_no AS candidate_no", "listing_id", "0 AS label", *MEASURES)
+
+
 def negative_pools(
     bookings: DataFrame, guests: DataFrame, catalog: DataFrame, ratio: int = NEGATIVES_PER_POSITIVE
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Features in long form, one row per example and feature, and the dictionary that numbers them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from stayrank.operators.skew import lookup_join
 
 FEATURE_NAME = ["feature_class", "feature_type", "feature_category"]
 FEATURE_NAME_SCHEMA = ", ".join(f"{part} string" for part in FEATURE_NAME)
+AFFINITY_CLASS = "user_affinities"
 
 
-def _as_features(rows: DataFrame, feature_class: str, value: str) -> DataFrame:
+def _as_features(rows: DataFrame, feature_class: str, value: str, key: Sequence[str] = EXAMPLE_KEY) -> DataFrame:
     return rows.selectExpr(
-        *EXAMPLE_KEY,
+        *key,
         f"'{feature_class}' AS feature_class",
         "metadata_type AS feature_type",
         "metadata_value AS feature_category",
@@ -38,7 +41,18 @@ def rfm_features(examples: DataFrame) -> DataFrame:
 
 def affinity_features(affinities: DataFrame) -> DataFrame:
     """One feature per facet in an example's history, valued at the affinity for it."""
-    return _as_features(affinities, "user_affinities", "affinity")
+    return _as_features(affinities, AFFINITY_CLASS, "affinity")
+
+
+def logged_affinities(features: DataFrame) -> DataFrame:
+    """The affinities among long features, in the form in which the affinity job stores them."""
+    names = {"feature_type": "metadata_type", "feature_category": "metadata_value", "feature_value": "affinity"}
+    return features.where(F.col("feature_class") == AFFINITY_CLASS).drop("feature_class").withColumnsRenamed(names)
+
+
+def facet_features(facets: DataFrame) -> DataFrame:
+    """Five one-hot features per ``listing_id``: its facets."""
+    return _as_features(facets, "listing", "1D", ["listing_id"])
 
 
 def listing_features(examples: DataFrame, facets: DataFrame) -> DataFrame:
@@ -47,8 +61,20 @@ def listing_features(examples: DataFrame, facets: DataFrame) -> DataFrame:
 
 
 def stitch_features(examples: DataFrame, affinities: DataFrame, facets: DataFrame) -> DataFrame:
-    """All three families of features for one data set."""
-    return union_all([rfm_features(examples), affinity_features(affinities), listing_features(examples, facets)])
+    """All three families of features for one data set. Affinities of other examples than these are left out."""
+    own = lookup_join(affinities, examples.select(*EXAMPLE_KEY), EXAMPLE_KEY, "left_semi", even_keys=True)
+    return union_all([rfm_features(examples), affinity_features(own), listing_features(examples, facets)])
+
+
+def affinity_coverage(examples: DataFrame, affinities: DataFrame) -> DataFrame:
+    """Count, in one row, the affinities that belong to none of the examples and the examples that have none."""
+    found = summarise(affinities, EXAMPLE_KEY, affinities="count(*)")
+    return summarise(
+        examples.selectExpr(*EXAMPLE_KEY, "true AS is_current").join(found, EXAMPLE_KEY, "full"),
+        [],
+        affinities_left_out="coalesce(sum(IF(is_current, 0, affinities)), 0)",
+        examples_without_affinities="count_if(affinities IS NULL)",
+    )
 
 
 def build_dictionary(features: DataFrame) -> DataFrame:

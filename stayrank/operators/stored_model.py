@@ -20,7 +20,7 @@ from stayrank.sources.scratch import materialize
 
 TERMS_SCHEMA = "feature_index bigint, weight double, factors array<double>"
 
-# Training sends the whole model to every executor: 8 bytes per parameter, so 128 MiB at most.
+# Training sends the whole model to every executor: 8 bytes per parameter, so by default 128 MiB at most.
 MAX_PARAMETERS = 2**24
 
 
@@ -29,19 +29,53 @@ def feature_terms(terms: DataFrame) -> DataFrame:
     return terms.where("feature_index > 0")
 
 
+def _intercept_and_loads(terms: DataFrame) -> tuple[float, list[str]]:
+    """The intercept, and for each factor the SQL of a feature's load on it."""
+    intercept, factor_count = terms.where("feature_index = 0").selectExpr("weight", "size(factors)").first()
+    return intercept, [f"feature_value * factors[{factor}]" for factor in range(factor_count)]
+
+
+def _margin(loads: Sequence[str]) -> str:
+    squares = " + ".join(f"pow({load}, 2)" for load in loads)
+    squared_sums = " + ".join(f"pow(sum({load}), 2)" for load in loads)
+    return f"coalesce(sum(feature_value * weight - ({squares}) / 2) + ({squared_sums}) / 2, 0)"
+
+
+def _with_terms(features: DataFrame, terms: DataFrame) -> DataFrame:
+    weights = feature_terms(terms).select("feature_index", "weight", "factors")
+    return lookup_join(features, weights, ["feature_index"], "left")
+
+
 def score_features(features: DataFrame, terms: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give each example, named by ``key``, its ``y_prob`` from long features; unknown indexes are ignored.
 
     The terms are joined to the features, so scoring works with a model of any size.
     """
-    intercept, factor_count = terms.where("feature_index = 0").selectExpr("weight", "size(factors)").first()
-    weights = feature_terms(terms).select("feature_index", "weight", "factors")
-    loads = [f"feature_value * factors[{factor}]" for factor in range(factor_count)]
-    squares = " + ".join(f"pow({load}, 2)" for load in loads)
-    squared_sums = " + ".join(f"pow(sum({load}), 2)" for load in loads)
-    margin = f"{intercept}D + coalesce(sum(feature_value * weight - ({squares}) / 2) + ({squared_sums}) / 2, 0)"
-    weighted = lookup_join(features, weights, ["feature_index"], "left")
-    return summarise(weighted, key, y_prob=f"1 / (1 + exp(-({margin})))")
+    intercept, loads = _intercept_and_loads(terms)
+    return summarise(_with_terms(features, terms), key, y_prob=f"1 / (1 + exp(-({intercept}D + {_margin(loads)})))")
+
+
+def half_scores(features: DataFrame, terms: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Condense the features of one half of an example, such as its user, to a ``margin`` and summed ``loads``.
+
+    The margin of a whole example is those of its two halves plus the dot product of their loads.
+    """
+    intercept, loads = _intercept_and_loads(terms)
+    sums = ", ".join(f"coalesce(sum({load}), 0)" for load in loads)
+    weighted = _with_terms(features, terms)
+    return summarise(weighted, key, margin=f"{intercept / 2}D + {_margin(loads)}", loads=f"array({sums})")
+
+
+def with_contributions(features: DataFrame, terms: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Name each known feature that isn't zero, and give its ``contribution`` to its example's margin.
+
+    That is its own term and half of each pair that it is in. An example has no more rows than the model has terms.
+    """
+    _, loads = _intercept_and_loads(terms)
+    example = f"PARTITION BY {', '.join(key)}"
+    pairs = " + ".join(f"{load} * (sum({load}) OVER ({example}) - {load})" for load in loads)
+    known = lookup_join(features.where("feature_value <> 0"), feature_terms(terms), ["feature_index"])
+    return known.withColumn("contribution", F.expr(f"feature_value * weight + ({pairs}) / 2")).drop("weight", "factors")
 
 
 def interactions(rows: DataFrame, terms: DataFrame) -> DataFrame:
@@ -71,13 +105,18 @@ def interactions(rows: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def continue_training(
-    rows: DataFrame, terms: DataFrame, iterations: int, step_size: float, reg_param: float
+    rows: DataFrame,
+    terms: DataFrame,
+    iterations: int,
+    step_size: float,
+    reg_param: float,
+    max_parameters: int = MAX_PARAMETERS,
 ) -> DataFrame:
     """Take full-batch gradient steps on the mean log loss of labelled sparse rows, starting from ``terms``.
 
     Spark ML can't start from given parameters. The L2 penalty leaves out the intercept.
     """
-    parameters = _parameter_matrix(terms)
+    parameters = _parameter_matrix(terms, max_parameters)
     known = materialize(up_to_index(rows, len(parameters) - 1).select("label", *SPARSE_COLUMNS), "labelled")
     row_count = known.count()
     for _ in range(iterations if row_count else 0):
@@ -88,11 +127,11 @@ def continue_training(
     return small_table(terms.sparkSession, updated, TERMS_SCHEMA)
 
 
-def _parameter_matrix(terms: DataFrame) -> np.ndarray:
+def _parameter_matrix(terms: DataFrame, max_parameters: int) -> np.ndarray:
     """Row i holds the weight and then the factors of feature i."""
     size = terms.selectExpr("sum(1 + size(factors))").first()[0]
-    if size > MAX_PARAMETERS:
-        raise ValueError(f"The model has {size} parameters; at most {MAX_PARAMETERS} can be trained.")
+    if size > max_parameters:
+        raise ValueError(f"The model has {size} parameters; --max-parameters allows {max_parameters}.")
     ordered = sorted(terms.select("feature_index", "weight", "factors").collect())
     return np.array([[term.weight, *term.factors] for term in ordered])
 

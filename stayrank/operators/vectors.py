@@ -5,7 +5,6 @@ A sparse row has ``feature_indexes``, rising and counted from 1, and as many ``f
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,20 +61,42 @@ def with_ml_vector(rows: DataFrame, size: int) -> DataFrame:
     return materialize(structs, "vectors", StructType([*others, StructField("features", VectorUDT())]))
 
 
-def compare_with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Tie sparse rows to ML vectors by ``row_id``, and count in one row those missing or different."""
-    dense = vectors.select("row_id", vector_to_array("features").alias("dense"))
-    agree = (
-        "transform(feature_indexes, index -> try_element_at(dense, index)) = feature_values "
-        "AND array_remove(dense, 0D) = array_remove(feature_values, 0D)"
+def lines_by_row_id(lines: DataFrame) -> DataFrame:
+    """Per ``row_id`` that starts a ``line_text``: its ``line_count`` and, if that is 1, its ``libsvm_features``.
+
+    Blank lines and comments don't count. An id may end in ".0", as LIBSVM writers spell numbers. Lines that start
+    with anything else are counted under a null id.
+    """
+    written = lines.selectExpr("trim(line_text) AS text").where("text <> '' AND NOT startswith(text, '#')")
+    numbered = written.withColumn("head", F.substring_index("text", " ", 1)).select(
+        F.regexp_extract("head", r"\A(-?[0-9]++)(?:\.0++)?\z", 1).try_cast("bigint").alias("row_id"),
+        F.expr("substring(text, length(head) + 1) AS tokens"),
+    )
+    return summarise(numbered, ["row_id"], line_count="count(*)", libsvm_features="IF(count(*) = 1, min(tokens), NULL)")
+
+
+def with_line_vectors(examples: DataFrame, lines: DataFrame) -> DataFrame:
+    """The examples that have exactly one line, if it can be read, as sparse rows with that line's vector."""
+    own_lines = lines_by_row_id(lines).where("line_count = 1").drop("line_count")
+    return parse_libsvm(examples.join(own_lines, "row_id")).where("is_valid").select(*examples.columns, *SPARSE_COLUMNS)
+
+
+def compare_with_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give every ``row_id`` of the sparse rows or of the lines a ``status``. Spelling and zeros don't matter."""
+    expected = rows.selectExpr(
+        "row_id",
+        "true AS is_example",
+        "filter(feature_indexes, (index, i) -> feature_values[i] <> 0) AS expected_indexes",
+        "array_remove(feature_values, 0D) AS expected_values",
     )
-    return summarise(
-        rows.join(dense, "row_id", "full"),
-        [],
-        examples="count(feature_indexes)",
-        lines="count(dense)",
-        vector_size="max(array_size(dense))",
-        mismatches=f"count_if(({agree}) IS NOT TRUE)",
+    return parse_libsvm(expected.join(lines_by_row_id(lines), "row_id", "full")).selectExpr(
+        "row_id",
+        "coalesce(line_count, 0) AS line_count",
+        "IF(is_example, last_index, NULL) AS last_index",
+        """CASE WHEN is_example IS NULL THEN 'stray' WHEN line_count IS NULL THEN 'missing'
+                WHEN line_count > 1 THEN 'repeated' WHEN NOT is_valid THEN 'unreadable'
+                WHEN feature_indexes = expected_indexes AND feature_values = expected_values THEN 'ok'
+                ELSE 'different' END AS status""",
     )
 
 

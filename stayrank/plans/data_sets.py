@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayrank.operators.frames import union_all
 from stayrank.session import side_by_side
+from stayrank.sources.workspace import Workspace
 
 TRAINING = "training"
 SCORING = "scoring"
@@ -25,6 +26,11 @@ def combine(data_sets: DataSets) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("data_set"), "*") for name, rows in data_sets.items())
 
 
+def read_both(workspace: Workspace, table: str) -> DataSets:
+    """Read a table that is stored once for each data set."""
+    return {name: workspace.read(f"{name}/{table}") for name in DATA_SETS}
+
+
 def for_both(spark: SparkSession, work: Callable[[str], DataFrame]) -> DataSets:
     """Do ``work`` for each data set's name, both at the same time."""
     return dict(zip(DATA_SETS, side_by_side(spark, work, DATA_SETS)))

@@ -29,6 +29,12 @@ UNION ALL {_binned("frequency", "low", 0.20, "high", 0.80)}
 UNION ALL {_binned("monetary", "low", 0.15, "high", 0.50)}
 """
 
+RESTITCHED_FEATURES = f"""
+FROM ({STITCHED_FEATURES}) WHERE feature_class <> 'user_affinities'
+UNION ALL SELECT DISTINCT {EXAMPLE}, {NAME}, feature_value
+FROM feature_log SEMI JOIN offers USING ({EXAMPLE}) WHERE feature_class = 'user_affinities'
+"""
+
 RFM_BINS = f"""
 PIVOT (FROM ({STITCHED_FEATURES}) WHERE feature_class = 'user_rfm')
 ON feature_type IN ('recency', 'frequency', 'monetary')

@@ -1,20 +1,42 @@
 """Jobs and reports that use the factorization machine stored as a table of terms."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from stayrank.functions.similarity import comparable
 from stayrank.operators import stored_model
+from stayrank.operators.affinity import affinities
+from stayrank.operators.catalog_search import best_in_catalog
 from stayrank.operators.examples import EXAMPLE_KEY
-from stayrank.operators.features import with_feature_index
-from stayrank.operators.frames import summarise
+from stayrank.operators.features import (
+    FEATURE_NAME,
+    affinity_features,
+    facet_features,
+    rfm_features,
+    with_feature_index,
+)
+from stayrank.operators.frames import summarise, union_all
+from stayrank.operators.ordering import top_k
 from stayrank.operators.recommendations import LIST_COLUMNS, LIST_LENGTH, top_listings
 from stayrank.operators.vectors import long_features
+from stayrank.plans.catalog import read_facets
 from stayrank.plans.data_sets import SCORING, TRAINING, split
 from stayrank.plans.vectors import read_valid_rows
 from stayrank.registry import job
-from stayrank.sources.tables import FEATURE_LOG, MODEL_TERMS
+from stayrank.sources.scratch import materialize
+from stayrank.sources.tables import BOOKINGS, FEATURE_LOG, MODEL_TERMS, OFFERS
 from stayrank.sources.workspace import Workspace
 
 
+def _logged_scoring_features(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame:
+    return with_feature_index(split(FEATURE_LOG.read(spark, data_dir))[SCORING], stored_model.feature_terms(terms))
+
+
+def _lists_of(example_scores: DataFrame, k: int) -> DataFrame:
+    per_listing = summarise(example_scores, ["user_id", "listing_id"], y_prob="max(y_prob)")
+    return top_listings(per_listing, k=k, ignore_noise=True).select(*LIST_COLUMNS)
+
+
 @job
 def fm_score_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every valid LIBSVM row the stored model's probability of a booking."""
@@ -29,12 +51,37 @@ def fm_recommend_stored(
 ) -> DataFrame:
     """Go from logged scoring features to stored recommendations with the stored model, without training."""
     terms = MODEL_TERMS.read(spark, data_dir)
-    logged = split(FEATURE_LOG.read(spark, data_dir))[SCORING]
-    features = with_feature_index(logged, stored_model.feature_terms(terms))
-    scores = stored_model.score_features(features, terms, EXAMPLE_KEY)
-    per_listing = summarise(scores, ["user_id", "listing_id"], y_prob="max(y_prob)")
-    lists = top_listings(per_listing, k=k, ignore_noise=True).select(*LIST_COLUMNS)
-    return Workspace(spark, output_dir).write(lists, "stored_model_recommendations")
+    scores = stored_model.score_features(_logged_scoring_features(spark, data_dir, terms), terms, EXAMPLE_KEY)
+    return Workspace(spark, output_dir).write(_lists_of(scores, k), "stored_model_recommendations")
+
+
+@job
+def recommendation_reasons(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+    """Explain each of the stored model's recommendations by splitting its margin among the example's features."""
+    terms = MODEL_TERMS.read(spark, data_dir)
+    features = materialize(_logged_scoring_features(spark, data_dir, terms), "scoring-features")
+    scores = materialize(stored_model.score_features(features, terms, EXAMPLE_KEY), "example-scores")
+    pair = ["user_id", "listing_id"]
+    deciding = top_k(scores, pair, [comparable(F.col("y_prob")).desc(), "frequency", "label"], 1)
+    recommended = _lists_of(scores, k).join(deciding, pair).select(*EXAMPLE_KEY, "rec_rank")
+    reasons = stored_model.with_contributions(features.join(recommended, EXAMPLE_KEY), terms, pair)
+    by_weight = Window.partitionBy(*pair).orderBy(comparable(F.col("contribution")).desc(), "feature_index")
+    return reasons.withColumn("reason_rank", F.row_number().over(by_weight)).select(
+        "user_id", "rec_rank", "listing_id", "feature_index", *FEATURE_NAME, "contribution", "reason_rank"
+    )
+
+
+@job
+def recommend_whole_catalog_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Store each scoring user's best k listings of the entire catalogue, by the stored model and their latest offer."""
+    offers, facets = split(OFFERS.read_staged(spark, data_dir))[SCORING], read_facets(spark, data_dir)
+    favoured = affinities(offers, BOOKINGS.read_staged(spark, data_dir), facets, "segment")
+    latest = top_k(offers.select(*EXAMPLE_KEY), ["user_id"], [F.desc("frequency"), "listing_id", "label"], 1)
+    users = union_all([rfm_features(offers), affinity_features(favoured)]).join(latest, EXAMPLE_KEY, "left_semi")
+    lists = best_in_catalog(users, facet_features(facets), MODEL_TERMS.read(spark, data_dir), k)
+    return Workspace(spark, output_dir).write(lists, "whole_catalog_recommendations")
 
 
 @job
@@ -46,11 +93,12 @@ def fm_warm_start(
     iterations: int = 10,
     step_size: float = 0.2,
     reg_param: float = 0.05,
+    max_parameters: int = stored_model.MAX_PARAMETERS,
 ) -> DataFrame:
     """Train the stored model further on the LIBSVM training rows, and store the result as a new model."""
     terms = MODEL_TERMS.read(spark, data_dir)
     training = split(read_valid_rows(spark, data_dir))[TRAINING]
-    updated = stored_model.continue_training(training, terms, iterations, step_size, reg_param)
+    updated = stored_model.continue_training(training, terms, iterations, step_size, reg_param, max_parameters)
     named = terms.drop("weight", "factors").join(updated, "feature_index")
     stored = Workspace(spark, output_dir).write(named, f"models/warm_start/{MODEL_TERMS.name}.parquet")
     return stored.select(*updated.columns)

@@ -1,6 +1,7 @@
 """What the stored model's jobs return, stated in DuckDB SQL pair by pair. The tests compare the two."""
 
-from stayrank.plans.features_sql import ENCODED_FEATURES, EXAMPLE
+from stayrank.plans.catalog_sql import LISTING_FACETS
+from stayrank.plans.features_sql import ENCODED_FEATURES, EXAMPLE, NAME, STITCHED_FEATURES
 from stayrank.plans.vectors_sql import PARSED_LIBSVM
 
 _VALID_ROWS = f"FROM ({PARSED_LIBSVM}) WHERE is_valid"
@@ -39,6 +40,48 @@ FROM ({_probabilities(f"SELECT DISTINCT {EXAMPLE} FROM feature_log", ENCODED_FEA
 WHERE data_set = 'scoring' GROUP BY user_id, listing_id QUALIFY rec_rank <= 10
 """
 
+RECOMMENDATION_REASONS = f"""
+WITH deciding AS (
+    FROM ({_probabilities(f"SELECT DISTINCT {EXAMPLE} FROM feature_log", ENCODED_FEATURES, EXAMPLE)})
+    WHERE data_set = 'scoring'
+    QUALIFY row_number() OVER (PARTITION BY user_id, listing_id ORDER BY round(y_prob, 9) DESC, frequency, label) = 1
+), present AS (
+    SELECT user_id, rec_rank, listing_id, feature_index, {NAME}, feature_value AS x, weight, factors
+    FROM ({STORED_MODEL_LISTS}) JOIN deciding USING (user_id, listing_id)
+    JOIN ({ENCODED_FEATURES}) USING ({EXAMPLE}) JOIN model_terms USING (feature_index) WHERE x <> 0
+), shares AS (
+    SELECT a.* EXCLUDE (x, weight, factors), sum(IF(a.feature_index = b.feature_index, a.weight * a.x,
+        list_dot_product(a.factors, b.factors) * a.x * b.x / 2)) AS contribution
+    FROM present a JOIN present b ON a.user_id = b.user_id AND a.rec_rank = b.rec_rank GROUP BY ALL
+)
+SELECT *, row_number() OVER (
+    PARTITION BY user_id, rec_rank ORDER BY round(contribution, 9) DESC, feature_index)::INT AS reason_rank
+FROM shares
+"""
+
+_LATEST_OFFERS = f"""
+SELECT {EXAMPLE} FROM offers WHERE data_set = 'scoring'
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY frequency DESC, listing_id, label) = 1
+"""
+
+_ALL_PAIRS = f"SELECT user_id, listings.listing_id FROM ({_LATEST_OFFERS}), listings"
+
+_FEATURES_OF_ALL_PAIRS = f"""
+SELECT user_id, listing_id, feature_index, feature_value FROM (
+    SELECT user_id, listings.listing_id, {NAME}, feature_value
+    FROM (FROM ({STITCHED_FEATURES}) JOIN ({_LATEST_OFFERS}) USING ({EXAMPLE})), listings
+    WHERE feature_class <> 'listing'
+    UNION ALL SELECT user_id, listing_id, 'listing', metadata_type, metadata_value, 1
+    FROM ({_ALL_PAIRS}) JOIN ({LISTING_FACETS}) USING (listing_id)
+) JOIN model_terms USING ({NAME}) WHERE feature_index > 0 AND feature_value IS NOT NULL
+"""
+
+WHOLE_CATALOG_LISTS = f"""
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(y_prob, 9) DESC, listing_id)::INT AS rec_rank,
+    listing_id, y_prob
+FROM ({_probabilities(_ALL_PAIRS, _FEATURES_OF_ALL_PAIRS, "user_id, listing_id")}) QUALIFY rec_rank <= 10
+"""
+
 FEATURE_INTERACTIONS = f"""
 WITH known AS (
     SELECT row_id, label, t.feature_index, feature_value, factors

@@ -42,3 +42,33 @@ SELECT row_id, data_set, user_id, listing_id, label, vector_size IS NOT NULL AS
     feature_indexes, feature_values
 FROM libsvm_rows LEFT JOIN valid USING (row_id)
 """
+
+_LINES_BY_ROW_ID = r"""
+SELECT data_set, try_cast(regexp_extract(text, '^(-?[0-9]+)(\.0+)?( |$)', 1) AS BIGINT) AS row_id,
+    count(*) AS line_count, any_value(regexp_replace(text, '^[^ ]*', '')) AS tokens
+FROM (SELECT data_set, trim(line_text, ' ') AS text FROM libsvm_lines) WHERE text <> '' AND text NOT LIKE '#%'
+GROUP BY ALL
+"""
+
+PARSED_SINGLE_LINES = f"""
+WITH single_lines AS (
+    SELECT examples.* REPLACE (tokens AS libsvm_features)
+    FROM libsvm_rows examples JOIN ({_LINES_BY_ROW_ID}) USING (data_set, row_id) WHERE line_count = 1
+)
+FROM ({PARSED_LIBSVM.replace("libsvm_rows", "single_lines")})
+"""
+
+EXPORT_MISMATCHES = f"""
+WITH lines AS ({_LINES_BY_ROW_ID}), written AS ({PARSED_SINGLE_LINES}), expected AS ({PARSED_LIBSVM})
+SELECT name AS data_set,
+    (SELECT count(*) FROM expected WHERE data_set = name) AS examples,
+    (SELECT coalesce(sum(line_count), 0)::BIGINT FROM lines WHERE data_set = name) AS lines,
+    (SELECT max(list_max(regexp_extract_all(tokens, '([0-9]+):', 1)::INT[]))
+     FROM (SELECT data_set, IF(is_valid, tokens, '') AS tokens FROM written JOIN lines USING (data_set, row_id))
+     WHERE data_set = name) AS vector_size,
+    (SELECT count(*) FROM expected ANTI JOIN written USING (row_id, feature_indexes, feature_values)
+     WHERE data_set = name)
+    + (SELECT coalesce(sum(IF(row_id IS NULL, line_count, 1)), 0)::BIGINT
+       FROM lines ANTI JOIN expected USING (data_set, row_id) WHERE data_set = name) AS mismatches
+FROM unnest(['training', 'scoring']) data_sets(name)
+"""

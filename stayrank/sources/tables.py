@@ -86,6 +86,7 @@ LIBSVM_ROWS = InputTable(
     "row_id bigint, user_id bigint, listing_id bigint, label int, frequency int, data_set string, "
     "libsvm_features string",
 )
+LIBSVM_LINES = InputTable("libsvm_lines", "line_id bigint, data_set string, file_name string, line_text string")
 SCORE_LOG = InputTable(
     "score_log",
     "user_id bigint, listing_id bigint, run_no int, y_prob double, label int",
@@ -106,6 +107,7 @@ ALL_TABLES = (
     OFFERS,
     FEATURE_LOG,
     LIBSVM_ROWS,
+    LIBSVM_LINES,
     SCORE_LOG,
     MODEL_TERMS,
 )

@@ -177,6 +177,14 @@ def _libsvm_rows(rng):
         yield 2**60 + row_id, _some_user(rng), _some_listing(rng), label, 1, data_set, text
 
 
+def _libsvm_lines(rng):
+    texts = [(name, text) for name in ("training", "scoring") for text in (None, " ", "# note", "1 1:1", "9" * 30)]
+    for row_id, *_, data_set, tokens in odd_rows(tables.LIBSVM_ROWS):
+        text = _sometimes(rng, f"{row_id} {tokens}", f"{row_id}.0  {tokens}", f"{row_id} 1:0.25", str(row_id), tokens)
+        texts += [(_sometimes(rng, data_set, "scoring"), text)] * _sometimes(rng, 1, 0, 3)
+    return ((line_id, data_set, "part-0", text) for line_id, (data_set, text) in enumerate(texts))
+
+
 def _score_log(rng):
     keys = {(_some_user(rng), _some_listing(rng), rng.choice([1, 1, 2, 5, 9])) for _ in range(700)}
     for user_id, listing_id, run_no in sorted(keys):
@@ -202,6 +210,7 @@ def odd_rows(table):
         tables.OFFERS: _offers,
         tables.FEATURE_LOG: _feature_log,
         tables.LIBSVM_ROWS: _libsvm_rows,
+        tables.LIBSVM_LINES: _libsvm_lines,
         tables.SCORE_LOG: _score_log,
         tables.MODEL_TERMS: _model_terms,
     }
@@ -222,6 +231,7 @@ def bare_rows(table):
         tables.OFFERS: [*tables.OFFERS.repeats_on, "segment"],
         tables.FEATURE_LOG: [*tables.OFFERS.repeats_on, "feature_class"],
         tables.LIBSVM_ROWS: [*tables.OFFERS.repeats_on, "row_id"],
+        tables.LIBSVM_LINES: ["line_id", "data_set", "file_name"],
         tables.SCORE_LOG: tables.SCORE_LOG.repeats_on,
     }
     if table is tables.MODEL_TERMS:

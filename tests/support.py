@@ -5,6 +5,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -80,3 +81,15 @@ def grouped(rows, *columns):
 def file_states(folder):
     """Every file below a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def dense(rows, indexes):
+    """A matrix of the values at ``indexes``, for rows that hold their own indexes and values in places 4 and 5."""
+    sparse = (dict(zip(row[4], row[5])) for row in rows)
+    return np.array([[values.get(index, 0.0) for index in indexes] for values in sparse])
+
+
+def margins(features, intercept, weights, factors):
+    """A factorization machine's margins, summed pair by pair."""
+    pair_strengths = np.triu(factors @ factors.T, 1)
+    return intercept + features @ weights + ((features @ pair_strengths) * features).sum(axis=1)

@@ -56,6 +56,10 @@ def test_the_audit_notices_altered_missing_and_stray_lines(spark, tmp_path):
     write_lines(small_table(spark, lines, "libsvm_line string"), f"{output}/training/libsvm")
     audit = vectors.libsvm_export_audit(spark, output)
     assert_same_rows(audit.collect(), [("training", 3, 3, 2, 3), ("scoring", 0, 0, None, 0)])
+    # Made up for the test: line 2 can't be read and line 3 is written three times.
+    lines = [("1 1:1.0 2:0.0",), ("2 1:None 2:0.0",), *[("3 1:1.0 2:0.0",)] * 3]
+    write_lines(small_table(spark, lines, "libsvm_line string"), f"{output}/training/libsvm")
+    assert vectors.libsvm_export_audit(spark, output).first() == ("training", 3, 5, 2, 2)
 
 
 @pytest.mark.parametrize("size", [12, None], ids=["size given", "size inferred"])

@@ -6,13 +6,26 @@ import math
 import numpy as np
 import pytest
 
+from stayrank.operators import catalog_search
 from stayrank.operators.evaluation import approximate_precision_recall_area
-from stayrank.operators.training import ModelSettings
-from stayrank.plans import scores, scores_sql, stored_model, training, vectors_sql
-from stayrank.sources.tables import LIBSVM_ROWS, MODEL_TERMS
+from stayrank.operators.frames import small_table
+from stayrank.operators.training import ModelSettings, fit_models
+from stayrank.operators.vectors import with_ml_vector
+from stayrank.plans import scores, scores_sql, stored_model, stored_model_sql, training, vectors, vectors_sql
+from stayrank.sources.libsvm import write_lines
+from stayrank.sources.tables import FEATURE_LOG, LIBSVM_ROWS, MODEL_TERMS
 from stayrank.sources.workspace import Workspace
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, file_states, grouped, sql_rows, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    dense,
+    file_states,
+    grouped,
+    margins,
+    sql_rows,
+    write_table,
+)
 
 
 def valid_rows(data_dir, data_set):
@@ -30,15 +43,6 @@ def area_by_definition(rows):
     return sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in itertools.pairwise(points)) / found
 
 
-def dense(rows, indexes):
-    return np.array([[dict(zip(row[4], row[5])).get(index, 0.0) for index in indexes] for row in rows])
-
-
-def margins(features, intercept, weights, factors):
-    pair_strengths = np.triu(factors @ factors.T, 1)
-    return intercept + features @ weights + ((features @ pair_strengths) * features).sum(axis=1)
-
-
 def test_the_trained_model_beats_chance_on_held_out_rows(spark, large_dir):
     rows = training.fm_train_job(spark, large_dir).collect()
     assert_same_rows([row[:2] for row in rows], [(row[0], row[3]) for row in valid_rows(large_dir, "training")])
@@ -49,6 +53,64 @@ def test_the_trained_model_beats_chance_on_held_out_rows(spark, large_dir):
     assert area > np.mean([row.label for row in held_out]) + 0.15
 
 
+def test_every_iteration_uses_all_rows_at_any_size_unless_asked_otherwise(spark):
+    columns = "id AS row_id", "id % 2 AS label", "array(int(id % 4) + 1) feature_indexes", "array(1D) feature_values"
+    rows = with_ml_vector(spark.range(50_000).selectExpr(*columns), 4)
+    grid = [ModelSettings(max_iterations=2), ModelSettings(max_iterations=3, step_size=1.0, batch_share=0.5)]
+    machines = [model.stages[1] for model in fit_models(rows, grid)]
+    assert [(one.getMiniBatchFraction(), one.getMaxIter()) for one in machines] == [(1.0, 2), (0.5, 3)]
+    assert machines[1].getStepSize() == 1.0
+    with pytest.raises(ValueError, match="max-parameters"):
+        fit_models(rows, [ModelSettings(max_parameters=43)])
+
+
+def test_training_from_exported_lines(spark, sample_dir, tmp_path):
+    rows = training.fm_from_export_job(spark, sample_dir, str(tmp_path)).collect()
+    usable = sql_rows(sample_dir, f"FROM ({vectors_sql.PARSED_SINGLE_LINES}) WHERE is_valid")
+    assert_same_rows([row[:5] for row in rows], [row[:5] for row in usable])
+
+    held_out, scoring = (grouped(rows, "held_out")[flag] for flag in (True, None))
+    assert rows[0].pr_auc == pytest.approx(area_by_definition(held_out))
+    assert rows[0].pr_auc > np.mean([row.label for row in held_out])
+    for row in rows:
+        called = [other.label for other in held_out if other.y_prob >= row.y_prob]
+        rates = (np.mean(called), sum(called) / sum(one.label for one in held_out)) if row.held_out else (None, None)
+        assert (row.precision_rate, row.recall_rate) == pytest.approx(rates)
+        assert (row.rec_rank is None) == (row.data_set == "training")
+    for own in grouped(scoring, "user_id").values():
+        ranked = sorted(own, key=lambda row: (-row.y_prob, row.listing_id, row.row_id))
+        assert [row.rec_rank for row in ranked] == list(range(1, len(own) + 1))
+
+    workspace = Workspace(spark, str(tmp_path))
+    assert workspace.read(training.CURVE_TABLE).count() == len({row.y_prob for row in held_out}) + 1
+    stored = workspace.read(training.RECOMMENDATIONS_TABLE).select("row_id", "rec_rank")
+    assert_same_rows(stored.collect(), [(row.row_id, row.rec_rank) for row in scoring if row.rec_rank <= 10])
+
+
+def test_both_jobs_read_an_export_and_notice_an_edited_line(spark, tmp_path):
+    logged = [(user, 1, user % 2, 1, "training", "listing", "place", "ab"[user % 2], 1.0) for user in range(40)]
+    logged += [(1, listing_id, 0, 1, "scoring", "listing", "place", "a", 1.0) for listing_id in (1, 2)]
+    export, brief = str(tmp_path / "export"), ModelSettings(max_iterations=10)
+    vectors.libsvm_export_job(spark, write_table(tmp_path / "input", FEATURE_LOG, logged), export)
+    assert training.fm_train_job(spark, export, export, model=brief).count() == 40
+
+    def scores_by_row():
+        return {row.row_id: row.y_prob for row in training.fm_recommend_job(spark, export, export, train=False).collect()}
+
+    before = scores_by_row()
+    edited = small_table(spark, [("1 1:1.0 3:0.0",), ("2 2:1.0 3:0.0",)], "libsvm_line string")
+    write_lines(edited, f"{export}/scoring/libsvm")
+    after = scores_by_row()
+    assert before[1] == before[2] == after[1] < after[2]
+
+
+def test_the_whole_catalogue_is_searched_exactly_in_small_blocks(cluster_like, sample_dir, monkeypatch):
+    monkeypatch.setattr(catalog_search, "USERS_PER_BLOCK", 40)
+    monkeypatch.setattr(catalog_search, "KINDS_PER_BLOCK", 12)
+    found = stored_model.recommend_whole_catalog_job(cluster_like, sample_dir)
+    assert_matches_sql(found, sample_dir, stored_model_sql.WHOLE_CATALOG_LISTS)
+
+
 @pytest.fixture(scope="module")
 def trained_on_odd_rows(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("model"))

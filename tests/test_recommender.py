@@ -1,15 +1,18 @@
 """The whole recommender, its recovery from failure, and the command line."""
 
+import shutil
+
 import numpy as np
 import pytest
 
 from stayrank import cli
 from stayrank.operators.cohorts import fit_cohorts
-from stayrank.plans import examples_sql, recommender
+from stayrank.operators.training import ModelSettings
+from stayrank.plans import backtest, examples_sql, features, recommender, training
 from stayrank.plans.steps import Step, StepFailed, completed_by, run_steps
 from stayrank.sources.tables import BOOKINGS
 from stayrank.sources.workspace import Workspace
-from tests.support import assert_same_rows, file_states, grouped, sql_rows
+from tests.support import assert_same_rows, dense, file_states, grouped, margins, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +33,17 @@ def test_every_returning_user_gets_ten_of_their_candidates(full_run, sample_dir)
     assert np.ptp([row.y_prob for row in rows]) > 0
 
 
+def test_the_ten_are_the_best_of_all_stored_candidates(full_run):
+    workspace, rows = full_run
+    slicer, machine = training.load_model(workspace, ModelSettings()).stages
+    candidates = workspace.read("scoring/row_identifiers").collect()
+    values = dense(candidates, [slot + 1 for slot in slicer.getIndices()])
+    margin = margins(values, machine.intercept, machine.linear.toArray(), machine.factors.toArray())
+    scored = [(row.user_id, row.listing_id, chance) for row, chance in zip(candidates, 1 / (1 + np.exp(-margin)))]
+    lists = [sorted(own, key=lambda row: (-round(row[2], 13), row[1]))[:10] for own in grouped(scored, 0).values()]
+    assert_same_rows([(row.user_id, row.listing_id, row.y_prob) for row in rows], [row for own in lists for row in own])
+
+
 def test_the_model_has_learned(full_run):
     workspace, rows = full_run
     held_out = workspace.read("models/evaluation").first()
@@ -56,6 +70,44 @@ def test_a_single_step_leaves_the_other_outputs_alone(full_run, sample_dir, caps
     assert capsys.readouterr().out.count("skipped") == 7
 
 
+def test_new_examples_are_never_mixed_with_old_affinities(spark, full_run, sample_dir, tmp_path):
+    workspace = Workspace(spark, str(shutil.copytree(full_run[0].root, tmp_path / "copy")))
+    recommender.run(spark, sample_dir, workspace.root, only="examples", seed=1)
+    for step in ("stitching", "libsvm"):
+        with pytest.raises(ValueError, match="'cohorts', 'affinities'.* --start cohorts"):
+            recommender.run(spark, sample_dir, workspace.root, only=step)
+
+    stitched = features.feature_restitch_job(
+        spark, sample_dir, examples_from=workspace.root, affinities_from=full_run[0].root
+    ).where("data_set = 'training'")
+    key = ["user_id", "listing_id", "label", "frequency"]
+    assert_same_rows(stitched.select(key).distinct().collect(), workspace.read("training/examples").select(key).collect())
+
+
+def test_the_backtest_ranks_hidden_bookings_above_random_listings(spark, full_run, sample_dir):
+    workspace, _ = full_run
+    before = file_states(workspace.root)
+    rows = backtest.recommender_backtest(spark, sample_dir, workspace.root).collect()
+    assert before.items() <= file_states(workspace.root).items()
+
+    catalog = {row[0] for row in sql_rows(sample_dir, "FROM listings")}
+    histories = grouped(sql_rows(sample_dir, "SELECT DISTINCT * FROM bookings ORDER BY booking_num"), 0).values()
+    tested = {own[0][0]: own for own in histories if len(own) > 1 and own[-2][1] > 1 and own[-1][2] in catalog}
+    lists = grouped(sorted(rows), "user_id")
+    assert lists.keys() == tested.keys()
+    for user, own in lists.items():
+        assert [row.candidate_no for row in own] == list(range(100)) and own[0].listing_id == tested[user][-1][2]
+        assert {(row.target_listing_id, row.frequency) for row in own} == {(own[0].listing_id, tested[user][-2][1])}
+        assert len({row.listing_id for row in own} & catalog) == 100
+        ranked = sorted(own, key=lambda row: (-row.y_prob, row.listing_id))
+        assert [row.rec_rank for row in ranked] == list(range(1, 101))
+    ranks = np.array([own[0].rec_rank for own in lists.values()])
+    assert rows[0].hit_rate == pytest.approx(np.mean(ranks <= 10)) and ranks.mean() < 45
+
+    learned_from = workspace.read("backtest/training/examples").selectExpr("user_id", "frequency + 1").collect()
+    assert not {own[-1][:2] for own in tested.values()} & set(learned_from)
+
+
 def test_a_run_on_odd_tables_resumes_where_it_failed(spark, odd_dir, tmp_path, monkeypatch):
     workspace = Workspace(spark, str(tmp_path))
     write = Workspace.write
@@ -127,5 +179,18 @@ def test_a_report_is_stored_under_its_name(spark, tiny_dir, tmp_path):
 
 def test_options_take_the_type_of_their_default():
     arguments = "listing_similarity_job --data d --k 3 --single-file --weights 1 2 3 4 5".split()
-    options = cli.build_parser().parse_args(arguments)
+    options = cli.build_parser(cli.available_jobs()).parse_args(arguments)
     assert (options.k, options.single_file, options.weights) == (3, True, [1.0, 2.0, 3.0, 4.0, 5.0])
+
+
+def test_the_fields_of_a_settings_object_are_options(spark):
+    given = []
+
+    def fit(spark, data_dir, *, seed=1, model=ModelSettings(step_size=1.0)):
+        """Note the arguments."""
+        given.append((seed, model))
+        return spark.range(0)
+
+    assert cli.main("fit --data d --seed 7 --max-iterations 5 --batch-share 0.5".split(), {"fit": fit}) == 0
+    assert given == [(7, ModelSettings(max_iterations=5, step_size=1.0, batch_share=0.5))]
+    assert cli.build_parser(cli.available_jobs()).parse_args("run --data d --step-size 1".split()).step_size == 1.0
