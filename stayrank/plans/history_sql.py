@@ -39,7 +39,7 @@ SELECT DISTINCT * FROM bookings
 """
 
 BOOKINGS_WITH_LAST_PRICE = """
-SELECT DISTINCT b.*, earlier.price AS last_price
+SELECT DISTINCT b.*, IF(b.booking_num = 1, NULL, earlier.price) AS last_price
 FROM bookings b
 LEFT JOIN bookings earlier ON earlier.user_id = b.user_id AND earlier.booking_num = b.booking_num - 1
 """
