@@ -31,6 +31,11 @@ from stayrank.llm.seating import draw_tables
 # Log probabilities are added as whole multiples of this unit, so that their sums don't depend on the order.
 LOG_UNIT = 2.0**-32
 BASE_PSEUDOCOUNT = 0.5
+# A pair in more of a block's documents than this is popular, and its shard isn't told which they are.
+POPULAR_ABOVE = 64
+
+# What the home of a block knows about its documents, and about their uses of popular pairs.
+_BLOCK_TOPICS = "block row doc_id lacks_id trained popular_block popular_row popular_ticket popular_times".split()
 
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
@@ -87,7 +92,7 @@ def score_documents(
     shards = max(-(-size // shard_bytes), spark.sparkContext.defaultParallelism)
     steps = _Steps(model, shards, shard_bytes)
 
-    # Sorting first gives a row the same serial number when its task has to run again.
+    # Sorting first gives the same blocks, named by the same serial numbers, when a task has to run again.
     numbered = texts.sortWithinPartitions(*texts.columns).withColumn("serial", F.monotonically_increasing_id())
     tokens = numbered.mapInArrow(steps.deal_tokens, packets.SCHEMA).repartitionById(shards, "shard")
     counts = exchange(steps.count_words, shards, exchange(steps.count_pairs, shards, tokens))
@@ -152,33 +157,46 @@ class _Steps:
 
     def deal_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, self.block_bytes):
-            yield from packets.as_rows(self._deal_block(block), sender=block["serial"][0].as_py()).to_batches()
+            name = block["serial"][0].as_py()
+            yield from packets.as_rows(self._deal_block(block, name), sender=name).to_batches()
 
-    def _deal_block(self, block: pa.RecordBatch) -> Iterator[Packet]:
-        """Send each distinct pair of the block to its shard, with how often each document holds it."""
-        serials, trained = block["serial"].to_numpy(), block["trained"].to_numpy(zero_copy_only=False)
-        yield from send(
-            self._document_homes(serials),
-            document=serials,
-            doc_id=block["doc_id"].fill_null(0).to_numpy(),
-            lacks_id=block["doc_id"].is_null().to_numpy(zero_copy_only=False),
-            trained=trained,
-        )
+    def _deal_block(self, block: pa.RecordBatch, name: int) -> Iterator[Packet]:
+        """Send each distinct pair of the block to its shard, with how often each row, its *user*, holds it.
+
+        The shard of "of the" would so hear of most documents of the corpus. A popular pair therefore has a single
+        user, a *ticket* numbered after the rows, whose score the block's home copies to the real ones.
+        """
         words, tokens, lengths = _tokenise(block["text"])
         pairs, pair = np.unique(np.roll(tokens, 1).astype(np.int64) * len(words) + tokens, return_inverse=True)
         uses, times = np.unique(pair * len(block) + np.repeat(np.arange(len(block)), lengths), return_counts=True)
         pair, row = np.divmod(uses, len(block))
         context, word = np.divmod(pairs, len(words))
-        hashes = _hash_words(words)
+        hashes, trained = _hash_words(words), block["trained"].to_numpy(zero_copy_only=False)
         shard = bucket_of(_hash_pairs(hashes[context], hashes[word]), self.shards)
+        popular = np.bincount(pair) > POPULAR_ABOVE
+        withheld = popular[pair]
+        user = np.where(withheld, (len(block) - 1 + np.cumsum(popular))[pair], row)
+        told = ~withheld | (np.diff(pair, prepend=-1) > 0)
         yield from send(
             shard,
             context=words.take(context),
             word=words.take(word),
             trained_occurrences=sum_by(pair, times * trained[row], len(pairs)),
-            users=np.bincount(pair),
+            users=np.bincount(pair[told]),
+        )
+        yield from send(shard[pair[told]], user=user[told], times=np.where(withheld, 1, times)[told])
+        yield from send(
+            int(bucket_of(np.array([name]), self.shards)[0]),
+            block=np.full(len(block), name),
+            row=np.arange(len(block)),
+            doc_id=block["doc_id"].fill_null(0).to_numpy(),
+            lacks_id=block["doc_id"].is_null().to_numpy(zero_copy_only=False),
+            trained=trained,
+            popular_block=np.full(withheld.sum(), name),
+            popular_row=row[withheld],
+            popular_ticket=user[withheld],
+            popular_times=times[withheld],
         )
-        yield from send(shard[pair], user=serials[row], times=times)
 
     def count_pairs(self, inbox: Inbox) -> Iterator[Packet]:
         """Set up the dishes that will be sampled, and report every word to its home."""
@@ -209,7 +227,7 @@ class _Steps:
         """Total the reports. From here on a word is known by its place alone."""
         encoded = inbox.words("word").dictionary_encode()
         word, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-        asker, watched = inbox.senders("watched"), inbox.numbers("watched") > 0
+        asker, watched = np.repeat(*inbox.senders("watched")), inbox.numbers("watched") > 0
         yield from inbox.keep("dish_context", "dish_word", "dish_customers", "dish_key", "watched_home")
         yield from send(
             inbox.shard,
@@ -308,21 +326,25 @@ class _Steps:
         base = (count + BASE_PSEUDOCOUNT) / (train_tokens + BASE_PSEUDOCOUNT * (vocabulary + 1))
 
         pair, times = np.repeat(pairs.of_entry, inbox.numbers("users")), inbox.numbers("times")
-        serials, row = np.unique(inbox.numbers("user"), return_inverse=True)
+        user = inbox.numbers("user")
+        blocks, sizes = inbox.senders("user")
+        width = user.max(initial=0) + 1
+        users, place = np.unique(np.repeat(np.arange(len(blocks)) * width, sizes) + user, return_inverse=True)
 
-        def by_document(per_pair: np.ndarray) -> np.ndarray:
-            return sum_by(row, per_pair.astype(np.int64)[pair] * times, len(serials))
+        def by_user(per_pair: np.ndarray) -> np.ndarray:
+            return sum_by(place, per_pair.astype(np.int64)[pair] * times, len(users))
 
         yield from send(
-            self._document_homes(serials),
-            scored=serials,
-            tokens=sum_by(row, times, len(serials)),
-            unknown=by_document(count[pairs.word] == 0),
-            base_score=by_document(np.rint(-np.log10(base) / LOG_UNIT)[pairs.word]),
-            score=by_document(np.rint(-np.log10(chance / self.model.samples) / LOG_UNIT)),
+            bucket_of(blocks, self.shards)[users // width],
+            scored_block=blocks[users // width],
+            scored_user=users % width,
+            tokens=sum_by(place, times, len(users)),
+            unknown=by_user(count[pairs.word] == 0),
+            base_score=by_user(np.rint(-np.log10(base) / LOG_UNIT)[pairs.word]),
+            score=by_user(np.rint(-np.log10(chance / self.model.samples) / LOG_UNIT)),
         )
-        documents = {topic: inbox.numbers(topic) for topic in ("document", "doc_id", "lacks_id", "trained")}
-        yield from send(inbox.shard, train_tokens=np.array([train_tokens]), **documents)
+        at_home = {topic: inbox.numbers(topic) for topic in _BLOCK_TOPICS}
+        yield from send(inbox.shard, train_tokens=np.array([train_tokens]), **at_home)
 
     def _sample_topics(self, last_sweep: int) -> list[str]:
         return [topic for sweep in range(self.model.burn_in + 1, last_sweep + 1) for topic in _topics_of_sample(sweep)]
@@ -331,10 +353,6 @@ class _Steps:
         ((_, _, payload),) = send(0, **{topic: values})
         return ((shard, topic, payload) for shard in range(self.shards))
 
-    def _document_homes(self, serials: np.ndarray) -> np.ndarray:
-        """Runs of 64 documents share a home, since consecutive numbers pack well."""
-        return bucket_of(serials >> 6, self.shards)
-
     def _chances(self, keys: np.ndarray, purpose: str) -> np.ndarray:
         """A number in [0, 1) for each key, the same wherever and however often it is drawn."""
         salt = np.uint64(xxh64_intdigest(f"{purpose}:{self.model.seed}".encode()))
@@ -346,20 +364,27 @@ def _topics_of_sample(sweep: int) -> list[str]:
 
 
 def _add_up(inbox: Inbox) -> pa.Table:
-    """Add the shards' sums for the documents that are at home here."""
-    serials = inbox.numbers("document")
-    order = np.argsort(serials)
-    row = order[np.searchsorted(serials[order], inbox.numbers("scored"))]
-    tokens, unknown, base_score, score = (
-        sum_by(row, inbox.numbers(topic), len(serials)) for topic in ("tokens", "unknown", "base_score", "score")
-    )
+    """Add the shards' sums for the blocks that are at home here, and give each row its share of the tickets."""
+    blocks, width = np.unique(inbox.numbers("block")), inbox.numbers("scored_user").max(initial=0) + 1
+
+    def slots(block: str, user: str) -> np.ndarray:
+        return np.searchsorted(blocks, inbox.numbers(block)) * width + inbox.numbers(user)
+
+    documents, scored = slots("block", "row"), slots("scored_block", "scored_user")
+    holders, tickets = slots("popular_block", "popular_row"), slots("popular_block", "popular_ticket")
+
+    def total(topic: str) -> np.ndarray:
+        sums = sum_by(scored, inbox.numbers(topic), len(blocks) * width)
+        return (sums + sum_by(holders, sums[tickets] * inbox.numbers("popular_times"), len(sums)))[documents]
+
+    tokens, unknown, base_score, score = map(total, ("tokens", "unknown", "base_score", "score"))
     return pa.table(
         {
             "doc_id": pa.array(inbox.numbers("doc_id"), mask=inbox.numbers("lacks_id") > 0),
             "trained": inbox.numbers("trained") > 0,
             "n_tokens": tokens,
             "n_known": tokens - unknown,
-            "train_tokens": np.repeat(inbox.numbers("train_tokens"), len(serials)),
+            "train_tokens": np.repeat(inbox.numbers("train_tokens"), len(documents)),
             "base_score": -base_score * LOG_UNIT,
             "score": -score * LOG_UNIT,
         }

@@ -77,10 +77,10 @@ class Inbox:
     def numbers(self, topic: str) -> np.ndarray:
         return np.concatenate([np.empty(0, np.int64), *(self._unpack(payload) for _, payload in self._packets[topic])])
 
-    def senders(self, topic: str) -> np.ndarray:
-        """Who sent each of the topic's numbers."""
-        parts = (np.full(len(self._unpack(payload)), sender) for sender, payload in self._packets[topic])
-        return np.concatenate([np.empty(0, np.int64), *parts])
+    def senders(self, topic: str) -> tuple[np.ndarray, np.ndarray]:
+        """Who sent numbers under the topic, and how many each."""
+        runs = [(sender, len(self._unpack(payload))) for sender, payload in self._packets[topic]]
+        return tuple(np.array(runs, np.int64).reshape(-1, 2).T)
 
     def words(self, *topics: str) -> pa.LargeBinaryArray:
         data = b"".join(self._decompress(payload) for topic in topics for _, payload in self._packets[topic])

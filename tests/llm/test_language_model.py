@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stayrank.llm import jobs, packets
+from stayrank.llm import jobs, language_model, packets
 from stayrank.llm.language_model import PitmanYor, score_documents
 from stayrank.llm.seating import StirlingRatios, draw_tables
 from tests.llm import corpus
@@ -99,7 +99,7 @@ def test_packets_arrive_whole_and_in_order():
     sent = pa.concat_tables([packets.as_rows(packets.send(shards, n=numbers, w=words), sender) for sender in (9, 2)])
     inbox = packets.Inbox(1, sent.filter(sent["shard"].to_numpy() == 1))
     assert inbox.numbers("n").tolist() == [0, 256, -1] * 2
-    assert inbox.senders("n").tolist() == [2, 2, 2, 9, 9, 9]
+    assert np.repeat(*inbox.senders("n")).tolist() == [2, 2, 2, 9, 9, 9]
     assert inbox.words("w").to_pylist() == words.take([0, 2, 3]).to_pylist() * 2
     assert len(inbox.numbers("absent")) == len(inbox.words("absent")) == 0
 
@@ -124,17 +124,25 @@ def test_scores_agree_with_the_textbook_sampler(spark):
     assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.003)
 
 
-def test_odd_rows_are_counted_exactly_however_they_are_split(spark):
+def test_odd_rows_are_counted_exactly_however_they_are_split(spark, monkeypatch):
     rows = [*((number, corpus.prose(number)) for number in range(20)), *(row[:2] for row in corpus.odd_rows())]
     table, trained = corpus.with_clashing_columns(corpus.documents(spark, rows)), F.col("doc_id") % 3 != 0
     scored = score_documents(table, trained)
     found = scored.collect()
     assert_same_rows([row[:6] for row in found], base_rows(rows, lambda doc_id: doc_id is not None and doc_id % 3 != 0))
     assert all(-math.inf < row.score < 0 and row.perplexity > 1 for row in found)
+    monkeypatch.setattr(language_model, "POPULAR_ABOVE", 1)
     assert_same_rows(score_documents(table.repartition(3), trained, shard_bytes=15_000).collect(), found)
     assert plan_of(scored).split("Initial Plan")[0].count("MapInArrow") == 1
 
 
+def test_the_shard_of_a_popular_pair_hears_of_it_once_per_block():
+    block = pa.record_batch({"doc_id": range(5000), "text": ["of the"] * 5000, "trained": [True] * 5000})
+    steps = language_model._Steps(PitmanYor(), shards=1, block_bytes=10**6)
+    sent = pa.Table.from_batches(steps.deal_tokens([block.append_column("serial", block["doc_id"])]))
+    assert len(packets.Inbox(0, sent).numbers("user")) == 3
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     brief = PitmanYor(burn_in=0, samples=1)
     (row,) = score_documents(corpus.documents(spark, [(1, "a b")]), F.lit(False), brief).collect()
