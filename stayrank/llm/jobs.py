@@ -18,6 +18,7 @@ from stayrank.llm.sharding import shard_by_bytes
 from stayrank.llm.simhash import SimHash, simhash_groups
 from stayrank.llm.tool_calls import link_tool_calls, transcripts
 from stayrank.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
+from stayrank.operators.skew import spread_if_small
 
 URL_RULES = (
     UrlRule(ALLOW, "com"),
@@ -34,6 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the documents for costly work on every text, which a lone small file would leave to a single task."""
+    documents = read_table(spark, data_dir, "documents")
+    return spread_if_small(documents) if len(documents.inputFiles()) == 1 else documents
+
+
 def load_vocabulary(tokenizer: str | None = None) -> Vocabulary:
     """Read a tokenizer file, by default the production one in the folder that ``TOKENIZER_DIR`` names."""
     return Vocabulary.from_file(tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -76,14 +83,14 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model learned from four fifths of them."""
     trained = F.expr("crc32(CAST(doc_id AS STRING)) % 5 <> 1")
-    return score_documents(read_table(spark, data_dir, "documents"), trained).selectExpr(
+    return score_documents(read_documents(spark, data_dir), trained).selectExpr(
         "doc_id", "NOT trained AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and tell whether it reads like ordinary text of its language."""
-    judged = judge_quality(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    judged = judge_quality(read_documents(spark, data_dir), carry=["doc_id"])
     return judged.select("document.doc_id", "*").drop("document")
 
 
@@ -91,7 +98,7 @@ def near_duplicate_documents(
     spark: SparkSession, data_dir: str, *, max_distance: int = SimHash.max_distance
 ) -> DataFrame:
     """Give every document's SimHash fingerprint and the least id among its near-duplicates."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"), SimHash(max_distance=max_distance))
+    groups = simhash_groups(read_documents(spark, data_dir), SimHash(max_distance=max_distance))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -116,7 +123,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str, *, tools: str | None =
 
 def token_digests(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give SHA-256 digests of both, by which two runs can be compared."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return encode(documents, load_vocabulary(tokenizer), packed=True, decoded=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )

@@ -75,8 +75,8 @@ def test_correlated_bits_share_a_group_which_the_probes_avoid(spark):
 
 def test_components_of_chains_a_star_and_a_cycle(spark):
     shuffled = random.Random(1).sample(range(1000, 1200), 200)
-    links = [*itertools.pairwise(range(40)), *itertools.pairwise(shuffled), *((2500, leaf) for leaf in range(2000, 2400))]
-    links += [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    links = [*itertools.pairwise(range(40)), *itertools.pairwise(shuffled)]
+    links += [*((2500, leaf) for leaf in range(2000, 2400)), (-1, -2), (-2, -3), (-3, -1), (-1, -2)]
     found = connected_components(small_table(spark, [(max(link), min(link)) for link in links], LINKS), 40)
     least = corpus.least_reachable({node for link in links for node in link}, links)
     assert_same_rows(found.collect(), [(node, first) for node, first in least.items() if node != first])

@@ -50,7 +50,7 @@ ROWS = [
     saying(1, 3, "Booked.", "assistant"),
     answering(1, 4, "a", "one hit"),
     answering(2, 0, "a", "early"),
-    asking(2, 1, call("a", "later", "nowhere"), call("x", "y"), call("y", "x"), call("lost", name="fly", arguments="{")),
+    asking(2, 1, call("a", "later", "gone"), call("x", "y"), call("y", "x"), call("lost", name="fly", arguments="{")),
     asking(2, 2, call("later", "a"), call("a"), None, dict.fromkeys(call(None))),
     *[answering(2, 3, call_id) for call_id in ("a", "x", "y", "later")],
     answering(2, 4, "stray"),
@@ -102,7 +102,8 @@ def test_every_flaw_is_named_and_nothing_is_dropped(events):
 
 def test_nulls_and_ties_keep_one_order_however_the_rows_arrive(spark, events):
     written = transcripts(events).orderBy("conv_id").collect()
-    assert transcripts(link_tool_calls(small_table(spark, ROWS[::-1], TURNS), TOOLS)).orderBy("conv_id").collect() == written
+    backwards = link_tool_calls(small_table(spark, ROWS[::-1], TURNS), TOOLS)
+    assert transcripts(backwards).orderBy("conv_id").collect() == written
     assert all(canonical(json.loads(row.json)) == row.json for row in written)
     first, *tied, last = [event["content"] for event in json.loads(written[0].json)["events"]]
     assert (first, sorted(tied), last) == (None, ["", "x" * 300_000], "last")
