@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from stayrank.llm.bpe import encode
 from stayrank.llm.columns import has_word
-from stayrank.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_table
+from stayrank.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_documents
 from stayrank.llm.line_chunks import remove_repeated_chunks
 from stayrank.llm.mixing import cyclic_weights, mix_sources
 from stayrank.llm.quality import keep_good_documents
 from stayrank.llm.simhash import drop_near_duplicates
-from stayrank.sources.scratch import materialize
+from stayrank.sources.scratch import scratch_scope
+from stayrank.sources.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a data folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Take the ``documents`` of a data folder through all stages. A stage's working tables go when it ends."""
+    workspace, docs = Workspace(spark), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            docs = workspace.write(stage(spark, docs, sf_dir), name)
     return docs
