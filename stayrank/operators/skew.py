@@ -77,7 +77,7 @@ class HotKeys:
 
     @cached_property
     def salts(self) -> dict[int, int]:
-        """By key hash, the number of pieces to deal its rows into. A sketch names candidates, which are then counted."""
+        """By key hash, the number of pieces for its rows. A sketch names candidates, which are then counted."""
         keys, pieces = self.rows.select(self.key.alias("key")), SALTS_PER_PARTITION * shuffle_partitions(self.rows)
         candidates = keys.freqItems(["key"], max(HOT_SHARE, 1 / pieces)).first()[0]
         if not candidates:

@@ -87,6 +87,7 @@ def test_every_number_has_its_own_folder_however_high_or_low(spark, tmp_path):
 
     folders, before = BookingFolders(workspace, "bookings_by_number"), file_states(workspace.root)
     folders.replace(1001, folders.read(1000).withColumns({"booking_num": F.lit(1001), "price": F.lit(70.0)}))
-    assert {path.parent.name for path, _ in before.items() ^ file_states(workspace.root).items()} == {"booking_num=1001"}
+    changed = {path.parent.name for path, _ in before.items() ^ file_states(workspace.root).items()}
+    assert changed == {"booking_num=1001"}
     assert folders.read(1001).collect() == [(1, 1001, 10, 70.0, 1, None, None)]
     assert all("booking_num=1002" in name for name in folders.read(1002).inputFiles())

@@ -95,7 +95,7 @@ def test_both_jobs_read_an_export_and_notice_an_edited_line(spark, tmp_path):
     assert training.fm_train_job(spark, export, export, model=brief).count() == 40
 
     def scores_by_row():
-        return {row.row_id: row.y_prob for row in training.fm_recommend_job(spark, export, export, train=False).collect()}
+        return dict(training.fm_recommend_job(spark, export, export, train=False).select("row_id", "y_prob").collect())
 
     before = scores_by_row()
     edited = small_table(spark, [("1 1:1.0 3:0.0",), ("2 2:1.0 3:0.0",)], "libsvm_line string")

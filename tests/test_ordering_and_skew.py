@@ -90,8 +90,8 @@ def test_only_keys_that_are_confirmed_by_count_are_salted(cluster_like):
 def test_salted_lookup_computes_its_rows_once_and_parts_exact_copies(cluster_like):
     computed = cluster_like.sparkContext.accumulator(0)
     counting_zero = F.udf(lambda _: computed.add(1) or 0, "bigint")
-    joined = lookup_join(cluster_like.range(3000).select(counting_zero("id").alias("id")), cluster_like.range(9), ["id"])
-    assert largest_share(joined) < 0.3
+    copies = cluster_like.range(3000).select(counting_zero("id").alias("id"))
+    assert largest_share(lookup_join(copies, cluster_like.range(9), ["id"])) < 0.3
     assert computed.value == 3000
 
 

@@ -81,7 +81,8 @@ def test_new_examples_are_never_mixed_with_old_affinities(spark, full_run, sampl
         spark, sample_dir, examples_from=workspace.root, affinities_from=full_run[0].root
     ).where("data_set = 'training'")
     key = ["user_id", "listing_id", "label", "frequency"]
-    assert_same_rows(stitched.select(key).distinct().collect(), workspace.read("training/examples").select(key).collect())
+    current = workspace.read("training/examples")
+    assert_same_rows(stitched.select(key).distinct().collect(), current.select(key).collect())
 
 
 def test_the_backtest_ranks_hidden_bookings_above_random_listings(spark, full_run, sample_dir):

@@ -101,8 +101,8 @@ def squeezed_listings(count, extreme_price):
     """Listings whose prices all differ, but by next to nothing on the scale that one extreme price sets."""
     rng = random.Random(count)
     prices = [extreme_price, *(rng.uniform(50, 500) for _ in range(count - 1))]
-    ids = rng.sample(range(10**6), count)
-    return [(one, rng.choice([1, 1, None]), "Hill", 2, price, rng.choice([4.0, 4.5])) for one, price in zip(ids, prices)]
+    priced = zip(rng.sample(range(10**6), count), prices)
+    return [(one, rng.choice([1, 1, None]), "Hill", 2, price, rng.choice([4.0, 4.5])) for one, price in priced]
 
 
 @pytest.mark.parametrize(("extreme_price", "weights"), [(1e12, (0.2, 0.25, 0.1, 0.35, 0.1)), (1e11, (3, 1, 1, 1, 1))])
