@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stayrank.llm.columns import identity, or_empty, spare_name
+from stayrank.llm.columns import or_empty, spare_name
 from stayrank.llm.components import connected_components, spanning_links
 from stayrank.llm.pigeonhole import close_neighbours
 from stayrank.operators.skew import lookup_join
@@ -56,22 +56,22 @@ def simhash_groups(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFr
 
 def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Keep one row of each group, that with the least ``doc_id``, and all its columns. Rows without an id stay."""
-    key, winner, copy = (spare_name(documents, name) for name in ("key", "winner", "copy"))
+    text_hash, copy = spare_name(documents, "text_hash"), spare_name(documents, "copy")
     first_rows = _grouped(documents, simhash).where("doc_id = component_id")
-    winners = first_rows.groupBy("doc_id").agg(F.min("key").alias(winner)).select(winner)
+    winners = first_rows.groupBy("doc_id").agg(F.min("text_hash").alias(text_hash))
     # The window drops repeated rows on both sides of its shuffle, and the join reuses its partitions.
-    named = documents.where("doc_id IS NOT NULL").withColumn(key, identity())
-    once = named.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-    kept = once.join(winners, F.col(key) == F.col(winner), "left_semi").drop(key, copy)
+    named = documents.where("doc_id IS NOT NULL").withColumn(text_hash, F.xxhash64("text"))
+    numbered = named.withColumn(copy, F.row_number().over(Window.partitionBy(*winners.columns).orderBy("doc_id")))
+    kept = numbered.where(F.col(copy) == 1).join(winners, winners.columns, "left_semi").to(documents.schema)
     return kept.union(documents.where("doc_id IS NULL"))
 
 
 def _grouped(documents: DataFrame, simhash: SimHash) -> DataFrame:
-    printed = documents.select("doc_id", identity().alias("key"), simhash.fingerprint("text").alias("fingerprint"))
-    printed = materialize(printed, "fingerprints")
+    printed = documents.select("doc_id", F.xxhash64("text"), simhash.fingerprint("text"))
+    printed = materialize(printed.toDF("doc_id", "text_hash", "fingerprint"), "fingerprints")
     nodes = printed.groupBy("fingerprint").agg(F.min("doc_id").cast("bigint").alias("node"))
     nodes = materialize(nodes.where("node IS NOT NULL"), "distinct-fingerprints")
     components = connected_components(spanning_links(close_neighbours(nodes, simhash.max_distance)))
     labels = nodes.join(components, "node", "left").selectExpr("fingerprint", "coalesce(component_id, node) AS least")
     labelled = lookup_join(printed, labels, ["fingerprint"], "left")
-    return labelled.selectExpr("doc_id", "key", "fingerprint", "IF(doc_id IS NULL, NULL, least) AS component_id")
+    return labelled.selectExpr("doc_id", "text_hash", "fingerprint", "IF(doc_id IS NULL, NULL, least) AS component_id")

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from stayrank.operators.frames import small_table
+from tests.support import plan_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -25,8 +26,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = "key _key __key _part _spans _removed _winner _copy _features _grams features document pool draw count"
-CLASHING_NAMES += " words rank place hash node content tie a.b"
+CLASHING_NAMES = "key _key __key _part spans _removed _text_hash _copy _features _grams features document pool draw"
+CLASHING_NAMES += " count words rank place hash node content tie a.b"
 
 _FUNCTION_WORDS = {
     "en": "the of and to a in is that it for was on with as be by this are at from",
@@ -73,6 +74,11 @@ def assert_clashing_columns_kept(rows):
     assert rows and all(row[name] == name for row in rows for name in CLASHING_NAMES.split())
 
 
+def final_plan(rows):
+    """The plan that ran when ``rows`` were collected."""
+    return plan_of(rows).split("Initial Plan")[0]
+
+
 def least_reachable(nodes, links):
     """By repeated relaxation, the least node that each one reaches."""
     least, changed = {node: node for node in nodes}, True

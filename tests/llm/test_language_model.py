@@ -15,7 +15,7 @@ from stayrank.llm import jobs, language_model, packets
 from stayrank.llm.language_model import PitmanYor, score_documents
 from stayrank.llm.seating import StirlingRatios, draw_tables
 from tests.llm import corpus
-from tests.support import assert_same_rows, plan_of, sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 END = ""
 
@@ -133,7 +133,7 @@ def test_odd_rows_are_counted_exactly_however_they_are_split(spark, monkeypatch)
     assert all(-math.inf < row.score < 0 and row.perplexity > 1 for row in found)
     monkeypatch.setattr(language_model, "POPULAR_ABOVE", 1)
     assert_same_rows(score_documents(table.repartition(3), trained, shard_bytes=15_000).collect(), found)
-    assert plan_of(scored).split("Initial Plan")[0].count("MapInArrow") == 1
+    assert corpus.final_plan(scored).count("MapInArrow") == 1
 
 
 def test_the_shard_of_a_popular_pair_hears_of_it_once_per_block():

@@ -98,6 +98,12 @@ def test_one_row_of_each_group_stays(spark):
     corpus.assert_clashing_columns_kept(kept)
 
 
+def test_dropping_shuffles_the_texts_once(cluster_like, tiny_dir):
+    kept = drop_near_duplicates(jobs.read_table(cluster_like, tiny_dir, "documents"))
+    kept.collect()
+    assert "Exchange" not in corpus.final_plan(kept).split("Window")[0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(corpus.documents(spark, [])).collect() == []
 
