@@ -39,8 +39,3 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def literal_array(values: Sequence[int | str], kind: str) -> Column:
     """A constant array of values without commas. It reaches the JVM as one text, not in a call per value."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
-
-
-def identity() -> Column:
-    """A join key for a document that is never null, and that only its repeated rows share."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

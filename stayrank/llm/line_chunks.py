@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.llm.columns import has_word, identity, let, spare_name
+from stayrank.llm.columns import has_word, let
 from stayrank.operators.skew import lookup_join
 from stayrank.sources.scratch import materialize
 
@@ -57,36 +57,39 @@ class Chunking:
         return F.transform(hashes, at)
 
 
-def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Take every chunk out of ``text`` that occurs earlier in the corpus, and count ``n_removed_lines``.
+def remove_repeated_chunks(
+    documents: DataFrame, chunking: Chunking = Chunking(), count_as: str = "n_removed_lines"
+) -> DataFrame:
+    """Take every chunk out of ``text`` that occurs earlier in the corpus, and count the lines removed.
 
     The occurrence with the least ``doc_id`` (null first) and then the least line number stays. Lines end at line
     feeds and are otherwise untouched. A chunk with fewer than ``min_lines`` lines that have a word always stays, and
     so do null, empty and one-line texts; a whole copy of a longer text becomes empty. Repeated rows are one document
     and come out alike. Other columns are carried along, unless the count replaces them.
     """
-    key, spans, removed = (spare_name(documents, name) for name in ("key", "spans", "removed"))
     suspects = _chunks_with_repeated_hashes(documents, chunking)
+    # Both joins take whole rows by the same key, so the second one reuses the shuffle of the first.
+    rows = documents.select(_key(), F.struct("*").alias("document")).hint("merge")
+    own_lines = let(F.col("document"), lambda document: F.split(document["text"], "\n"))
 
     def spell_out(lines: Column) -> Column:
-        return F.transform(spans, lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
+        return F.transform("spans", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
 
-    compared = documents.join(suspects.toDF(key, spans), identity() == F.col(key)).select(
-        F.col(key).alias("key"), F.inline(let(_lines(), spell_out))
-    )
+    compared = rows.join(suspects, "key").select("key", F.inline(let(own_lines, spell_out)))
     firsts = compared.groupBy(_hash(F.col("content")), "content").agg(F.min(F.struct("key", "span")).alias("first"))
     staying = firsts.select("first.*").groupBy("key").agg(F.collect_list("span").alias("staying"))
     going = suspects.join(staying, "key", "left").select(
-        F.col("key").alias(key), F.array_except(_line_numbers("spans"), _line_numbers("staying")).alias(removed)
+        "key", F.array_except(_line_numbers("spans"), _line_numbers("staying")).alias("removed")
     )
 
     def remainder(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    count = F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint")
-    changes = {"text": F.when(count > 0, let(_lines(), remainder)).otherwise(F.col("text")), "n_removed_lines": count}
-    return documents.join(going, identity() == F.col(key), "left").withColumns(changes).drop(key, removed)
+    count = F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint")
+    text = F.when(count > 0, let(own_lines, remainder)).otherwise(F.col("document.text"))
+    rewritten = F.col("document").withField("text", text).withField(count_as, count)
+    return rows.join(going, "key", "left").select(F.inline(F.array(rewritten)))
 
 
 def _chunks_with_repeated_hashes(documents: DataFrame, chunking: Chunking) -> DataFrame:
@@ -98,7 +101,7 @@ def _chunks_with_repeated_hashes(documents: DataFrame, chunking: Chunking) -> Da
         )
         return F.transform(worded, lambda span: span.withField("hash", _hash(_content(lines, span))))
 
-    chunks = documents.select(identity().alias("key"), F.inline(let(_lines(), hashed)))
+    chunks = documents.select(_key(), F.inline(let(F.split("text", "\n"), hashed)))
     chunks = materialize(chunks.select("key.*", "start", "stop", "hash"), "chunks")
     repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-chunks")
     suspects = lookup_join(chunks, repeated, ["hash"], "left_semi")
@@ -110,8 +113,9 @@ def _rotate(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by))
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+def _key() -> Column:
+    """A join key that is never null, and that only a document's repeated rows share."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def _slice(lines: Column, span: Column) -> Column:

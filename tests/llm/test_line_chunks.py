@@ -61,6 +61,12 @@ def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     assert_same_rows(found.collect(), removed_plainly(rows))
 
 
+def test_the_texts_are_shuffled_once(spark, tiny_dir):
+    cut = remove_repeated_chunks(jobs.read_table(spark, tiny_dir, "documents"))
+    cut.collect()
+    assert corpus.final_plan(cut).count("documents.parquet") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_chunks(corpus.documents(spark, [])).collect() == []
 
