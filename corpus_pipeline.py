@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.llm.bpe import encode
-from stayrank.llm.columns import has_word
+from stayrank.llm.columns import has_word, spare_name
 from stayrank.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_documents
 from stayrank.llm.line_chunks import remove_repeated_chunks
 from stayrank.llm.mixing import cyclic_weights, mix_sources
@@ -28,11 +28,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Untouched rows, null and empty texts among them, stay as they are, and so do all other columns.
     """
-    cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("document")))
-    changed = F.col("n_removed_lines") > 0
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("document.n_chars"))
-    document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.where(~changed | has_word(F.col("text"))).select(document.alias("document")).select("document.*")
+    removed = spare_name(docs, "removed")
+    changed = F.col(removed) > 0
+    cut = remove_repeated_chunks(docs, count_as=removed).where(~changed | has_word(F.col("text")))
+    return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).drop(removed)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
