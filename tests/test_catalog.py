@@ -47,7 +47,7 @@ def test_deliveries_may_be_applied_in_any_order_and_again(spark, odd_dir, tmp_pa
         merged = catalog.catalog_upsert(spark, folder, str(tmp_path / "output"))
         if number:
             assert_matches_sql(merged, odd_dir, catalog_sql.MERGED_CATALOG)
-    assert spark.read.parquet(str(tmp_path / "output/catalog/batch=3")).count() == 0
+    assert spark.read.schema("listing_id bigint").parquet(str(tmp_path / "output/catalog/batch=3")).count() == 0
 
 
 def test_sample_is_even_across_the_catalogue(spark, large_dir):
