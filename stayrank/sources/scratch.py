@@ -37,12 +37,14 @@ def materialize(
     """Write ``rows`` to a scratch table, with a folder per value of ``folders_by``, and return its scan.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives later joins
-    the table's real size to plan with.
+    the table's real size to plan with. The table is dropped when the application ends, if not before.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path, partitionBy=folders_by)
     _tables_in_scope.get([]).append(path)
+    system, location = locate(spark, path)
+    system.deleteOnExit(location)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
@@ -61,3 +63,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for table in own_tables:
             system, location = locate(spark, table)
             system.delete(location, True)
+            system.cancelDeleteOnExit(location)
