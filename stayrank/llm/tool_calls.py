@@ -124,13 +124,9 @@ def _events(turns: DataFrame, tools: Tools) -> DataFrame:
     def events_of(batch: pa.Array) -> pa.Array:
         return pa.array([list(_events_of_turn(tools, **turn)) for turn in batch.to_pylist()], arrow_type)
 
-    distinct = turns.select(F.struct("conv_id").alias("conversation"), "turn", content.alias("content")).distinct()
-    events = distinct.select(
-        "conversation",
-        "turn",
-        F.xxhash64(F.to_json("content")).alias("tie"),
-        F.posexplode(events_of("content")).alias("step", "event"),
-    )
+    keys = F.struct("conv_id").alias("conversation"), "turn", F.xxhash64(F.to_json(content)).alias("tie")
+    distinct = turns.select(*keys, content.alias("content")).distinct()
+    events = distinct.select("conversation", "turn", "tie", F.posexplode(events_of("content")).alias("step", "event"))
     place = "struct(turn IS NULL AS unnumbered, turn, tie, step) AS place"
     events = events.selectExpr("conversation", "turn", "tie", place, "event.*")
     return materialize(events.withColumn("link", _link("call_id")), "chat-events")
