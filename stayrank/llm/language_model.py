@@ -79,9 +79,9 @@ def score_documents(
 
     A null text is empty and has the end mark alone. A null ``train_on`` is false, a null ``doc_id`` is carried
     along, repeated rows each count, and other columns are ignored. Without training rows every token is the unknown
-    word, with probability 1. The result doesn't depend on how the input is split.
+    word, with probability 1. Rounding aside, the result doesn't depend on how the input is split.
 
-    A task handles about ``shard_bytes`` of text and needs some twenty times that in memory. Every shard exchanges
+    A task handles about ``shard_bytes`` of text and needs some thirty times that in memory. Every shard exchanges
     packets with every other, so set it as high as the executors allow.
     """
     spark = documents.sparkSession
