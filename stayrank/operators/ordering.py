@@ -1,13 +1,13 @@
 """Ranks, running totals and row numbers over groups that may be too large for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayrank.operators.skew import shuffle_partitions
+from stayrank.operators.skew import fits_broadcast, shuffle_partitions, stored
 from stayrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -75,9 +75,42 @@ class Fold:
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
     """Add a column per fold, taken over the rows of the same group that come strictly earlier.
 
-    A plain window would put a whole group in one task. Here the sorted rows are cut into slices of
-    equal size, whatever their groups, and folded within each slice. Only a slice's first and last
-    group can go on in other slices, so what must be carried over is two rows per slice at most.
+    Ordinary groups take a plain window, which is one shuffle. That would put a hot group in a single
+    task, so hot groups are folded in slices. Both ways give the same values.
+    """
+    if not keys:
+        return _fold_slices(rows, keys, order, folds)
+    rows = stored(rows, "unfolded")
+    hot = _hot_groups(rows, keys)
+    if not hot:
+        return _fold_groups(rows, keys, order, folds)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    ordinary = _fold_groups(rows.where(~is_hot), keys, order, folds)
+    return ordinary.union(_fold_slices(rows.where(is_hot), keys, order, folds))
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The key hashes of groups with over half of a task's even share of the rows, so under two per partition.
+
+    A table that is small enough to broadcast has none, since all of it would fit into one task.
+    """
+    if fits_broadcast(rows):
+        return []
+    limit = rows.count() / (2 * shuffle_partitions(rows))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    return [group.key for group in sizes.where(F.col("count") > limit).collect()]
+
+
+def _fold_groups(rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold]) -> DataFrame:
+    earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    folded = rows.withColumns({name: fold.of(fold.value).over(earlier_rows) for name, fold in folds.items()})
+    return folded.withColumns({name: fold.merged("NULL", name) for name, fold in folds.items()})
+
+
+def _fold_slices(rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold]) -> DataFrame:
+    """Cut the sorted rows into slices of equal size, whatever their groups, and fold within each slice.
+
+    Only a slice's first and last group can go on in other slices, so two rows per slice at most are carried over.
     """
     group = list(keys) or ["_all"]
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())

@@ -64,6 +64,11 @@ def _is_scan(plan) -> bool:
     return plan.nodeName() in _SCAN_NODES and all(_is_scan(children.apply(place)) for place in range(children.size()))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a scan of files, so that looking at their keys repeats no work. Computed rows are written first."""
+    return rows if _is_scan(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows, name)
+
+
 @dataclass(frozen=True, eq=False)
 class HotKeys:
     """The keys with a large share of a stored table's rows. They are looked for once, and only when needed."""
@@ -113,7 +118,7 @@ def lookup_join(
         exact = [name for name, kind in rows.dtypes if kind not in ("double", "float") and "<" not in kind]
         deal = F.hash(F.lit(0), *exact)
     else:
-        rows = rows if _is_scan(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows, "lookup")
+        rows = stored(rows, "lookup")
         # A row's place in its file is as repeatable as its values, and it parts exact copies too.
         hot, deal = HotKeys(rows, on), F.hash(F.monotonically_increasing_id())
     if even_keys or not hot.salts:

@@ -25,9 +25,10 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "global"])
-def test_folds_equal_a_plain_window(cluster_like, keys):
-    rows = skewed_rows(cluster_like)
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+@pytest.mark.parametrize("keys", [["key"], ["key", "value"], []], ids=["grouped", "two keys", "global"])
+def test_folds_equal_a_plain_window(request, session, keys):
+    rows = skewed_rows(request.getfixturevalue(session))
     folded = with_preceding(
         rows,
         keys,
@@ -56,6 +57,11 @@ def test_folds_split_a_hot_group(cluster_like):
     assert largest_share(folded) < 0.18
 
 
+def test_folds_shuffle_ordinary_groups_once(cluster_like):
+    folded = with_preceding(skewed_rows(cluster_like).where("key > 0"), ["key"], ["id"], count=Fold.count())
+    assert plan_of(folded).count("Exchange") == 1
+
+
 def test_dense_ids_follow_the_order_without_gaps(cluster_like):
     numbered = with_dense_ids(skewed_rows(cluster_like), ["key", "id"], "number", start=5).collect()
     in_order = sorted(numbered, key=lambda row: (row.key is not None, row.key, row.id))
