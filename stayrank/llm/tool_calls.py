@@ -56,7 +56,8 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
                       WHEN kind = 'call' AND result_place IS NULL THEN 'no result'
                       WHEN kind = 'result' AND call_place IS NULL THEN 'no call' END"""
     linked = lookup_join(events.where("kind <> 'message'"), links, ["link"], "left")
-    linked = linked.join(_unmet_dependencies(events, links), ["conversation", "place"], "left").withColumns(
+    unmet = materialize(_unmet_dependencies(events, links), "unmet-dependencies")
+    linked = lookup_join(linked, unmet, ["conversation", "place"], "left", even_keys=True).withColumns(
         {
             "problems": F.expr(f"array_compact(concat(problems, coalesce(unmet, array()), array({problem})))"),
             "follows": F.expr("IF(kind = 'result', call_place, NULL)"),
