@@ -3,11 +3,16 @@
 A pass orders the vectors of each label by a string of random-hyperplane bits, so that close vectors tend to be near
 each other, and compares each with a window of its successors. The verified pairs of all passes together connect
 the groups. A window sees only part of a large group, so the links within each group are then counted exactly.
+
+The passes sort short *sketches* in place of the vectors. A vector is fetched for verification only where its window
+holds a similar sketch to which no links lead yet, so most vectors don't travel, however many passes there are.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +28,13 @@ from stayrank.operators.skew import lookup_join, spread
 from stayrank.sources.scratch import materialize
 
 SIGNATURE_BITS = 48
+SKETCH_BITS = 256
+# These passes run first. They join up the large groups, whose members the other passes then needn't compare.
+OPENING_PASSES = 3
 
 # Real embeddings fill the orders less evenly than random ones, which is allowed for by this many bits.
 _SPARE_BITS = 2
+_PASS_ORDER = ["pass", "dimension", "label", "signature", "node"]
 _LENGTH = "sqrt(aggregate({}, 0d, (total, x) -> total + double(x) * x))"
 
 
@@ -50,10 +59,21 @@ class ProjectionSearch:
         """Two of so many vectors meet if they agree in enough leading bits to leave only a window's worth."""
         if vectors <= self.window:
             return 1
-        same_bit = 1 - math.acos(self.min_cosine) / math.pi
-        meeting = same_bit ** (math.log2(vectors / self.window) + _SPARE_BITS)
+        meeting = self._same_bit ** (math.log2(vectors / self.window) + _SPARE_BITS)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-meeting))
 
+    @property
+    def max_sketch_distance(self) -> int:
+        """The sketches of a pair at the threshold differ in more bits with a hundredth of the miss rate."""
+        same, bits = self._same_bit, SKETCH_BITS
+        chances = (math.comb(bits, apart) * (1 - same) ** apart * same ** (bits - apart) for apart in range(bits + 1))
+        return bisect_left(list(accumulate(chances)), 1 - self.miss_rate / 100)
+
+    @property
+    def _same_bit(self) -> float:
+        """The chance that a random hyperplane leaves a pair at the threshold on one side."""
+        return 1 - math.acos(self.min_cosine) / math.pi
+
 
 def near_duplicate_vectors(embeddings: DataFrame, search: ProjectionSearch = ProjectionSearch()) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` reaches the cosine, in double precision.
@@ -78,7 +98,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: ProjectionSearch = Pro
     )
     nodes = materialize(distinct.withColumn("dimension", F.size("vector")), "distinct-vectors")
 
-    components = connected_components(_window_links(nodes, search))
+    components = _components(nodes, search)
     members = components.union(components.selectExpr("component_id AS node", "component_id").distinct())
     linked = _count_links(nodes.select("node", "copies", "vector").join(members, "node"), search)
     labels = nodes.join(linked, "node", "left").selectExpr(
@@ -98,22 +118,65 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _window_links(nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Sort the signatures alone, then bring the vectors to blocks of that order, which overlap by a window."""
+def _components(nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Unite the verified links of all passes. The least node of a component has no row."""
     largest = nodes.groupBy("label", "dimension").count().agg(F.max("count")).first()[0]
-    passes = search.passes(largest or 0)
+    passes = range(search.passes(largest or 0))
+    opening, later = passes[:OPENING_PASSES], passes[OPENING_PASSES:]
+    suspects = _suspects(nodes.withColumn("group", F.col("node")), opening, search)
+    known = materialize(connected_components(_window_links(suspects, nodes, search)), "opening-components")
+    if not later:
+        return known
+    grouped = lookup_join(nodes, known, ["node"], "left", even_keys=True)
+    suspects = _suspects(grouped.withColumn("group", F.coalesce("component_id", "node")), later, search)
+    return connected_components(_window_links(suspects, nodes, search).union(known))
+
+
+def _suspects(nodes: DataFrame, passes: range, search: ProjectionSearch) -> DataFrame:
+    """The places in the passes' orders whose window has a similar sketch from another ``group``."""
+    limit = search.max_sketch_distance
+
+    def sides(units: np.ndarray, bits: int, draw: int) -> np.ndarray:
+        return units @ np.random.default_rng([search.seed, bits, draw]).normal(size=(units.shape[1], bits)) > 0
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimension in batch["dimension"].unique().to_pylist():
                 alike = batch.filter(pc.equal(batch["dimension"], dimension))
                 units = _unit_rows(alike["vector"])
-                for number in range(passes):
-                    planes = np.random.default_rng([search.seed, number]).normal(size=(dimension, SIGNATURE_BITS))
-                    signatures = (units @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))
-                    signed = alike.drop_columns("vector").append_column("signature", pa.array(signatures))
+                sketches = pa.array(map(bytes, np.packbits(sides(units, SKETCH_BITS, 0), axis=1)), pa.binary())
+                sketched = alike.drop_columns("vector").append_column("sketch", sketches)
+                for number in passes:
+                    signatures = sides(units, SIGNATURE_BITS, number) @ (1 << np.arange(SIGNATURE_BITS))
+                    signed = sketched.append_column("signature", pa.array(signatures))
                     yield signed.append_column("pass", pa.repeat(number, len(signed)))
 
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = np.frombuffer(b"".join(batch["sketch"].to_numpy(zero_copy_only=False)), np.uint64)
+            words, groups = packed.reshape(-1, SKETCH_BITS // 64).T.copy(), batch["group"].to_numpy()
+            # The windows at both ends of a batch reach beyond it, so their rows can't be cleared here.
+            suspect = np.ones(len(batch), bool)
+            suspect[search.window : -search.window] = False
+            for gap in range(1, min(search.window + 1, len(batch))):
+                distances = np.bitwise_count(words[:, :-gap] ^ words[:, gap:]).sum(axis=0, dtype=np.uint16)
+                similar = (distances <= limit) & (groups[:-gap] != groups[gap:])
+                suspect[:-gap] |= similar
+                suspect[gap:] |= similar
+            yield batch.select(_PASS_ORDER).filter(suspect)
+
+    described = nodes.select("node", "group", "label", "dimension", "vector")
+    schema = described.drop("vector").schema.add("sketch", "binary").add("signature", "long").add("pass", "long")
+    ordered = described.mapInArrow(sign, schema).orderBy(*_PASS_ORDER)
+    return materialize(ordered.mapInArrow(screen, ordered.select(*_PASS_ORDER).schema), "suspects")
+
+
+def _window_links(suspects: DataFrame, nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Bring the vectors to blocks of the suspects' order, which overlap by a window, and compare them exactly.
+
+    Leaving out the other rows only moves the suspects closer together, so no pair drops out of its window.
+    """
+
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
         ids, units = block["node"].to_numpy(), _unit_rows(block["vector"])
@@ -125,12 +188,10 @@ def _window_links(nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
         gaps, places = np.nonzero(close)
         return spanning_stars(ids[places], ids[places + gaps])
 
-    described = nodes.select("node", "label", "dimension", "vector")
-    schema = described.drop("vector").schema.add("signature", "long").add("pass", "long")
-    signed = materialize(described.mapInArrow(sign, schema), "signatures")
-    ordered = with_dense_ids(signed, ["pass", "dimension", "label", "signature", "node"], "position", start=0)
+    ordered = with_dense_ids(suspects, _PASS_ORDER, "position", start=0)
     blocks = f"sequence(position DIV {search.block_size}, (position + {search.window}) DIV {search.block_size})"
-    placed = ordered.selectExpr("node", "position", f"explode({blocks}) AS block").join(described, "node")
+    placed = ordered.selectExpr("node", "position", f"explode({blocks}) AS block")
+    placed = placed.join(nodes.select("node", "label", "dimension", "vector"), "node")
     return placed.groupBy("dimension", "block").applyInArrow(compare, LINKS)
 
 
