@@ -45,8 +45,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by ``n_tokens`` and ``token_ids``. Null and empty texts have no tokens."""
-    return encode(docs, load_vocabulary())
+    """Replace every row's text by ``n_tokens``, ``token_ids`` and ``decoded_sha256``.
+
+    The digest is of the text that the ids spell, so that a reader can verify its own tokenizer against it. Null and
+    empty texts have no tokens. Other columns are carried along, but for those of these names and ``decoded``.
+    """
+    encoded = encode(docs, load_vocabulary(), decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
