@@ -2,13 +2,14 @@
 
 A turn has ``conv_id``, ``turn``, ``role`` and ``text``. It may also have ``tool_calls``, whose arguments are JSON
 text and which may depend on other calls; a turn of the role ``tool`` answers the call named in ``tool_call_id``.
-Turns become *events*: messages, calls and results. Events are linked by joins and numbered in slices, so no task
-holds a whole conversation.
+Turns become *events*: messages, calls and results. A conversation of ordinary length is shuffled once and
+hash-joined inside a task. A longer one is joined by Spark and numbered in slices, so no task holds it whole.
 """
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,16 +27,22 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_
 
 _TURN_COLUMNS = {"role": "string", "text": "string", "tool_calls": TOOL_CALLS, "tool_call_id": "string"}
 _EVENTS = "array<struct<kind: string, call_id: string, json: string, needs: array<string>, problems: array<string>>>"
+_LINKED_EVENT = "struct<position: bigint, kind: string, call_id: string, json: string, problems: array<string>>"
+_PARTS = f"array<struct<part: bigint, events: array<{_LINKED_EVENT}>>>"
+_COUNTERPART = {"call": "result", "result": "call"}
+# What a turn takes up beside its content.
+_TURN_OVERHEAD_BYTES = 64
 
 # By tool name, the JSON schema of its arguments.
 Tools = Mapping[str, Mapping]
 
 
-def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
-    """One row per event: ``conv_id``, ``position`` from 0, ``offset``, ``kind``, ``call_id``, ``json``, ``problems``.
+def link_tool_calls(turns: DataFrame, tools: Tools, whole_bytes: int = 2**20, part_bytes: int = 2**22) -> DataFrame:
+    """Per ``conv_id``, its ``events``, each with ``position`` from 0, ``kind``, ``call_id``, ``json`` and ``problems``.
 
     Turns keep their order, the calls of a turn come after those they depend on, and a result follows its call from
-    wherever it was logged. ``offset`` is the bytes of JSON ahead of the event in its conversation.
+    wherever it was logged. A conversation with more than ``part_bytes`` of JSON goes on in further rows with rising
+    ``part``, so that every row has a bounded size.
 
     Nothing is dropped. An event's ``problems`` name what is wrong with it: ``unknown tool``, ``unreadable
     arguments`` (they stay as text), a broken schema keyword, ``circular dependency``, ``unknown dependency``,
@@ -45,48 +52,32 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
     Repeated rows count once. Null turn numbers come last, and different rows with one number are ordered by a hash
     of their content. A null ``conv_id`` is one conversation. A null role or text is written as null, except that a
     turn with calls and no text has no message. Other columns are ignored.
-    """
-    events = _events(turns, tools)
-    linkable = events.where("call_id IS NOT NULL")
-    calls = summarise(linkable.where("kind = 'call'"), ["link"], call_place="min(place)")
-    results = summarise(linkable.where("kind = 'result'"), ["link"], result_place="min(place)")
-    links = materialize(calls.join(results.hint("shuffle_hash"), "link", "full"), "call-links")
 
-    problem = """CASE WHEN place <> IF(kind = 'call', call_place, result_place) THEN 'repeated id'
-                      WHEN kind = 'call' AND result_place IS NULL THEN 'no result'
-                      WHEN kind = 'result' AND call_place IS NULL THEN 'no call' END"""
-    linked = lookup_join(events.where("kind <> 'message'"), links, ["link"], "left")
-    unmet = materialize(_unmet_dependencies(events, links), "unmet-dependencies")
-    linked = lookup_join(linked, unmet, ["conversation", "place"], "left", even_keys=True).withColumns(
-        {
-            "problems": F.expr(f"array_compact(concat(problems, coalesce(unmet, array()), array({problem})))"),
-            "follows": F.expr("IF(kind = 'result', call_place, NULL)"),
-        }
-    )
-    placed = union_all([events.where("kind = 'message'"), linked]).selectExpr(
-        "conversation.conv_id",
-        "struct(coalesce(follows, place) AS anchor, kind = 'result' AS answers, place) AS rank",
-        *("kind", "call_id", "json", "problems"),
-    )
-    running = {"position": Fold.count(), "offset": Fold.sum("octet_length(json)")}
-    numbered = with_preceding(placed, ["conv_id"], ["rank"], **running)
-    return numbered.select("conv_id", *running, "kind", "call_id", "json", "problems")
+    A task holds a conversation whole only up to ``whole_bytes``. The result is the same for any value.
+    """
+    for schema in tools.values():
+        check_supported(schema)
+    turns = _keyed(turns)
+    sizes = summarise(turns, ["conversation"], size=f"sum(octet_length(to_json(content)) + {_TURN_OVERHEAD_BYTES})")
+    long = materialize(sizes.where(f"size > {whole_bytes}").select("conversation"), "long-conversations")
+    if long.isEmpty():
+        return _link_whole(turns, tools, part_bytes)
+    ordinary_turns, long_turns = (lookup_join(turns, long, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    return _link_whole(ordinary_turns, tools, part_bytes).union(_link_across_tasks(long_turns, tools, part_bytes))
 
 
-def transcripts(events: DataFrame, part_bytes: int = 4 * 2**20) -> DataFrame:
-    """Join the events of ``link_tool_calls`` into one canonical JSON document per conversation.
+def transcripts(linked: DataFrame) -> DataFrame:
+    """Write each row of ``link_tool_calls`` as one canonical JSON document.
 
-    A conversation beyond ``part_bytes`` goes on in further rows with rising ``part``, so that every row has a
-    bounded size. Beside ``json``, a row has ``n_events``, ``n_calls``, its distinct ``problems`` and ``valid``.
+    Beside ``json``, a row has ``conv_id``, ``part``, ``n_events``, ``n_calls``, its ``problems`` and ``valid``.
     """
-    joined = "array_join(sort_array(collect_list(struct(position, json))).json, ',')"
-    parts = summarise(
-        events,
-        ["conv_id", F.expr(f"`offset` DIV {part_bytes} AS part")],
-        n_events="count(*)",
-        n_calls="count_if(kind = 'call')",
-        problems="sort_array(array_distinct(flatten(collect_set(problems))))",
-        json=f"""concat('{{"events":[', {joined}, ']}}')""",
+    parts = linked.selectExpr(
+        "conv_id",
+        "part",
+        "bigint(size(events)) AS n_events",
+        "bigint(size(filter(events.kind, kind -> kind = 'call'))) AS n_calls",
+        "sort_array(array_distinct(flatten(events.problems))) AS problems",
+        """concat('{"events":[', array_join(events.json, ','), ']}') AS json""",
     )
     return parts.withColumn("valid", F.size("problems") == 0)
 
@@ -112,22 +103,101 @@ def order_calls(calls: list[dict]) -> tuple[list[int], list[int]]:
     return ordered, [place for place, count in enumerate(waiting) if count]
 
 
-def _events(turns: DataFrame, tools: Tools) -> DataFrame:
-    """Split the distinct turns into events, each with its ``place`` in the log and the ``link`` of its call id."""
-    for schema in tools.values():
-        check_supported(schema)
+def _keyed(turns: DataFrame) -> DataFrame:
+    """Each turn's ``content``, its ``conversation`` as a struct in which nulls join, its ``turn`` and a ``tie``."""
     given = {name.lower() for name in turns.columns}
     content = [(F.col(name) if name in given else F.lit(None)).cast(kind) for name, kind in _TURN_COLUMNS.items()]
     content = F.struct(*[column.alias(name) for name, column in zip(_TURN_COLUMNS, content)])
-    arrow_type = to_arrow_type(DataType.fromDDL(_EVENTS))
+    keys = F.struct("conv_id").alias("conversation"), "turn", F.xxhash64(F.to_json(content)).alias("tie")
+    return turns.select(*keys, content.alias("content"))
 
-    @F.arrow_udf(_EVENTS)
-    def events_of(batch: pa.Array) -> pa.Array:
-        return pa.array([list(_events_of_turn(tools, **turn)) for turn in batch.to_pylist()], arrow_type)
 
-    keys = F.struct("conv_id").alias("conversation"), "turn", F.xxhash64(F.to_json(content)).alias("tie")
-    distinct = turns.select(*keys, content.alias("content")).distinct()
-    events = distinct.select("conversation", "turn", "tie", F.posexplode(events_of("content")).alias("step", "event"))
+def _listed(items_of: Callable[..., Iterator[dict]], value: Column, array_type: str) -> Column:
+    """All that ``items_of`` yields for each row's ``value``, as an array."""
+    arrow_type = to_arrow_type(DataType.fromDDL(array_type))
+
+    @F.arrow_udf(array_type)
+    def list_items(batch: pa.Array) -> pa.Array:
+        return pa.array([list(items_of(one.as_py())) for one in batch], arrow_type)
+
+    return list_items(value)
+
+
+def _link_whole(turns: DataFrame, tools: Tools, part_bytes: int) -> DataFrame:
+    def parts_of(log: list[dict]) -> Iterator[dict]:
+        for part, events in groupby(_linked_events(tools, log), lambda event: event["offset"] // part_bytes):
+            yield {"part": part, "events": list(events)}
+
+    in_order = "sort_array(collect_list(struct(turn IS NULL AS unnumbered, turn, tie, content)))"
+    whole = summarise(turns, [F.col("conversation.conv_id").alias("conv_id")], log=in_order)
+    return whole.select("conv_id", F.inline(_listed(parts_of, F.col("log"), _PARTS)))
+
+
+def _linked_events(tools: Tools, log: list[dict]) -> Iterator[dict]:
+    """Link the sorted turns of one conversation through a hash table of the first call and result with each id."""
+    events = [event for turn, _ in groupby(log) for event in _events_of_turn(tools, **turn["content"])]
+    first = {}
+    for place, event in enumerate(events):
+        if event["call_id"] is not None:
+            first.setdefault((event["kind"], event["call_id"]), place)
+
+    def rank(place: int) -> tuple[int, bool]:
+        answers = events[place]["kind"] == "result"
+        return first.get(("call", events[place]["call_id"]), place) if answers else place, answers
+
+    offset = 0
+    for position, place in enumerate(sorted(range(len(events)), key=rank)):
+        event = events[place]
+        problems = [*event["problems"], *_link_problems(event, place, first)]
+        yield event | {"position": position, "offset": offset, "problems": problems}
+        offset += len(event["json"].encode())
+
+
+def _link_problems(event: dict, place: int, first: Mapping[tuple[str, str], int]) -> Iterator[str]:
+    kind, call_id = event["kind"], event["call_id"]
+    if any(first.get(("call", needed), place) > place for needed in event["needs"]):
+        yield "dependency on a later call"
+    if any(("call", needed) not in first for needed in event["needs"]):
+        yield "unknown dependency"
+    if first.get((kind, call_id), place) != place:
+        yield "repeated id"
+    elif kind in _COUNTERPART and (_COUNTERPART[kind], call_id) not in first:
+        yield f"no {_COUNTERPART[kind]}"
+
+
+def _link_across_tasks(turns: DataFrame, tools: Tools, part_bytes: int) -> DataFrame:
+    events = _events(turns, tools)
+    linkable = events.where("call_id IS NOT NULL")
+    calls = summarise(linkable.where("kind = 'call'"), ["link"], call_place="min(place)")
+    results = summarise(linkable.where("kind = 'result'"), ["link"], result_place="min(place)")
+    links = materialize(calls.join(results.hint("shuffle_hash"), "link", "full"), "call-links")
+
+    problem = """CASE WHEN place <> IF(kind = 'call', call_place, result_place) THEN 'repeated id'
+                      WHEN kind = 'call' AND result_place IS NULL THEN 'no result'
+                      WHEN kind = 'result' AND call_place IS NULL THEN 'no call' END"""
+    linked = lookup_join(events.where("kind <> 'message'"), links, ["link"], "left")
+    unmet = materialize(_unmet_dependencies(events, links), "unmet-dependencies")
+    linked = lookup_join(linked, unmet, ["conversation", "place"], "left", even_keys=True).withColumns(
+        {
+            "problems": F.expr(f"array_compact(concat(problems, coalesce(unmet, array()), array({problem})))"),
+            "follows": F.expr("IF(kind = 'result', call_place, NULL)"),
+        }
+    )
+    placed = union_all([events.where("kind = 'message'"), linked]).selectExpr(
+        "conversation.conv_id",
+        "struct(coalesce(follows, place) AS anchor, kind = 'result' AS answers, place) AS rank",
+        *("kind", "call_id", "json", "problems"),
+    )
+    running = {"position": Fold.count(), "offset": Fold.sum("octet_length(json)")}
+    numbered = with_preceding(placed, ["conv_id"], ["rank"], **running)
+    in_order = "sort_array(collect_list(struct(position, kind, call_id, json, problems)))"
+    return summarise(numbered, ["conv_id", F.expr(f"`offset` DIV {part_bytes} AS part")], events=in_order)
+
+
+def _events(turns: DataFrame, tools: Tools) -> DataFrame:
+    """Split the distinct turns into events, each with its ``place`` in the log and the ``link`` of its call id."""
+    own_events = _listed(lambda content: _events_of_turn(tools, **content), F.col("content"), _EVENTS)
+    events = turns.distinct().select("conversation", "turn", "tie", F.posexplode(own_events).alias("step", "event"))
     place = "struct(turn IS NULL AS unnumbered, turn, tie, step) AS place"
     events = events.selectExpr("conversation", "turn", "tie", place, "event.*")
     return materialize(events.withColumn("link", _link("call_id")), "chat-events")
