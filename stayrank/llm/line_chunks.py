@@ -1,10 +1,12 @@
 """Removing runs of lines that repeat across a corpus, found as content-defined chunks.
 
-A hash rolls over the hashes of consecutive lines, and a chunk ends where it is lower than on both sides (local
-extrema; Bjørner, Blass and Gurevich, 2010). A boundary thus depends on a few lines around it, and a shared passage
-is cut the same way wherever it stands. Chunks are matched by hash first, and the matches are compared byte by byte.
+A hash rolls over the hashes of consecutive lines, a *window*, and chooses two kinds of boundary. A chunk ends where
+the hash is lower than on both sides (local extrema; Bjørner, Blass and Gurevich, 2010), so a shared passage is cut
+the same way wherever it stands. It also ends where the hash is unique in the corpus (after Lu, Jin and Du, 2010),
+so a passage is parted from the text around it. Chunks are then compared byte by byte.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.llm.columns import has_word, let
+from stayrank.operators.frames import summarise
 from stayrank.operators.skew import lookup_join
 from stayrank.sources.scratch import materialize
 
@@ -24,37 +27,38 @@ class Chunking:
     min_lines: int = 2
 
     def __post_init__(self):
-        if self.window < 1 or self.min_lines < 2:
-            raise ValueError("Needs a window of at least one line and chunks of at least two.")
+        if not 1 <= self.window <= self.min_lines or self.min_lines < 2:
+            raise ValueError("Needs chunks of at least two lines, and a window that fits into them.")
 
-    def chunks(self, lines: Column) -> Column:
-        """The chunks of an array of lines, each as the ``start`` (from 0) and ``stop`` of its lines."""
+    def windows(self, lines: Column) -> Column:
+        """Each window's ``start`` (from 0) and ``hash``, a cyclic polynomial in the hashes of its lines."""
 
-        def bounds(rolled: Column) -> Column:
-            def ends_chunk(last: Column) -> Column:
-                steps = [sign * step for step in range(1, self.min_lines) for sign in (-1, 1)]
-                lowest = rolled[last] < F.least(*[F.get(rolled, last + step) for step in steps])
-                return last.between(self.min_lines - 1, F.size(lines) - self.min_lines - 1) & lowest
+        def roll(hashes: Column) -> Column:
+            def at(start: Column) -> Column:
+                rotated = [_rotate(hashes[start + self.window - 1 - back], back) for back in range(self.window)]
+                rolled = reduce(lambda one, other: one.bitwiseXOR(other), rotated)
+                return F.struct(start.alias("start"), rolled.alias("hash"))
 
-            lasts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), ends_chunk)
-            return F.array_append(F.transform(lasts, lambda last: last + 1), F.size(lines))
+            last = F.size(hashes) - self.window
+            return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), at))
 
-        def spans(stops: Column) -> Column:
-            starts = F.slice(F.array_prepend(stops, 0), 1, F.size(stops))
-            return F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+        return let(F.transform(lines, _hash), roll)
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, self._roll), bounds), spans)
+    def chunks(self, windows: Column) -> Column:
+        """Cut the lines under consecutive windows into chunks: ``start``, ``stop`` and the first window's ``hash``."""
+        size = F.size(windows) + self.window - 1
+        steps = [sign * step for step in range(1, self.min_lines) for sign in (-1, 1)]
 
-    def _roll(self, hashes: Column) -> Column:
-        """A cyclic polynomial: each step back rotates a line's hash by one more bit."""
+        def ends_chunk(last: Column) -> Column:
+            own, *others = (F.get(windows, last + step)["hash"] for step in (0, *steps))
+            # A run of equal lines has no lowest hash, and is cut at even steps.
+            lowest = F.when((last + 1) % self.min_lines == 0, own <= F.least(*others)).otherwise(own < F.least(*others))
+            return last.between(self.min_lines - 1, size - self.min_lines - 1) & lowest
 
-        def at(_: Column, place: Column) -> Column:
-            earlier = [F.coalesce(F.get(hashes, place - back), F.lit(0)) for back in range(self.window)]
-            rotated = [_rotate(line_hash, back) for back, line_hash in enumerate(earlier)]
-            return reduce(lambda one, other: one.bitwiseXOR(other), rotated)
+        def placed(span: Column) -> Column:
+            return windows[span["start"]].withField("stop", windows[0]["start"] + span["stop"])
 
-        return F.transform(hashes, at)
+        return F.transform(_cut(size, ends_chunk), placed)
 
 
 def remove_repeated_chunks(
@@ -67,19 +71,15 @@ def remove_repeated_chunks(
     so do null, empty and one-line texts; a whole copy of a longer text becomes empty. Repeated rows are one document
     and come out alike. Other columns are carried along, unless the count replaces them.
     """
-    suspects = _chunks_with_repeated_hashes(documents, chunking)
+    suspects = _suspect_spans(documents, chunking)
     # Both joins take whole rows by the same key, so the second one reuses the shuffle of the first.
     rows = documents.select(_key(), F.struct("*").alias("document")).hint("merge")
     own_lines = let(F.col("document"), lambda document: F.split(document["text"], "\n"))
 
-    def spell_out(lines: Column) -> Column:
-        return F.transform("spans", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
-
-    compared = rows.join(suspects, "key").select("key", F.inline(let(own_lines, spell_out)))
-    firsts = compared.groupBy(_hash(F.col("content")), "content").agg(F.min(F.struct("key", "span")).alias("first"))
-    staying = firsts.select("first.*").groupBy("key").agg(F.collect_list("span").alias("staying"))
+    staying = _staying_chunks(rows.join(suspects, "key"), own_lines, chunking.min_lines)
+    chunks = F.filter("spans", lambda span: ~span["witness"])
     going = suspects.join(staying, "key", "left").select(
-        "key", F.array_except(_line_numbers("spans"), _line_numbers("staying")).alias("removed")
+        "key", F.array_except(_line_numbers(chunks), _line_numbers(F.col("staying"))).alias("removed")
     )
 
     def remainder(lines: Column) -> Column:
@@ -92,21 +92,59 @@ def remove_repeated_chunks(
     return rows.join(going, "key", "left").select(F.inline(F.array(rewritten)))
 
 
-def _chunks_with_repeated_hashes(documents: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document ``key``, the ``spans`` of the chunks whose hash occurs more than once in the corpus."""
+def _suspect_spans(documents: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per document ``key``, the ``spans`` of lines whose bytes have to be compared. Only hashes are shuffled.
+
+    These are its chunks of repeated windows. The text that first held a passage may be cut elsewhere than those
+    that borrow it, so it also lends a ``witness``: the lines at which a chunk's first window was first seen.
+    """
+    windows = documents.select(_key(), F.inline(chunking.windows(F.split("text", "\n"))))
+    windows = materialize(windows, "line-windows")
+    repeated = summarise(windows, ["hash"], times="count(*)").where("times > 1").select("hash")
+    shared = lookup_join(windows, materialize(repeated, "repeated-hashes"), ["hash"], "left_semi")
+
+    by_document = summarise(shared, ["key"], windows="sort_array(collect_set(struct(start, hash)))")
+    runs = by_document.select("key", F.explode(_consecutive_runs(F.col("windows"))).alias("run"))
+    chunks = materialize(runs.select("key", F.inline(chunking.chunks(F.col("run")))), "chunks")
+
+    origins = summarise(shared, ["hash"], origin="min(struct(key, start))")
+    witnesses = chunks.selectExpr("hash", "stop - start AS lines").distinct().join(origins, "hash")
+    spans = chunks.selectExpr("key", "start", "stop", "false AS witness").union(
+        witnesses.selectExpr("origin.key", "origin.start", "origin.start + lines", "true")
+    )
+    return materialize(summarise(spans, ["key"], spans="collect_list(struct(start, stop, witness))"), "suspect-spans")
+
+
+def _staying_chunks(suspects: DataFrame, own_lines: Column, min_lines: int) -> DataFrame:
+    """Per ``key``, the chunks that are ``staying``: the first with their bytes, and those with too few words."""
+
+    def spell_out(lines: Column) -> Column:
+        return F.transform("spans", lambda span: F.struct(span.alias("span"), _slice(lines, span).alias("lines")))
+
+    spelled = suspects.select("key", F.inline(let(own_lines, spell_out)))
+    content, place = F.array_join("lines", "\n").cast("binary"), F.struct("key", "span")
+    on_its_own = F.when(F.size(F.filter("lines", has_word)) < min_lines, place)
+    firsts = spelled.groupBy(_hash(content), content, on_its_own).agg(F.min(place).alias("first")).select("first.*")
+    return summarise(firsts.where("NOT span.witness"), ["key"], staying="collect_list(span)")
+
+
+def _consecutive_runs(windows: Column) -> Column:
+    def ends_run(last: Column) -> Column:
+        return F.get(windows, last + 1)["start"] > windows[last]["start"] + 1
+
+    return F.transform(_cut(F.size(windows), ends_run), lambda span: _slice(windows, span))
+
 
-    def hashed(lines: Column) -> Column:
-        worded = F.filter(
-            chunking.chunks(lines), lambda span: F.size(F.filter(_slice(lines, span), has_word)) >= chunking.min_lines
-        )
-        return F.transform(worded, lambda span: span.withField("hash", _hash(_content(lines, span))))
+def _cut(size: Column, ends_span: Callable[[Column], Column]) -> Column:
+    """Cut the places below ``size`` into spans of a ``start`` and a ``stop``, after each place that ends one."""
 
-    chunks = documents.select(_key(), F.inline(let(F.split("text", "\n"), hashed)))
-    chunks = materialize(chunks.select("key.*", "start", "stop", "hash"), "chunks")
-    repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-chunks")
-    suspects = lookup_join(chunks, repeated, ["hash"], "left_semi")
-    by_document = suspects.groupBy(F.struct("doc_id", "text_hash").alias("key"))
-    return materialize(by_document.agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "suspect-chunks")
+    def spans(lasts: Column) -> Column:
+        def up_to(last: Column, number: Column) -> Column:
+            return F.struct(F.coalesce(F.get(lasts, number - 1) + 1, F.lit(0)).alias("start"), (last + 1).alias("stop"))
+
+        return F.transform(lasts, up_to)
+
+    return let(F.filter(F.sequence(F.lit(0), size - 1), lambda last: (last == size - 1) | ends_span(last)), spans)
 
 
 def _rotate(bits: Column, by: int) -> Column:
@@ -118,18 +156,15 @@ def _key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def _slice(lines: Column, span: Column) -> Column:
-    return F.transform(F.sequence(span["start"], span["stop"] - 1), lambda number: lines[number])
-
-
-def _content(lines: Column, span: Column) -> Column:
-    return F.array_join(_slice(lines, span), "\n").cast("binary")
+def _slice(values: Column, span: Column) -> Column:
+    """Unlike the built-in slice, this doesn't copy the whole array. Places beyond the end give null."""
+    return F.transform(F.sequence(span["start"], span["stop"] - 1), lambda place: F.get(values, place))
 
 
 def _hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _line_numbers(spans: str) -> Column:
+def _line_numbers(spans: Column) -> Column:
     numbers = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["stop"] - 1)))
     return F.coalesce(numbers, F.array())

@@ -1,35 +1,61 @@
 """Chunking and chunk removal against a plain pass over the corpus."""
 
+import random
+from collections import defaultdict
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stayrank.llm import jobs, line_chunks
-from stayrank.llm.line_chunks import remove_repeated_chunks
+from stayrank.llm.line_chunks import Chunking, remove_repeated_chunks
 from tests.llm import corpus
 from tests.support import assert_same_rows, sql_rows
 
 PASSAGE = corpus.prose("shared", 600)
 
 
-def chunked_plainly(lines):
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-    rotated = [0, *((one << 1 | one >> 63) % 2**64 for one in hashes)]
-    rolled = [(one ^ earlier ^ 2**63) for one, earlier in zip(hashes, rotated)]
-    cuts = [at + 1 for at in range(1, len(lines) - 2) if rolled[at] < min(rolled[at - 1], rolled[at + 1])]
-    return [tuple(lines[start:stop]) for start, stop in pairwise([0, *cuts, len(lines)])]
+def line_hash(line):
+    return xxh64_intdigest(line.encode(), 42)
 
 
-def removed_plainly(rows):
+def rolled_plainly(lines, hash_of):
+    return [(one << 1 | one >> 63) % 2**64 ^ other ^ 2**63 for one, other in pairwise(map(hash_of, lines))]
+
+
+def chunked_plainly(rolled, places):
+    """The (start, stop) of the chunks that have two lines or more."""
+    shared = {at for at, one in enumerate(rolled) if len(places[one]) > 1}
+    cuts, run_start = [0], 0
+    for at, one in enumerate(rolled):
+        if at not in shared:
+            cuts.append(run_start := at + 1)
+        elif {at - 1, at + 1} <= shared and one < min(rolled[at - 1], rolled[at + 1]) + (at - run_start) % 2:
+            cuts.append(at + 1)
+    return [(start, stop) for start, stop in pairwise([*cuts, len(rolled) + 1]) if stop - start > 1]
+
+
+def removed_plainly(rows, hash_of=line_hash):
+    ordered = sorted(set(rows), key=lambda row: (row[0] is not None, row[0]))
+    texts = [[] if text is None else text.split("\n") for _, text in ordered]
+    rolled, places = [rolled_plainly(lines, hash_of) for lines in texts], defaultdict(list)
+    for number, hashes in enumerate(rolled):
+        for at, one in enumerate(hashes):
+            places[one].append((number, at))
     seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
-        lines, kept = [] if text is None else text.split("\n"), []
-        for chunk in chunked_plainly(lines):
-            if chunk not in seen or sum(map(bool, map(corpus.words, chunk))) < 2:
-                kept += chunk
+    for number, ((doc_id, text), lines) in enumerate(zip(ordered, texts)):
+        going = set()
+        for start, stop in chunked_plainly(rolled[number], places):
+            chunk = tuple(lines[start:stop])
+            origin, at = places[rolled[number][start]][0]
+            if (origin, at) != (number, start):
+                seen.add(tuple(texts[origin][at : at + len(chunk)]))
+            if chunk in seen and sum(map(bool, map(corpus.words, chunk))) >= 2:
+                going.update(range(start, stop))
             seen.add(chunk)
-        results[doc_id, text] = doc_id, None if text is None else "\n".join(kept), len(lines) - len(kept)
+        kept = [line for at, line in enumerate(lines) if at not in going]
+        results[doc_id, text] = doc_id, None if text is None else "\n".join(kept), len(going)
     return [results[row] for row in rows]
 
 
@@ -47,18 +73,42 @@ def test_repeats_go_wherever_they_stand_and_the_first_stays(cluster_like):
     corpus.assert_clashing_columns_kept(found)
 
     by_id = {row.doc_id: row for row in found}
-    assert {doc_id for doc_id, row in by_id.items() if row.n_removed_lines} == {2, 3, 4, 5, 11, 12, 26, 27}
+    assert {doc_id for doc_id, row in by_id.items() if row.n_removed_lines} == {2, 3, 4, 5, 11, 12, 26, 27, 30}
     assert by_id[11].text == ""
+    assert by_id[12].text == corpus.prose("own", 240)
+    assert by_id[30].text == "same\nsame\n"
     for number in range(2, 6):
-        assert 40 <= by_id[number].n_removed_lines <= 50
-        assert by_id[number].text.startswith(corpus.prose(number, 12 * number))
+        assert by_id[number].n_removed_lines == 50
+        assert by_id[number].text == f"{corpus.prose(number, 12 * number)}\nThe end of {number}."
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4)], ids=str)
+def test_a_borrowed_passage_goes_to_its_last_line_even_if_its_source_has_a_copy(spark, chunking):
+    source = corpus.prose("source", 2400).split("\n")
+    rows = [(0, "\n".join(source)), (100, "\n".join(source))]
+    expected = [rows[0], (100, "")]
+    for length in range(1, 12):
+        before, after = corpus.prose(f"before {length}", 36), corpus.prose(f"after {length}", 36)
+        rows.append((length, "\n".join([before, *source[15 * length :][:length], after])))
+        expected.append(rows[-1] if length < chunking.min_lines else (length, f"{before}\n{after}"))
+    found = remove_repeated_chunks(corpus.documents(spark, rows), chunking)
+    assert_same_rows(found.select("doc_id", "text").collect(), expected)
+
+
+def test_tangled_repeats_match_a_plain_pass_and_no_line_leaves_the_corpus(spark):
+    rng, lines = random.Random(1), ["", *(f"line {number}" for number in range(25))]
+    rows = [(number, "\n".join(rng.choices(lines, k=rng.randint(1, 14)))) for number in range(300)]
+    found = remove_repeated_chunks(corpus.documents(spark, rows)).select("doc_id", "text", "n_removed_lines").collect()
+    assert_same_rows(found, removed_plainly(rows))
+    assert {line for row in found for line in row.text.split("\n")} == set(lines)
 
 
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
-    monkeypatch.setattr(line_chunks, "_hash", lambda content: F.length(content) % 2)
+    monkeypatch.setattr(line_chunks, "_hash", lambda content: F.length(content).cast("bigint") % 2)
     rows = rows_with_repeats()[:16]
-    found = remove_repeated_chunks(corpus.documents(spark, rows)).select("doc_id", "text", "n_removed_lines")
-    assert_same_rows(found.collect(), removed_plainly(rows))
+    found = remove_repeated_chunks(corpus.documents(spark, rows)).select("doc_id", "text", "n_removed_lines").collect()
+    assert_same_rows(found, removed_plainly(rows, lambda line: len(line) % 2))
+    assert {line for row in found for line in row.text.split("\n")} == set("\n".join(dict(rows).values()).split("\n"))
 
 
 def test_the_texts_are_shuffled_once(spark, tiny_dir):
