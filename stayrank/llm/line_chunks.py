@@ -100,8 +100,10 @@ def _suspect_spans(documents: DataFrame, chunking: Chunking) -> DataFrame:
     """
     windows = documents.select(_key(), F.inline(chunking.windows(F.split("text", "\n"))))
     windows = materialize(windows, "line-windows")
-    repeated = summarise(windows, ["hash"], times="count(*)").where("times > 1").select("hash")
-    shared = lookup_join(windows, materialize(repeated, "repeated-hashes"), ["hash"], "left_semi")
+    # A plain count would take a repeated row for a second place.
+    places = summarise(windows, ["hash"], one="min(xxhash64(key, start))", other="max(xxhash64(key, start))")
+    repeated = materialize(places.where("one <> other").select("hash"), "repeated-hashes")
+    shared = lookup_join(windows, repeated, ["hash"], "left_semi")
 
     by_document = summarise(shared, ["key"], windows="sort_array(collect_set(struct(start, hash)))")
     runs = by_document.select("key", F.explode(_consecutive_runs(F.col("windows"))).alias("run"))

@@ -91,8 +91,9 @@ def test_a_borrowed_passage_goes_to_its_last_line_even_if_its_source_has_a_copy(
         before, after = corpus.prose(f"before {length}", 36), corpus.prose(f"after {length}", 36)
         rows.append((length, "\n".join([before, *source[15 * length :][:length], after])))
         expected.append(rows[-1] if length < chunking.min_lines else (length, f"{before}\n{after}"))
-    found = remove_repeated_chunks(corpus.documents(spark, rows), chunking)
-    assert_same_rows(found.select("doc_id", "text").collect(), expected)
+    for repeats in (1, 2):
+        found = remove_repeated_chunks(corpus.documents(spark, rows * repeats), chunking)
+        assert_same_rows(found.select("doc_id", "text").collect(), expected * repeats)
 
 
 def test_tangled_repeats_match_a_plain_pass_and_no_line_leaves_the_corpus(spark):
