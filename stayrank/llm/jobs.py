@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayrank.llm.bpe import Vocabulary, encode
 from stayrank.llm.columns import or_empty
 from stayrank.llm.embeddings import ProjectionSearch, near_duplicate_vectors
-from stayrank.llm.language_model import score_documents
+from stayrank.llm.language_model import SHARD_BYTES, score_documents
 from stayrank.llm.line_chunks import remove_repeated_chunks
 from stayrank.llm.mixing import MixRules, cyclic_weights, plan_mix
 from stayrank.llm.quality import judge_quality
@@ -80,10 +80,10 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, *, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Score every document with a language model learned from four fifths of them."""
     trained = F.expr("crc32(CAST(doc_id AS STRING)) % 5 <> 1")
-    return score_documents(read_documents(spark, data_dir), trained).selectExpr(
+    return score_documents(read_documents(spark, data_dir), trained, shard_bytes=shard_bytes).selectExpr(
         "doc_id", "NOT trained AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     )
 

@@ -23,16 +23,19 @@ from xxhash import xxh64_intdigest
 
 from stayrank.functions.randomness import SEED
 from stayrank.llm import packets
-from stayrank.llm.arrays import bucket_of, scramble, sum_by, text_blocks
+from stayrank.llm.arrays import scramble, sum_by, text_blocks
 from stayrank.llm.columns import or_empty
-from stayrank.llm.packets import Inbox, Packet, exchange, send
+from stayrank.llm.packets import Inbox, Packet, Shards, send
 from stayrank.llm.seating import draw_tables
 
 # Log probabilities are added as whole multiples of this unit, so that their sums don't depend on the order.
 LOG_UNIT = 2.0**-32
 BASE_PSEUDOCOUNT = 0.5
+SHARD_BYTES = 10 * 2**20
 # A pair in more of a block's documents than this is popular, and its shard isn't told which they are.
 POPULAR_ABOVE = 64
+# Where a task has less text than this for each shard, a second shuffle through relays costs less than tiny packets.
+RELAY_BELOW_BYTES = 1024
 
 # What the home of a block knows about its documents, and about their uses of popular pairs.
 _BLOCK_TOPICS = "block row doc_id lacks_id trained popular_block popular_row popular_ticket popular_times".split()
@@ -68,7 +71,7 @@ class PitmanYor:
 
 
 def score_documents(
-    documents: DataFrame, train_on: Column, model: PitmanYor = PitmanYor(), shard_bytes: int = 10 * 2**20
+    documents: DataFrame, train_on: Column, model: PitmanYor = PitmanYor(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Learn from the documents for which ``train_on`` holds, and score all of them.
 
@@ -81,26 +84,27 @@ def score_documents(
     along, repeated rows each count, and other columns are ignored. Without training rows every token is the unknown
     word, with probability 1. Rounding aside, the result doesn't depend on how the input is split.
 
-    A task handles about ``shard_bytes`` of text and needs some thirty times that in memory. Every shard exchanges
-    packets with every other, so set it as high as the executors allow.
+    A task handles about ``shard_bytes`` of text and needs some thirty times that in memory. Set it as high as
+    the executors allow: once shards outnumber its kibibytes, every exchange takes two shuffles, for the same result.
     """
     spark = documents.sparkSession
     texts = documents.select(
         F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), train_on.eqNullSafe(True).alias("trained")
     )
     size = texts.agg(F.sum(F.octet_length("text") + F.lit(1).cast("bigint"))).first()[0] or 0
-    shards = max(-(-size // shard_bytes), spark.sparkContext.defaultParallelism)
+    count = max(-(-size // shard_bytes), spark.sparkContext.defaultParallelism)
+    shards = Shards(count, relayed=shard_bytes < count * RELAY_BELOW_BYTES)
     steps = _Steps(model, shards, shard_bytes)
 
     # Sorting first gives the same blocks, named by the same serial numbers, when a task has to run again.
     numbered = texts.sortWithinPartitions(*texts.columns).withColumn("serial", F.monotonically_increasing_id())
-    tokens = numbered.mapInArrow(steps.deal_tokens, packets.SCHEMA).repartitionById(shards, "shard")
-    counts = exchange(steps.count_words, shards, exchange(steps.count_pairs, shards, tokens))
-    seating = exchange(partial(steps.seat_root, 0), shards, counts)
+    tokens = shards.deliver(numbered.mapInArrow(steps.deal_tokens, packets.SCHEMA))
+    counts = shards.exchange(steps.count_words, shards.exchange(steps.count_pairs, tokens))
+    seating = shards.exchange(partial(steps.seat_root, 0), counts)
     for sweep in range(1, steps.sweeps + 1):
-        seating = exchange(partial(steps.seat_contexts, sweep), shards, seating, counts)
-        seating = exchange(partial(steps.seat_root, sweep), shards, seating, counts)
-    sums = exchange(steps.score_tokens, shards, seating, tokens)
+        seating = shards.exchange(partial(steps.seat_contexts, sweep), seating, counts)
+        seating = shards.exchange(partial(steps.seat_root, sweep), seating, counts)
+    sums = shards.exchange(steps.score_tokens, seating, tokens)
     scores = packets.per_shard(_add_up, _SCORES, sums, None)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -129,10 +133,10 @@ def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 class _Pairs:
     """The distinct word pairs of a shard. Its words are listed by home, the order in which answers arrive."""
 
-    def __init__(self, inbox: Inbox, shards: int):
+    def __init__(self, inbox: Inbox, shards: Shards):
         encoded = inbox.words("context", "word").dictionary_encode()
         hashes = _hash_words(encoded.dictionary)
-        homes = bucket_of(hashes, shards)
+        homes = shards.home_of(hashes)
         order = np.argsort(homes, kind="stable")
         self.words, self.hashes, self.homes = encoded.dictionary.take(order), hashes[order], homes[order]
         context, word = np.argsort(order)[encoded.indices.to_numpy()].reshape(2, -1)
@@ -148,7 +152,7 @@ class _Steps:
     """What a shard does between two shuffles. Seatings are stated as *extra* tables, beyond one per dish."""
 
     model: PitmanYor
-    shards: int
+    shards: Shards
     block_bytes: int
 
     @property
@@ -172,21 +176,21 @@ class _Steps:
         pair, row = np.divmod(uses, len(block))
         context, word = np.divmod(pairs, len(words))
         hashes, trained = _hash_words(words), block["trained"].to_numpy(zero_copy_only=False)
-        shard = bucket_of(_hash_pairs(hashes[context], hashes[word]), self.shards)
+        shard = self.shards.home_of(_hash_pairs(hashes[context], hashes[word]))
         popular = np.bincount(pair) > POPULAR_ABOVE
         withheld = popular[pair]
         user = np.where(withheld, (len(block) - 1 + np.cumsum(popular))[pair], row)
         told = ~withheld | (np.diff(pair, prepend=-1) > 0)
-        yield from send(
+        yield from self.shards.scatter(
             shard,
             context=words.take(context),
             word=words.take(word),
             trained_occurrences=sum_by(pair, times * trained[row], len(pairs)),
             users=np.bincount(pair[told]),
         )
-        yield from send(shard[pair[told]], user=user[told], times=np.where(withheld, 1, times)[told])
+        yield from self.shards.scatter(shard[pair[told]], user=user[told], times=np.where(withheld, 1, times)[told])
         yield from send(
-            int(bucket_of(np.array([name]), self.shards)[0]),
+            int(self.shards.home_of(np.array([name]))[0]),
             block=np.full(len(block), name),
             row=np.arange(len(block)),
             doc_id=block["doc_id"].fill_null(0).to_numpy(),
@@ -214,13 +218,13 @@ class _Steps:
             dish_key=_hash_pairs(pairs.hashes[context], pairs.hashes[word]) >> 40,
             watched_home=pairs.homes[watched],
         )
-        yield from send(
+        yield from self.shards.scatter(
             pairs.homes,
+            watched=watched,
             word=pairs.words,
             count=sum_by(pairs.word, pairs.customers, size),
             contexts=sum_by(pairs.word, served, size),
             followers=sum_by(pairs.context, served, size),
-            watched=watched,
         )
 
     def count_words(self, inbox: Inbox) -> Iterator[Packet]:
@@ -259,7 +263,8 @@ class _Steps:
         chances = self._chances(inbox.numbers("dish_key"), f"contexts {sweep}")
         extra = draw_tables(customers, self.model.discount, new_table, chances) - 1
         homes = inbox.numbers("watched_home")
-        yield from send(homes, as_word=sum_by(word, extra, len(homes)), as_context=sum_by(context, extra, len(homes)))
+        as_word, as_context = sum_by(word, extra, len(homes)), sum_by(context, extra, len(homes))
+        yield from self.shards.scatter(homes, as_word=as_word, as_context=as_context)
         yield from send(inbox.shard, dish_extra=extra, earlier_totals=totals)
         if sweep > self.model.burn_in:
             earlier = inbox.numbers("dish_extra_sum") if sweep > self.model.burn_in + 1 else 0
@@ -295,8 +300,8 @@ class _Steps:
             return
         yield from inbox.keep("dish_extra")
         yield from send(inbox.shard, own_root_tables=tables, **samples)
-        yield from self._to_all("totals", totals)
-        yield from send(
+        yield from self.shards.add_for_all("totals", totals)
+        yield from self.shards.scatter(
             inbox.numbers("watcher"),
             root_customers=customers[watched],
             root_tables=tables[watched],
@@ -305,10 +310,10 @@ class _Steps:
 
     def _answer(self, inbox: Inbox, topics: dict[str, np.ndarray]) -> Iterator[Packet]:
         """Give every shard the sampled totals, and the sampled figures of the words that it reported."""
-        word = inbox.numbers("asked_word")
+        asker, word = inbox.numbers("asker"), inbox.numbers("asked_word")
         for topic in [topic for topic in topics if topic.startswith("totals")]:
-            yield from self._to_all(topic, topics.pop(topic))
-        yield from send(inbox.numbers("asker"), **{topic: values[word] for topic, values in topics.items()})
+            yield from self.shards.add_for_all(topic, topics.pop(topic))
+        yield from self.shards.scatter(asker, **{topic: values[word] for topic, values in topics.items()})
 
     def score_tokens(self, inbox: Inbox) -> Iterator[Packet]:
         """Average each pair's probability over the samples, and sum the logarithms by document."""
@@ -334,8 +339,8 @@ class _Steps:
         def by_user(per_pair: np.ndarray) -> np.ndarray:
             return sum_by(place, per_pair.astype(np.int64)[pair] * times, len(users))
 
-        yield from send(
-            bucket_of(blocks, self.shards)[users // width],
+        yield from self.shards.scatter(
+            self.shards.home_of(blocks)[users // width],
             scored_block=blocks[users // width],
             scored_user=users % width,
             tokens=sum_by(place, times, len(users)),
@@ -349,10 +354,6 @@ class _Steps:
     def _sample_topics(self, last_sweep: int) -> list[str]:
         return [topic for sweep in range(self.model.burn_in + 1, last_sweep + 1) for topic in _topics_of_sample(sweep)]
 
-    def _to_all(self, topic: str, values: np.ndarray) -> Iterator[Packet]:
-        ((_, _, payload),) = send(0, **{topic: values})
-        return ((shard, topic, payload) for shard in range(self.shards))
-
     def _chances(self, keys: np.ndarray, purpose: str) -> np.ndarray:
         """A number in [0, 1) for each key, the same wherever and however often it is drawn."""
         salt = np.uint64(xxh64_intdigest(f"{purpose}:{self.model.seed}".encode()))

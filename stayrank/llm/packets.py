@@ -2,22 +2,37 @@
 
 A Spark row per token takes several times the size of the text itself. Here a task puts all that it has for one
 shard under one topic into a single row. Spark shuffles these rows and hands every shard its own.
+
+With n shards that makes n * n rows, which grow tiny as n grows. Many shards are therefore reached in two shuffles,
+as in a tree aggregation: a *relay* merges what a range of senders has for a range of shards.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayrank.llm.arrays import bucket_of
 
 SCHEMA = "shard int, sender bigint, topic string, payload binary"
 
 # Every packed word ends in this byte, which can't be part of a word.
 WORD_END = b" "
 
+# Prefixes of the topics that a relay opens: values, their shards, and terms of a sum.
+_FOR_RELAY = "relay "
+_VALUES, _ADDRESSES, _TERMS = (f"{_FOR_RELAY}{kind}:" for kind in ("values", "addresses", "terms"))
+# The prefix under which a relay tells whose values it passes on.
+_SENDERS = "senders:"
+
 Packet = tuple[int, str, bytes]
 Values = np.ndarray | pa.LargeBinaryArray
 
@@ -78,7 +93,11 @@ class Inbox:
         return np.concatenate([np.empty(0, np.int64), *(self._unpack(payload) for _, payload in self._packets[topic])])
 
     def senders(self, topic: str) -> tuple[np.ndarray, np.ndarray]:
-        """Who sent numbers under the topic, and how many each."""
+        """Who sent numbers under the topic, which must have been the first in its call, and how many each."""
+        if self._packets[_SENDERS + topic]:
+            senders = self.numbers(_SENDERS + topic)
+            starts = np.flatnonzero(np.diff(senders, prepend=-1))
+            return senders[starts], np.diff(starts, append=len(senders))
         runs = [(sender, len(self._unpack(payload))) for sender, payload in self._packets[topic]]
         return tuple(np.array(runs, np.int64).reshape(-1, 2).T)
 
@@ -88,6 +107,14 @@ class Inbox:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
+    def values(self, topic: str) -> Values:
+        """Words, whose packets are bare compressed frames, or else numbers."""
+        _, payload = self._packets[topic][0]
+        return self.words(topic) if payload.startswith(zstandard.FRAME_HEADER) else self.numbers(topic)
+
+    def topics_after(self, prefix: str) -> list[str]:
+        return [topic.removeprefix(prefix) for topic in self._packets if topic.startswith(prefix)]
+
     def keep(self, *topics: str) -> Iterator[Packet]:
         """Pass topics that this shard sent to itself on to its next step, unopened."""
         return ((self.shard, topic, payload) for topic in topics for _, payload in self._packets[topic])
@@ -108,9 +135,72 @@ def per_shard(step: Callable[[Inbox], pa.Table], schema: str, packets: DataFrame
     return both.applyInArrow(lambda key, own, other: step(Inbox(key[0].as_py(), own, other)), schema)
 
 
-def exchange(
-    step: Callable[[Inbox], Iterable[Packet]], shards: int, packets: DataFrame, more: DataFrame | None = None
-) -> DataFrame:
-    """Run ``step`` on every shard and deliver what it sends."""
-    sent = per_shard(lambda inbox: as_rows(step(inbox), inbox.shard), SCHEMA, packets, more)
-    return sent.repartitionById(shards, "shard")
+@dataclass(frozen=True)
+class Shards:
+    """So many shards, reached directly or ``relayed``. The same values arrive either way.
+
+    The relays form a square, with a row for each range of senders and a column for each range of shards. A task
+    then writes only as many packets per topic as the square is wide.
+    """
+
+    count: int
+    relayed: bool = False
+
+    def home_of(self, keys: np.ndarray) -> np.ndarray:
+        return bucket_of(keys, self.count)
+
+    def scatter(self, shards: np.ndarray, **topics: Values) -> Iterator[Packet]:
+        """Address each value to its shard. Values for the same shard keep their order."""
+        if not self.relayed:
+            return send(shards, **topics)
+        order = np.argsort(shards, kind="stable")
+        columns, addresses = np.divmod(shards[order], self._side)
+        wrapped = {_VALUES + topic: values.take(order) for topic, values in topics.items()}
+        return send(columns, **wrapped, **{_ADDRESSES + ",".join(topics): addresses})
+
+    def add_for_all(self, topic: str, terms: np.ndarray) -> Iterator[Packet]:
+        """Give every shard these terms of a sum over all senders. Relays pass on partial sums in their place."""
+        if self.relayed:
+            return _copies(range(-(-self.count // self._side)), _TERMS + topic, terms)
+        return _copies(range(self.count), topic, terms)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Partition packets by the shard that they are meant for."""
+        if self.relayed:
+            # Shards as senders keep their order through the rows. Other senders get a fixed one.
+            row = f"IF(sender < {self.count}, sender DIV {self._side}, pmod(xxhash64(sender), {self._side}))"
+            relay = F.expr(f"int(IF(startswith(topic, '{_FOR_RELAY}'), {row} * {self._side} + shard, shard))")
+            at_relays = sent.withColumn("shard", relay).repartitionById(self._side**2, "shard")
+            sent = at_relays.groupBy("shard").applyInArrow(lambda key, own: self._relay(key[0].as_py(), own), SCHEMA)
+        return sent.repartitionById(self.count, "shard")
+
+    def exchange(
+        self, step: Callable[[Inbox], Iterable[Packet]], packets: DataFrame, more: DataFrame | None = None
+    ) -> DataFrame:
+        """Run ``step`` on every shard and deliver what it sends."""
+        return self.deliver(per_shard(lambda inbox: as_rows(step(inbox), inbox.shard), SCHEMA, packets, more))
+
+    @property
+    def _side(self) -> int:
+        return math.isqrt(self.count - 1) + 1
+
+    def _relay(self, relay: int, packets: pa.Table) -> pa.Table:
+        opened = pc.starts_with(packets["topic"], _FOR_RELAY)
+        merged = as_rows(self._merge(Inbox(relay, packets.filter(opened))), relay)
+        return pa.concat_tables([merged, packets.filter(pc.invert(opened)).cast(merged.schema)])
+
+    def _merge(self, inbox: Inbox) -> Iterator[Packet]:
+        first = inbox.shard % self._side * self._side
+        for listed in inbox.topics_after(_ADDRESSES):
+            topics = {topic: inbox.values(_VALUES + topic) for topic in listed.split(",")}
+            topics[_SENDERS + next(iter(topics))] = np.repeat(*inbox.senders(_ADDRESSES + listed))
+            yield from send(first + inbox.numbers(_ADDRESSES + listed), **topics)
+        for topic in inbox.topics_after(_TERMS):
+            senders, _ = inbox.senders(_TERMS + topic)
+            sums = inbox.numbers(_TERMS + topic).reshape(len(senders), -1).sum(axis=0)
+            yield from _copies(range(first, min(first + self._side, self.count)), topic, sums)
+
+
+def _copies(shards: range, topic: str, values: np.ndarray) -> Iterator[Packet]:
+    ((_, _, payload),) = send(0, **{topic: values})
+    return ((shard, topic, payload) for shard in shards)

@@ -136,9 +136,26 @@ def test_odd_rows_are_counted_exactly_however_they_are_split(spark, monkeypatch)
     assert corpus.final_plan(scored).count("MapInArrow") == 1
 
 
+def test_relays_change_no_score(spark, monkeypatch):
+    rows = [*((number, corpus.prose(number)) for number in range(20)), *corpus.odd_rows()]
+    table, trained = corpus.documents(spark, rows).repartition(3), F.col("doc_id") % 3 != 0
+    brief = PitmanYor(burn_in=1, samples=2)
+    direct = score_documents(table, trained, brief)
+    monkeypatch.setattr(language_model, "RELAY_BELOW_BYTES", 2**20)
+    relayed = score_documents(table, trained, brief, shard_bytes=20_000)
+    assert Counter(relayed.collect()) == Counter(direct.collect())
+    assert "relay" in corpus.final_plan(relayed) and "relay" not in corpus.final_plan(direct)
+
+
+def test_a_task_reaches_ten_thousand_shards_with_a_hundred_packets_per_topic():
+    shards, numbers = packets.Shards(10_000, relayed=True), np.arange(50_000)
+    sent = [*shards.scatter(numbers % 10_000, number=numbers), *shards.add_for_all("totals", numbers[:4])]
+    assert set(Counter(topic for _, topic, _ in sent).values()) == {100}
+
+
 def test_the_shard_of_a_popular_pair_hears_of_it_once_per_block():
     block = pa.record_batch({"doc_id": range(5000), "text": ["of the"] * 5000, "trained": [True] * 5000})
-    steps = language_model._Steps(PitmanYor(), shards=1, block_bytes=10**6)
+    steps = language_model._Steps(PitmanYor(), packets.Shards(1), block_bytes=10**6)
     sent = pa.Table.from_batches(steps.deal_tokens([block.append_column("serial", block["doc_id"])]))
     assert len(packets.Inbox(0, sent).numbers("user")) == 3
 
