@@ -6,6 +6,9 @@ the groups. A window sees only part of a large group, so the links within each g
 
 The passes sort short *sketches* in place of the vectors. A vector is fetched for verification only where its window
 holds a similar sketch to which no links lead yet, so most vectors don't travel, however many passes there are.
+
+The number of passes counts on two vectors meeting whenever their leading bits agree. In a dense cluster, more than
+a window's worth share those bits. Such a *crowd* is compared in full, tile by tile, again by its sketches first.
 """
 
 import math
@@ -17,7 +20,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayrank.functions.randomness import SEED
@@ -35,6 +38,7 @@ OPENING_PASSES = 3
 # Real embeddings fill the orders less evenly than random ones, which is allowed for by this many bits.
 _SPARE_BITS = 2
 _PASS_ORDER = ["pass", "dimension", "label", "signature", "node"]
+_CROWD = ["pass", "dimension", "label", "prefix"]
 _LENGTH = "sqrt(aggregate({}, 0d, (total, x) -> total + double(x) * x))"
 
 
@@ -42,7 +46,7 @@ _LENGTH = "sqrt(aggregate({}, 0d, (total, x) -> total + double(x) * x))"
 class ProjectionSearch:
     """A pair right at ``min_cosine`` goes unseen with a chance of about ``miss_rate``, a closer one far more rarely.
 
-    A task holds ``block_size`` vectors of a pass at a time, or twice as many of a group.
+    A task holds ``block_size`` vectors of a pass at a time, or twice as many of a crowd or a group.
     """
 
     min_cosine: float = 0.93
@@ -62,6 +66,10 @@ class ProjectionSearch:
         meeting = self._same_bit ** (math.log2(vectors / self.window) + _SPARE_BITS)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-meeting))
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The passes for so many vectors hold the miss rate if all pairs meet that agree in this many leading bits."""
+        return int(math.log2(vectors / self.window)) + _SPARE_BITS if vectors > self.window else 0
+
     @property
     def max_sketch_distance(self) -> int:
         """The sketches of a pair at the threshold differ in more bits with a hundredth of the miss rate."""
@@ -120,20 +128,38 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _components(nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
     """Unite the verified links of all passes. The least node of a component has no row."""
-    largest = nodes.groupBy("label", "dimension").count().agg(F.max("count")).first()[0]
-    passes = range(search.passes(largest or 0))
+    largest = nodes.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 0
+    passes, prefix_bits = range(search.passes(largest)), search.prefix_bits(largest)
     opening, later = passes[:OPENING_PASSES], passes[OPENING_PASSES:]
-    suspects = _suspects(nodes.withColumn("group", F.col("node")), opening, search)
-    known = materialize(connected_components(_window_links(suspects, nodes, search)), "opening-components")
-    if not later:
+    places = _open_places(nodes.withColumn("group", F.col("node")), opening, prefix_bits, search)
+    links = _window_links(places.where("suspect"), nodes, search)
+    known = materialize(connected_components(links), "opening-components")
+    if largest <= search.window:
         return known
-    grouped = lookup_join(nodes, known, ["node"], "left", even_keys=True)
-    suspects = _suspects(grouped.withColumn("group", F.coalesce("component_id", "node")), later, search)
-    return connected_components(_window_links(suspects, nodes, search).union(known))
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, known, ["node"], "left", even_keys=True)
+        return joined.withColumn("group", F.coalesce("component_id", "node")).drop("component_id")
+
+    links = known
+    if later:
+        later_places = _open_places(grouped(nodes), later, prefix_bits, search)
+        links = _window_links(later_places.where("suspect"), nodes, search).union(known)
+        places = places.union(later_places)
+    return connected_components(_crowd_links(grouped(places), nodes, search).union(links))
+
+
+def _sketch_words(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The sketches as columns of 64-bit words."""
+    packed = np.frombuffer(b"".join(sketches.to_numpy(zero_copy_only=False)), np.uint64)
+    return packed.reshape(-1, SKETCH_BITS // 64).T.copy()
 
 
-def _suspects(nodes: DataFrame, passes: range, search: ProjectionSearch) -> DataFrame:
-    """The places in the passes' orders whose window has a similar sketch from another ``group``."""
+def _open_places(nodes: DataFrame, passes: range, prefix_bits: int, search: ProjectionSearch) -> DataFrame:
+    """The places in the passes' orders that may lie in a crowd, and those that are ``suspect``.
+
+    The window of a suspect has a similar sketch from another ``group``.
+    """
     limit = search.max_sketch_distance
 
     def sides(units: np.ndarray, bits: int, draw: int) -> np.ndarray:
@@ -153,8 +179,7 @@ def _suspects(nodes: DataFrame, passes: range, search: ProjectionSearch) -> Data
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = np.frombuffer(b"".join(batch["sketch"].to_numpy(zero_copy_only=False)), np.uint64)
-            words, groups = packed.reshape(-1, SKETCH_BITS // 64).T.copy(), batch["group"].to_numpy()
+            words, groups = _sketch_words(batch["sketch"]), batch["group"].to_numpy()
             # The windows at both ends of a batch reach beyond it, so their rows can't be cleared here.
             suspect = np.ones(len(batch), bool)
             suspect[search.window : -search.window] = False
@@ -163,12 +188,18 @@ def _suspects(nodes: DataFrame, passes: range, search: ProjectionSearch) -> Data
                 similar = (distances <= limit) & (groups[:-gap] != groups[gap:])
                 suspect[:-gap] |= similar
                 suspect[gap:] |= similar
-            yield batch.select(_PASS_ORDER).filter(suspect)
+            # A piece of a crowd that is too short to show here lies at an end of the batch, and so is suspect.
+            prefixes = batch["signature"].to_numpy() >> (SIGNATURE_BITS - prefix_bits)
+            runs = np.cumsum(np.diff(prefixes, prepend=-1) != 0)
+            crowded = np.bincount(runs)[runs] > search.window
+            marked = batch.select([*_PASS_ORDER, "sketch"]).append_column("prefix", pa.array(prefixes))
+            yield marked.append_column("suspect", pa.array(suspect)).filter(suspect | crowded)
 
     described = nodes.select("node", "group", "label", "dimension", "vector")
     schema = described.drop("vector").schema.add("sketch", "binary").add("signature", "long").add("pass", "long")
     ordered = described.mapInArrow(sign, schema).orderBy(*_PASS_ORDER)
-    return materialize(ordered.mapInArrow(screen, ordered.select(*_PASS_ORDER).schema), "suspects")
+    screened = ordered.select(*_PASS_ORDER, "sketch").schema.add("prefix", "long").add("suspect", "boolean")
+    return materialize(ordered.mapInArrow(screen, screened), "open-places")
 
 
 def _window_links(suspects: DataFrame, nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
@@ -188,13 +219,69 @@ def _window_links(suspects: DataFrame, nodes: DataFrame, search: ProjectionSearc
         gaps, places = np.nonzero(close)
         return spanning_stars(ids[places], ids[places + gaps])
 
-    ordered = with_dense_ids(suspects, _PASS_ORDER, "position", start=0)
+    ordered = with_dense_ids(suspects.select(*_PASS_ORDER), _PASS_ORDER, "position", start=0)
     blocks = f"sequence(position DIV {search.block_size}, (position + {search.window}) DIV {search.block_size})"
     placed = ordered.selectExpr("node", "position", f"explode({blocks}) AS block")
     placed = placed.join(nodes.select("node", "label", "dimension", "vector"), "node")
     return placed.groupBy("dimension", "block").applyInArrow(compare, LINKS)
 
 
+def _crowd_links(places: DataFrame, nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Link the groups within each crowd, however far apart their members lie in its order."""
+    limit = search.max_sketch_distance
+    member = [*_CROWD, "node", "group"]
+
+    def screen(cell: pa.Table) -> pa.Table:
+        one, other, apart = _open_pairs(cell)
+        distances = np.zeros(apart.shape, np.uint16)
+        for word in _sketch_words(cell["sketch"]):
+            distances += np.bitwise_count(word[one, None] ^ word[other])
+        similar = (distances <= limit) & apart
+        return cell.select(member).take(np.union1d(one[similar.any(axis=1)], other[similar.any(axis=0)]))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        one, other, apart = _open_pairs(cell)
+        groups, units = cell["group"].to_numpy(), _unit_rows(cell["vector"])
+        rows, columns = np.nonzero((units[one] @ units[other].T >= search.min_cosine) & apart)
+        return spanning_stars(groups[one[rows]], groups[other[columns]])
+
+    sketched = materialize(places.select(*member, "sketch"), "crowds")
+    screened = _crowd_cells(sketched, search.window, search).applyInArrow(screen, sketched.select(*member).schema)
+    fetched = materialize(screened.distinct().join(nodes.select("node", "vector"), "node"), "crowd-suspects")
+    return _crowd_cells(fetched, 1, search).applyInArrow(compare, LINKS)
+
+
+def _crowd_cells(members: DataFrame, longer_than: int, search: ProjectionSearch) -> GroupedData:
+    """Cut the crowds above a length into tiles, and bring each ``low_tile`` and ``high_tile`` together in a cell.
+
+    A crowd's largest group has tiles of its own, which needn't meet each other. So a tight group costs only its size.
+    """
+    groups = summarise(members, [*_CROWD, "group"], size="count(*)")
+    sizes = summarise(groups, _CROWD, length="sum(size)", largest="max(struct(size, `group`))")
+    crowds = sizes.where(f"length > greatest({longer_than}, largest.size)").selectExpr(
+        *_CROWD,
+        "largest.`group` AS largest_group",
+        f"ceil(largest.size / {search.block_size}) AS own_tiles",
+        f"ceil((length - largest.size) / {search.block_size}) AS mixed_tiles",
+    )
+    in_largest, draw = "`group` = largest_group", "xxhash64(node)"
+    dealt = lookup_join(members, crowds, _CROWD).selectExpr(
+        "*",
+        f"IF({in_largest}, mixed_tiles + pmod({draw}, own_tiles), pmod({draw}, mixed_tiles)) AS tile",
+        f"explode(sequence(0, mixed_tiles + IF({in_largest}, 0, own_tiles) - 1)) AS other",
+    )
+    ends = F.least("tile", "other").alias("low_tile"), F.greatest("tile", "other").alias("high_tile")
+    cell = [*_CROWD, "low_tile", "high_tile"]
+    return spread(dealt.select(*members.columns, "tile", *ends), *cell).groupBy(*cell)
+
+
+def _open_pairs(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a cell's low and high tile, and which pairs of them are in different groups."""
+    tiles, groups = cell["tile"].to_numpy(), cell["group"].to_numpy()
+    one, other = (np.flatnonzero(tiles == cell[end][0].as_py()) for end in ("low_tile", "high_tile"))
+    return one, other, groups[one, None] != groups[other]
+
+
 def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     """For each node of a component, the ``close_vectors`` in it, its own copies included.
 
