@@ -4,6 +4,9 @@ A hash rolls over the hashes of consecutive lines, a *window*, and chooses two k
 the hash is lower than on both sides (local extrema; Bjørner, Blass and Gurevich, 2010), so a shared passage is cut
 the same way wherever it stands. It also ends where the hash is unique in the corpus (after Lu, Jin and Du, 2010),
 so a passage is parted from the text around it. Chunks are then compared byte by byte.
+
+Only lines that have a word are hashed, numbered and compared. The others, *blank* lines, travel with the chunk
+around them, so the spacing of a passage has no say in whether it goes.
 """
 
 from collections.abc import Callable
@@ -67,38 +70,57 @@ def remove_repeated_chunks(
     """Take every chunk out of ``text`` that occurs earlier in the corpus, and count the lines removed.
 
     The occurrence with the least ``doc_id`` (null first) and then the least line number stays. Lines end at line
-    feeds and are otherwise untouched. A chunk with fewer than ``min_lines`` lines that have a word always stays, and
-    so do null, empty and one-line texts; a whole copy of a longer text becomes empty. Repeated rows are one document
-    and come out alike. Other columns are carried along, unless the count replaces them.
+    feeds and are otherwise untouched. A passage with fewer than ``min_lines`` lines that have a word always stays,
+    and so do null, empty and one-line texts; a whole copy of a longer text becomes empty. Blank lines go with the
+    line before them, or at the start of a text with the one after; those at its end stay as long as any word does.
+    Repeated rows are one document and come out alike. Other columns are carried along, unless the count replaces them.
     """
     suspects = _suspect_spans(documents, chunking)
     # Both joins take whole rows by the same key, so the second one reuses the shuffle of the first.
     rows = documents.select(_key(), F.struct("*").alias("document")).hint("merge")
     own_lines = let(F.col("document"), lambda document: F.split(document["text"], "\n"))
 
-    staying = _staying_chunks(rows.join(suspects, "key"), own_lines, chunking.min_lines)
+    staying = _staying_chunks(rows.join(suspects, "key"), F.filter(own_lines, has_word), chunking.min_lines)
     chunks = F.filter("spans", lambda span: ~span["witness"])
     going = suspects.join(staying, "key", "left").select(
         "key", F.array_except(_line_numbers(chunks), _line_numbers(F.col("staying"))).alias("removed")
     )
 
-    def remainder(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    def shortened(lines: Column) -> Column:
+        def keep(numbers: Column) -> Column:
+            text = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+            count = (F.size(lines) - F.size(numbers)).cast("bigint")
+            return F.col("document").withField("text", text).withField(count_as, count)
+
+        return let(_remaining_lines(lines, F.col("removed")), keep)
 
-    count = F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint")
-    text = F.when(count > 0, let(own_lines, remainder)).otherwise(F.col("document.text"))
-    rewritten = F.col("document").withField("text", text).withField(count_as, count)
+    untouched = F.col("document").withField(count_as, F.lit(0).cast("bigint"))
+    rewritten = F.when(F.array_size("removed") > 0, let(own_lines, shortened)).otherwise(untouched)
     return rows.join(going, "key", "left").select(F.inline(F.array(rewritten)))
 
 
+def _remaining_lines(lines: Column, removed: Column) -> Column:
+    """The places of the ``lines`` that stay, blank ones included. ``removed`` numbers only those with a word."""
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+
+    def remaining(worded: Column) -> Column:
+        def with_blanks(number: Column) -> Column:
+            first = F.when(number > 0, worded[number]).otherwise(0)
+            return F.sequence(first, F.coalesce(F.get(worded, number + 1) - 1, worded[number]))
+
+        going = F.when(F.size(removed) < F.size(worded), F.flatten(F.transform(removed, with_blanks))).otherwise(places)
+        return F.array_except(places, going)
+
+    return let(F.filter(places, lambda place: has_word(lines[place])), remaining)
+
+
 def _suspect_spans(documents: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document ``key``, the ``spans`` of lines whose bytes have to be compared. Only hashes are shuffled.
 
     These are its chunks of repeated windows. The text that first held a passage may be cut elsewhere than those
     that borrow it, so it also lends a ``witness``: the lines at which a chunk's first window was first seen.
     """
-    windows = documents.select(_key(), F.inline(chunking.windows(F.split("text", "\n"))))
+    windows = documents.select(_key(), F.inline(chunking.windows(F.filter(F.split("text", "\n"), has_word))))
     windows = materialize(windows, "line-windows")
     # A plain count would take a repeated row for a second place.
     places = summarise(windows, ["hash"], one="min(xxhash64(key, start))", other="max(xxhash64(key, start))")
@@ -118,14 +140,14 @@ def _suspect_spans(documents: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _staying_chunks(suspects: DataFrame, own_lines: Column, min_lines: int) -> DataFrame:
-    """Per ``key``, the chunks that are ``staying``: the first with their bytes, and those with too few words."""
+    """Per ``key``, the chunks that are ``staying``: the first with their bytes, and those with too few lines."""
 
     def spell_out(lines: Column) -> Column:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _slice(lines, span).alias("lines")))
 
     spelled = suspects.select("key", F.inline(let(own_lines, spell_out)))
     content, place = F.array_join("lines", "\n").cast("binary"), F.struct("key", "span")
-    on_its_own = F.when(F.size(F.filter("lines", has_word)) < min_lines, place)
+    on_its_own = F.when(F.size(F.array_compact("lines")) < min_lines, place)
     firsts = spelled.groupBy(_hash(content), content, on_its_own).agg(F.min(place).alias("first")).select("first.*")
     return summarise(firsts.where("NOT span.witness"), ["key"], staying="collect_list(span)")
 

@@ -36,9 +36,20 @@ def chunked_plainly(rolled, places):
     return [(start, stop) for start, stop in pairwise([*cuts, len(rolled) + 1]) if stop - start > 1]
 
 
+def cut_plainly(text, going, worded):
+    """What is left when these of a text's ``worded`` lines go with their blank lines, and how many lines went."""
+    lines, kept, number = text.split("\n"), [], -1
+    for line in lines:
+        number += bool(corpus.words(line))
+        closing = number == worded - 1 and not corpus.words(line)
+        if len(going) < worded and (closing or max(number, 0) not in going):
+            kept.append(line)
+    return "\n".join(kept), len(lines) - len(kept)
+
+
 def removed_plainly(rows, hash_of=line_hash):
     ordered = sorted(set(rows), key=lambda row: (row[0] is not None, row[0]))
-    texts = [[] if text is None else text.split("\n") for _, text in ordered]
+    texts = [list(filter(corpus.words, (text or "").split("\n"))) for _, text in ordered]
     rolled, places = [rolled_plainly(lines, hash_of) for lines in texts], defaultdict(list)
     for number, hashes in enumerate(rolled):
         for at, one in enumerate(hashes):
@@ -51,11 +62,10 @@ def removed_plainly(rows, hash_of=line_hash):
             origin, at = places[rolled[number][start]][0]
             if (origin, at) != (number, start):
                 seen.add(tuple(texts[origin][at : at + len(chunk)]))
-            if chunk in seen and sum(map(bool, map(corpus.words, chunk))) >= 2:
+            if chunk in seen:
                 going.update(range(start, stop))
             seen.add(chunk)
-        kept = [line for at, line in enumerate(lines) if at not in going]
-        results[doc_id, text] = doc_id, None if text is None else "\n".join(kept), len(going)
+        results[doc_id, text] = doc_id, *(cut_plainly(text, going, len(lines)) if going else (text, 0))
     return [results[row] for row in rows]
 
 
@@ -96,6 +106,26 @@ def test_a_borrowed_passage_goes_to_its_last_line_even_if_its_source_has_a_copy(
         assert_same_rows(found.select("doc_id", "text").collect(), expected * repeats)
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n\r\n", "\n \t\n\n"], ids=repr)
+def test_copies_and_borrowed_passages_go_whole_with_blank_lines_between_paragraphs(spark, gap):
+    # Made-up paragraphs.
+    source = corpus.prose("source", 2400).split("\n")
+    whole = gap.join(["", *source, ""])
+    rows, expected = [(0, whole), (100, whole)], [(0, whole, 0), (100, "", whole.count("\n") + 1)]
+    for length in range(1, 12):
+        before, after = f"Before {length}.", f"After {length}."
+        rows.append((length, gap.join([before, *source[15 * length :][:length], after])))
+        expected.append((*rows[-1], 0) if length == 1 else (length, before + gap + after, length * gap.count("\n")))
+    found = remove_repeated_chunks(corpus.documents(spark, rows)).select("doc_id", "text", "n_removed_lines").collect()
+    assert_same_rows(found, expected)
+
+
+def test_spacing_neither_hides_a_repeat_nor_makes_one(spark):
+    rows = [(1, "a\nb\nc"), (2, "\na\n\nb\n \n\nc\n\nown\n"), (3, "\n\n\n"), (4, "\n\n\n"), (5, "\n\na\n\n")]
+    found = remove_repeated_chunks(corpus.documents(spark, rows)).select("doc_id", "text").collect()
+    assert_same_rows(found, [rows[0], (2, "own\n"), *rows[2:]])
+
+
 def test_tangled_repeats_match_a_plain_pass_and_no_line_leaves_the_corpus(spark):
     rng, lines = random.Random(1), ["", *(f"line {number}" for number in range(25))]
     rows = [(number, "\n".join(rng.choices(lines, k=rng.randint(1, 14)))) for number in range(300)]
