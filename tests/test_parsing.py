@@ -3,6 +3,8 @@
 import random
 from datetime import datetime
 
+from stayrank.operators.frames import small_table
+from stayrank.operators.vectors import parse_libsvm
 from stayrank.plans import catalog, catalog_sql, vectors, vectors_sql
 from stayrank.sources.tables import LIBSVM_ROWS, LISTING_LINES
 from tests.support import assert_matches_sql, write_table
@@ -57,3 +59,21 @@ def test_very_long_libsvm_lines_are_read_whole(spark, tmp_path):
     whole, cut = sorted(vectors.libsvm_read(spark, as_examples(tmp_path, [tokens, tokens[:-1]])).collect())
     assert whole.feature_indexes == list(range(1, 200_001))
     assert not cut.is_valid
+
+
+def test_libsvm_lines_are_read_in_batches_up_to_the_limits_of_their_numbers(spark):
+    sound = {
+        "007:1e-999 2147483647:-1.5E+2": (2**31 - 1, [2**31 - 1], [-150.0]),
+        "1:4.9e-324 2:1.7976931348623157e308": (2, [1, 2], [5e-324, 1.7976931348623157e308]),
+        " 3:-0.0 ": (3, [], []),
+    }
+    broken = [None, "", " ", "0:1", "2147483648:1", "9" * 400 + ":1", "1:1e999", "2:1 2:1", "1:1\n", "1:\u0663"]
+    lines = small_table(spark, zip([*sound, *broken]), "libsvm_features string").repartition(1)
+    expected = {text: (True, *read) for text, read in sound.items()} | dict.fromkeys(broken, (False, None, None, None))
+    assert {row[0]: row[1:] for row in parse_libsvm(lines, in_batches=True).collect()} == expected
+
+
+def test_damaged_libsvm_lines_read_the_same_in_batches(spark):
+    texts = damaged(["1:1.0 12:0.25 76:0.0", " 3:-2e-3  40:7 2147483647:1E30 "], ":: .-+eE0019\t")
+    lines = small_table(spark, enumerate(texts), "row_id int, libsvm_features string")
+    assert sorted(parse_libsvm(lines, in_batches=True).collect()) == sorted(parse_libsvm(lines).collect())
