@@ -12,6 +12,10 @@ from stayrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# A fit with this many tasks gets more of them only once each has grown to so many times the least useful size.
+FIT_TASKS = 24
+FIT_TASK_GROWTH = 100
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of every group, numbered from 1 in ``rank``.
@@ -26,9 +30,11 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str
 def in_fixed_order(rows: DataFrame, key: Sequence[str], tasks: float) -> DataFrame:
     """Place rows by a unique key alone, so that a seeded fit doesn't depend on how the input is split.
 
-    A fit starts a task per partition in every iteration, so ``tasks`` should follow the amount of work.
+    A fit starts a task per partition in every iteration, and each sends back a result whose size doesn't depend on
+    its rows. ``tasks`` is the most that the work can keep busy; where that is many, fewer and larger ones are taken.
     """
-    partitions = min(max(math.ceil(tasks), 1), shuffle_partitions(rows))
+    wanted = min(tasks, max(FIT_TASKS, tasks / FIT_TASK_GROWTH))
+    partitions = min(max(math.ceil(wanted), 1), shuffle_partitions(rows))
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
