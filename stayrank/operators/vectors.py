@@ -49,15 +49,14 @@ def with_ml_vector(rows: DataFrame, size: int) -> DataFrame:
     No SQL function builds such a vector, but Parquet stores one as a plain struct. Writing that
     struct and reading it as a vector keeps the rows out of Python, and fixes them for repeated passes.
     """
-    entries = F.filter(
-        F.arrays_zip(*SPARSE_COLUMNS), lambda entry: (entry["feature_values"] != 0) & (entry["feature_indexes"] <= size)
-    )
-    stored_form = (
-        f"struct(0Y AS type, {size} AS size, transform(entries, e -> e.feature_indexes - 1) AS indices, "
-        "entries.feature_values AS values)"
-    )
+    # Filtering is slow, and most rows have nothing to leave out.
+    is_ready = f"NOT array_contains(feature_values, 0D) AND array_max(feature_indexes) <= {size}"
+    is_kept = f"e -> e.feature_values <> 0 AND e.feature_indexes <= {size}"
+    entries = f"filter(arrays_zip(feature_indexes, feature_values), {is_kept})"
+    indexes, values = (f"IF({is_ready}, {name}, {entries}.{name})" for name in SPARSE_COLUMNS)
+    stored_form = f"struct(0Y AS type, {size} AS size, transform({indexes}, i -> i - 1) AS indices, {values} AS values)"
     others = rows.drop(*SPARSE_COLUMNS).schema
-    structs = rows.withColumn("entries", entries).selectExpr(*others.names, f"{stored_form} AS features")
+    structs = rows.selectExpr(*others.names, f"{stored_form} AS features")
     return materialize(structs, "vectors", StructType([*others, StructField("features", VectorUDT())]))
 
 
